@@ -65,3 +65,51 @@ def clear_old_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
                                                                                   "published_at"))
     ctx.commit("published_news", lifecycle.clear_old_embeddings(t.published_news, s))
     return stale
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names;
+# the tests compare each job with the statement of the same name.
+
+_AS_OF = "TIMESTAMPTZ '2026-03-04 10:00:00+00'"
+_DUE = f"publication_status = 'published' AND published_at + INTERVAL 30 DAY <= {_AS_OF}"
+
+EXPIRE_ARTICLES_SQL = f"""
+SELECT news_id, file_path, slug, {_AS_OF} AS expired_at FROM published_news WHERE {_DUE}
+"""
+
+EXPIRE_PUBLISHED_SQL = f"""
+SELECT news_id,
+       CASE WHEN {_DUE} THEN 'expired' ELSE publication_status END AS publication_status,
+       CASE WHEN {_DUE} THEN {_AS_OF} ELSE expired_at END AS expired_at,
+       CASE WHEN {_DUE} THEN {_AS_OF} ELSE updated_at END AS updated_at
+FROM published_news
+"""
+
+ARCHIVE_EXPIRED_SQL = f"""
+SELECT news_id, headline_final, slug, file_path, category, published_at, {_AS_OF} AS expired_at
+FROM published_news WHERE {_DUE}
+UNION ALL
+SELECT news_id, headline_final, slug, file_path, category, published_at, expired_at
+FROM expired_news WHERE news_id NOT IN (SELECT news_id FROM published_news WHERE {_DUE})
+"""
+
+ARCHIVE_GAPS_SQL = """
+SELECT coalesce(p.news_id, a.news_id) AS news_id,
+       CASE WHEN p.publication_status = 'expired' AND a.news_id IS NULL THEN 'missing_archive'
+            ELSE 'orphan_archive' END AS gap,
+       coalesce(p.published_at, a.published_at) AS published_at
+FROM published_news p FULL OUTER JOIN expired_news a ON p.news_id = a.news_id
+WHERE (p.publication_status = 'expired' AND a.news_id IS NULL)
+   OR (a.news_id IS NOT NULL AND (p.news_id IS NULL OR p.publication_status = 'published'))
+"""
+
+DEINDEX_EXPIRED_SQL = f"""
+SELECT u.news_id, u.url, u.status, false AS is_indexable, {_AS_OF} AS updated_at
+FROM sitemap_urls u WHERE u.news_id IN (SELECT news_id FROM published_news WHERE {_DUE})
+"""
+
+CLEAR_OLD_EMBEDDINGS_SQL = f"""
+SELECT news_id, published_at FROM published_news
+WHERE embedding IS NOT NULL AND published_at < {_AS_OF} - INTERVAL 5 DAY
+"""

@@ -262,3 +262,92 @@ def find_duplicates_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Duplicate candidates by hashed cosine and exact title prefix filtering."""
     ctx = JobContext(spark, base_dir)
     return dedup.find_duplicates_approx(_pool(ctx), ctx.tables.published_news, ctx.settings)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names;
+# the tests compare each job with the statement of the same name.
+
+TIER_SQL = "coalesce((SELECT max(t.tier) FROM source_tiers t WHERE t.source_name = r.source_name), 0.4)"
+
+APPROVED_QUEUE_SQL = """
+SELECT news_id,
+       row_number() OVER (ORDER BY relevance_score DESC, created_at, news_id) AS queue_pos,
+       relevance_score, created_at
+FROM raw_news WHERE status = 'approved'
+"""
+
+WITH_SOURCE_TIER_SQL = f"""
+SELECT r.news_id, r.source_name, {TIER_SQL} AS tier
+FROM raw_news r WHERE r.status = 'approved'
+"""
+
+SELECT_TOP_SQL = f"""
+WITH g AS (SELECT r.*, {TIER_SQL} AS tier FROM raw_news r
+           WHERE r.status = 'approved' AND r.relevance_score >= 80),
+k AS (SELECT *, row_number() OVER (ORDER BY relevance_score DESC, tier DESC, created_at, news_id)
+                AS rank FROM g)
+SELECT news_id, rank, relevance_score, tier FROM k WHERE rank <= 3
+"""
+
+DAILY_TOP3_REPLAY_SQL = f"""
+WITH g AS (SELECT r.*, {TIER_SQL} AS tier,
+                  CAST(timezone('America/Sao_Paulo', r.created_at) AS DATE) AS edition_date
+           FROM raw_news r
+           WHERE (r.status IN ('approved', 'published') OR starts_with(r.qa_flags, 'rejected_nao_top3'))
+             AND r.relevance_score >= 80),
+k AS (SELECT *, row_number() OVER (PARTITION BY edition_date
+                                   ORDER BY relevance_score DESC, tier DESC, created_at, news_id) AS rank
+      FROM g)
+SELECT edition_date, rank, news_id, relevance_score FROM k WHERE rank <= 3
+"""
+
+EMBEDDING_INPUTS_SQL = """
+SELECT news_id,
+       trim(regexp_replace(coalesce(headline_original, '') || ' ' || coalesce(left(summary_original, 700), ''),
+                           '[\\s\\p{Z}\\x{FEFF}]+', ' ', 'g')) AS input_text
+FROM raw_news WHERE status = 'approved'
+"""
+
+# The item vector: its row of latest embedded_at; tied rows that differ give none.
+ITEM_VECTORS_SQL = """
+SELECT news_id, CASE WHEN count(DISTINCT embedding) = 1 AND count(embedding) = count(*)
+                     THEN min(embedding) END AS embedding
+FROM (SELECT *, max(embedded_at) OVER (PARTITION BY news_id) AS latest FROM item_embeddings)
+WHERE embedded_at = latest GROUP BY news_id
+"""
+
+
+def _find_duplicates_sql() -> str:
+    from pressroom.plans.reports import AS_OF_SQL, cosine_sql, trigram_sql
+
+    return f"""
+WITH pool AS (SELECT r.news_id, r.headline_original, v.embedding
+              FROM raw_news r LEFT JOIN ({ITEM_VECTORS_SQL}) v USING (news_id)
+              WHERE r.status = 'approved'),
+cand AS (SELECT * FROM published_news
+         WHERE publication_status = 'published' AND embedding IS NOT NULL
+           AND published_at >= {AS_OF_SQL} - INTERVAL 5 DAY),
+scored AS (SELECT p.news_id, c.news_id AS dup_news_id,
+                  {cosine_sql('p.embedding', 'c.embedding')} AS sim,
+                  {trigram_sql('p.headline_original', 'c.headline_final')} AS trg,
+                  c.headline_final AS cand_headline, c.summary_short AS cand_summary
+           FROM pool p, cand c),
+q AS (SELECT *, row_number() OVER (PARTITION BY news_id
+                                   ORDER BY greatest(coalesce(sim, trg), trg) DESC, dup_news_id) AS rn
+      FROM scored WHERE sim >= 0.62 OR trg >= 0.55)
+SELECT news_id, dup_news_id, sim AS similaridade, trg AS trgm,
+       CASE WHEN sim >= 0.80 OR trg >= 0.55 THEN 'high' ELSE 'gray' END AS zone,
+       cand_headline, cand_summary
+FROM q WHERE rn = 1
+"""
+
+
+FIND_DUPLICATES_SQL = _find_duplicates_sql()
+
+DEDUP_CHECK_SQL = f"""
+SELECT r.news_id, coalesce(f.zone, 'none') AS zone, f.dup_news_id, f.similaridade,
+       f.cand_headline, f.cand_summary
+FROM raw_news r LEFT JOIN ({FIND_DUPLICATES_SQL}) f USING (news_id)
+WHERE r.status = 'approved'
+"""

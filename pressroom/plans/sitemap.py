@@ -116,3 +116,79 @@ def sitemap_reconcile(spark: SparkSession, base_dir: str,
         ctx.commit("sitemap_urls", patch_by_id(t.sitemap_urls, retired.drop("reason")))
         rebuild_and_log(ctx, "reconcile_expired", robots_hash_new)
     return retired.select("news_id", "url", "status", "is_indexable", "reason")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names;
+# the tests compare each job with the statement of the same name.
+
+_AS_OF = "TIMESTAMPTZ '2026-03-04 10:00:00+00'"
+_INDEXABLE = f"status = 'published' AND is_indexable AND expires_at > {_AS_OF}"
+_LAST_COMMIT = """
+(SELECT * FROM sitemap_log WHERE committed ORDER BY ran_at DESC, id DESC LIMIT 1)
+"""
+
+INDEXABLE_URLS_SQL = f"SELECT news_id, url, lastmod FROM sitemap_urls WHERE {_INDEXABLE}"
+
+_ENTRY = (
+    "'<url><loc>' || replace(replace(replace(replace(replace(url, '&', '&amp;'), '<', '&lt;'), "
+    "'>', '&gt;'), '\"', '&quot;'), '''', '&apos;') || '</loc><lastmod>' || "
+    "strftime(timezone('UTC', lastmod), '%Y-%m-%dT%H:%M:%SZ') || '</lastmod></url>'"
+)
+
+BUILD_SITEMAP_SQL = f"""
+WITH e AS (SELECT url, news_id, {_ENTRY} AS entry,
+                  (row_number() OVER (ORDER BY url, news_id) - 1) // 50000 AS shard
+           FROM sitemap_urls WHERE {_INDEXABLE}),
+d AS (SELECT shard::INTEGER AS shard, count(*)::INTEGER AS url_count,
+             '<?xml version="1.0" encoding="UTF-8"?><urlset xmlns="http://www.sitemaps.org/schemas/sitemap/0.9">'
+             || string_agg(entry, '' ORDER BY url, news_id) || '</urlset>' AS xml
+      FROM e GROUP BY shard)
+SELECT shard, url_count, xml, sha256(xml) AS xml_hash FROM d
+"""
+
+NEEDS_SUBMISSION_SQL = f"""
+WITH c AS {_LAST_COMMIT}, s AS (SELECT max(gsc_submitted_at) AS last_submitted_at FROM sitemap_log)
+SELECT c.xml_hash AS last_commit_hash, c.ran_at AS last_commit_at, s.last_submitted_at,
+       c.ran_at IS NOT NULL AND (s.last_submitted_at IS NULL OR s.last_submitted_at < c.ran_at) AS needs
+FROM s LEFT JOIN c ON true
+"""
+
+SITEMAP_STATUS_SQL = f"""
+WITH c AS {_LAST_COMMIT}
+SELECT (SELECT max(ran_at) FROM sitemap_log
+        WHERE run_type IN ('sync_on_publish', 'reconcile_expired')) AS ultima_geracao_at,
+       (SELECT url_count FROM c) AS ultimo_commit_url_count,
+       (SELECT xml_hash FROM c) AS ultimo_commit_hash,
+       (SELECT max(gsc_submitted_at) FROM sitemap_log) AS ultima_submissao_gsc_at,
+       (SELECT count(*) FROM sitemap_urls WHERE {_INDEXABLE}) AS urls_indexaveis_agora,
+       (SELECT count(*) FROM published_news WHERE publication_status = 'published') AS publicadas_vivas_agora,
+       (SELECT count(*) FROM published_news WHERE publication_status = 'published')
+         - (SELECT count(*) FROM sitemap_urls WHERE {_INDEXABLE}) AS divergencia_agora
+"""
+
+SITEMAP_DIVERGENCE_DETAIL_SQL = f"""
+WITH live AS (SELECT DISTINCT news_id FROM published_news WHERE publication_status = 'published'),
+idx AS (SELECT DISTINCT news_id FROM sitemap_urls WHERE {_INDEXABLE})
+SELECT news_id, 'live_only' AS side FROM live WHERE news_id NOT IN (SELECT news_id FROM idx)
+UNION ALL
+SELECT news_id, 'index_only' AS side FROM idx WHERE news_id NOT IN (SELECT news_id FROM live)
+"""
+
+SITEMAP_SYNC_ON_PUBLISH_SQL = """
+SELECT news_id, 'https://portal.example/noticias/' || category || '/' || slug AS url,
+       'published' AS status, true AS is_indexable, published_at,
+       published_at + INTERVAL 30 DAY AS expires_at
+FROM published_news
+WHERE publication_status = 'published' AND slug IS NOT NULL AND category IS NOT NULL
+  AND news_id NOT IN (SELECT news_id FROM sitemap_urls)
+"""
+
+SITEMAP_RECONCILE_SQL = f"""
+SELECT u.news_id, u.url, 'expired' AS status, false AS is_indexable,
+       CASE WHEN u.expires_at <= {_AS_OF} THEN 'lifetime' ELSE 'article' END AS reason
+FROM sitemap_urls u
+WHERE u.status = 'published'
+  AND (u.expires_at <= {_AS_OF}
+       OR u.news_id IN (SELECT news_id FROM published_news WHERE publication_status = 'expired'))
+"""
