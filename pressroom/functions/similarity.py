@@ -4,6 +4,9 @@ Trigrams follow the usual trigram-index convention: the text is lower-cased
 and split into runs of letters and digits; each word is padded with two
 spaces before and one after; the similarity of two texts is the number of
 distinct trigrams they share over the number in either. Accents are kept.
+
+A trigram is stored as one ``bigint`` packing its three code points (21 bits
+each), which is exact and lets set intersections run on primitive arrays.
 """
 
 from __future__ import annotations
@@ -14,8 +17,20 @@ from pyspark.sql import functions as F
 WORD = r"[\p{L}\p{N}]+"
 
 
-def trigram_set(text: Column) -> Column:
-    """Distinct padded trigrams of a text; empty for a null or wordless text."""
+def pack_trigram(gram: Column) -> Column:
+    """Three characters as one exact 63-bit number."""
+    utf32 = F.encode(gram, "UTF-32")
+
+    def code_point(i: int) -> Column:
+        return F.conv(F.hex(F.substring(utf32, 4 * i + 1, 4)), 16, 10).cast("bigint")
+
+    return F.shiftleft(code_point(0), 42).bitwiseOR(F.shiftleft(code_point(1), 21)).bitwiseOR(
+        code_point(2)
+    )
+
+
+def trigram_strings(text: Column) -> Column:
+    """Distinct padded trigrams of a text as strings; empty for a null or wordless text."""
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
     padded = F.transform(words, lambda w: F.concat(F.lit("  "), w, F.lit(" ")))
     grams = F.transform(
@@ -27,12 +42,16 @@ def trigram_set(text: Column) -> Column:
     return F.array_distinct(F.flatten(grams))
 
 
+def trigram_set(text: Column) -> Column:
+    """Distinct trigrams of a text, packed and sorted."""
+    return F.array_sort(F.transform(trigram_strings(text), pack_trigram))
+
+
 def trigram_similarity(a: Column, b: Column) -> Column:
     """Shared over total distinct trigrams of two precomputed sets; 0 when both are empty."""
-    union = F.size(F.array_union(a, b))
-    return F.when(union == 0, F.lit(0.0)).otherwise(
-        F.size(F.array_intersect(a, b)).cast("double") / union
-    )
+    shared = F.size(F.array_intersect(a, b))
+    union = F.size(a) + F.size(b) - shared
+    return F.when(union == 0, F.lit(0.0)).otherwise(shared.cast("double") / union)
 
 
 def as_double_vector(vec: Column) -> Column:
@@ -46,15 +65,16 @@ def vector_norm(vec: Column) -> Column:
 
 
 def dot(a: Column, b: Column) -> Column:
-    return F.aggregate(
-        F.zip_with(as_double_vector(a), as_double_vector(b), lambda x, y: x * y),
-        F.lit(0.0),
-        lambda acc, x: acc + x,
-    )
+    """Dot product of two double vectors of equal length."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 
 def cosine(a: Column, a_norm: Column, b: Column, b_norm: Column) -> Column:
-    """Dot over the product of norms; null when a vector is null, zero or of another length."""
+    """Dot over the product of norms; null when a vector is null, zero or of another length.
+
+    ``a`` and ``b`` are double vectors (see :func:`as_double_vector`),
+    converted once per row rather than once per pair.
+    """
     valid = (
         a.isNotNull()
         & b.isNotNull()
@@ -63,10 +83,3 @@ def cosine(a: Column, a_norm: Column, b: Column, b_norm: Column) -> Column:
         & (b_norm > 0)
     )
     return F.when(valid, dot(a, b) / (a_norm * b_norm))
-
-
-def with_vector_features(df, vec_col: str, prefix: str):
-    """Adds ``{prefix}_norm`` and ``{prefix}_dim`` once per row, ahead of any pair join."""
-    return df.withColumn(f"{prefix}_norm", vector_norm(F.col(vec_col))).withColumn(
-        f"{prefix}_dim", F.size(F.col(vec_col))
-    )

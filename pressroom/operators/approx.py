@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from pressroom.config import Settings
-from pressroom.operators.pairs import pair_sim, pair_trg
+from pressroom.operators.pairs import score_candidates, title_candidates
 
 SEED = 20_260_304
 
@@ -65,40 +65,13 @@ def _cosine_candidates(left: DataFrame, right: DataFrame, bands: int, bits: int)
     return lk.join(rk, "key").select("l_id", "r_id")
 
 
-def _prefix_tokens(side: DataFrame, prefix: str, freq: DataFrame, t: float) -> DataFrame:
-    toks = side.select(f"{prefix}_id", F.explode(f"{prefix}_tri").alias("tok"), F.size(f"{prefix}_tri").alias("n"))
-    ranked = toks.join(freq, "tok")
-    ordered = ranked.groupBy(f"{prefix}_id", "n").agg(
-        F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("s")
-    )
-    keep = F.col("n") - F.ceil(F.lit(t) * F.col("n")) + 1
-    return ordered.select(
-        f"{prefix}_id", F.explode(F.slice(F.transform("s", lambda x: x["tok"]), 1, keep)).alias("tok")
-    )
-
-
-def _title_candidates(left: DataFrame, right: DataFrame, t: float, settings: Settings) -> DataFrame:
-    all_toks = left.select(F.explode("l_tri").alias("tok")).unionByName(
-        right.select(F.explode("r_tri").alias("tok"))
-    )
-    freq = all_toks.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    # the trigram vocabulary is bounded by the alphabet, not by the data; check it anyway
-    if freq.count() <= settings.broadcast_rows:
-        freq = F.broadcast(freq)
-    lp = _prefix_tokens(left, "l", freq, t)
-    rp = _prefix_tokens(right, "r", freq, t)
-    return lp.join(rp, "tok").select("l_id", "r_id")
-
-
 def approx_similar_pairs(left: DataFrame, right: DataFrame, settings: Settings, sim_min: float,
                          trg_min: float, bands: int = 100, bits: int = 10) -> DataFrame:
     """Qualifying pairs among hashed cosine candidates and all title candidates."""
     cands = _cosine_candidates(left, right, bands, bits).unionByName(
-        _title_candidates(left, right, trg_min, settings)
-    ).distinct()
-    scored = cands.join(left, "l_id").join(right, "r_id")
-    out = scored.select("l_id", "r_id", pair_sim().alias("sim"), pair_trg().alias("trg"))
-    return out.where((F.col("sim") >= sim_min) | (F.col("trg") >= trg_min))
+        title_candidates(left, right, settings, trg_min)
+    )
+    return score_candidates(cands, left, right, sim_min, trg_min)
 
 
 def recall_at(cosine: float, bands: int = 100, bits: int = 10) -> float:

@@ -69,7 +69,7 @@ def recent_pairs(published: DataFrame, settings: Settings) -> DataFrame:
     """
     side = pair_side(calibration_window(published, settings), "p", "news_id", "embedding",
                      "headline_final")
-    return all_pairs(side, settings)
+    return all_pairs(side)
 
 
 def exact_percentiles(values: DataFrame, col: str, fractions: dict[str, float],

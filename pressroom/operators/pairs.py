@@ -1,34 +1,49 @@
 """Exact similarity joins: pairs of rows whose vectors or headlines are close.
 
-The match condition, ``cosine >= s or trigram >= t``, has no equality key, so
-the join is a theta join. Its physical form depends on the size of the
-candidate side, which is counted first:
-
-* up to ``Settings.broadcast_rows`` rows it is broadcast and every probe row
-  is compared against it in place;
-* above that it is cut into hash tiles of ``Settings.tile_rows`` rows, and
-  each probe row is sent to every tile, so the quadratic work is spread over
-  ``tiles x partitions`` tasks and nothing unbounded is broadcast.
-
-Norms and trigram sets are computed once per row before the join, and long
-text never enters it.
+The match condition, ``cosine >= s or trigram >= t``, has no equality key.
+It is split into two exact candidate searches whose union is then scored
+with the column expressions of :mod:`pressroom.functions.similarity`:
+
+* **cosine** - a blocked matrix product. Rows are hashed into tiles of at
+  most ``Settings.tile_rows`` vectors (per vector length); every pair of
+  tiles meets in one ``cogroup().applyInPandas`` call, which normalises
+  both blocks and multiplies them with numpy, chunk by chunk, keeping the
+  pairs at or above the threshold. The quadratic work is spread over tile
+  pairs and runs vectorised, and nothing unbounded is broadcast.
+* **trigrams** - an exact prefix filter (Bayardo et al., 2007). Trigrams are
+  ordered rarest first; two sets with Jaccard >= t share a trigram among the
+  first ``|x| - ceil(t |x|) + 1`` of each, so an equi-join on those prefix
+  trigrams finds every title match, while rare trigrams keep it selective.
+
+Norms and trigram sets are computed once per row, and long text never
+enters a join.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.config import Settings
 from pressroom.functions.similarity import (
+    as_double_vector,
     cosine,
     trigram_set,
     trigram_similarity,
     vector_norm,
 )
 
+# Candidates are kept a hair below the threshold and rechecked exactly in
+# Spark, so float rounding in the matrix product never loses a pair.
+_COSINE_MARGIN = 1e-9
+# Rows of the left block multiplied at once (bounds the score matrix).
+_CHUNK = 2048
+
 
 def pair_side(df: DataFrame, prefix: str, id_col: str, vec_col: str | None,
               title_col: str | None, *extra: str) -> DataFrame:
@@ -37,7 +52,7 @@ def pair_side(df: DataFrame, prefix: str, id_col: str, vec_col: str | None,
     title = F.col(title_col) if title_col else F.lit(None).cast("string")
     return df.select(
         F.col(id_col).alias(f"{prefix}_id"),
-        vec.alias(f"{prefix}_vec"),
+        as_double_vector(vec).alias(f"{prefix}_vec"),
         vector_norm(vec).alias(f"{prefix}_norm"),
         trigram_set(title).alias(f"{prefix}_tri"),
         *[F.col(c).alias(f"{prefix}_{c}") for c in extra],
@@ -54,44 +69,176 @@ def pair_trg(left: str = "l", right: str = "r") -> Column:
     return trigram_similarity(F.col(f"{left}_tri"), F.col(f"{right}_tri"))
 
 
-def theta_join(left: DataFrame, right: DataFrame, condition: Column,
-               settings: Settings) -> DataFrame:
-    """Join on a non-equi condition, broadcasting ``right`` only when its counted size allows."""
-    n_right = right.count()
-    if n_right <= settings.broadcast_rows:
-        return left.join(F.broadcast(right), condition, "inner")
-    tiles = max(1, math.ceil(n_right / settings.tile_rows))
-    right_t = right.withColumn("_tile", F.pmod(F.xxhash64(*right.columns[:1]), F.lit(tiles)))
-    left_t = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-    joined = left_t.join(right_t, (left_t["_tile"] == right_t["_tile"]) & condition, "inner")
-    return joined.drop("_tile")
+# ------------------------------------------------------------------ cosine
+
+
+def _tile_count(df: DataFrame, settings: Settings) -> int:
+    return max(1, math.ceil(df.count() / settings.tile_rows))
+
+
+def _block_scores(sim_min: float, self_join: bool):
+    """The per-tile-pair kernel: normalised blocks, chunked product, threshold."""
+
+    def kernel(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"l_id": pd.Series([], dtype=object),
+                              "r_id": pd.Series([], dtype=object)})
+        if left.empty or right.empty:
+            return empty
+        lv = np.vstack(left["v"].to_numpy()).astype(np.float64)
+        rv = np.vstack(right["v"].to_numpy()).astype(np.float64)
+        lv /= np.linalg.norm(lv, axis=1, keepdims=True)
+        rv /= np.linalg.norm(rv, axis=1, keepdims=True)
+        lids, rids = left["id"].to_numpy(), right["id"].to_numpy()
+        same_tile = self_join and left["lt"].iloc[0] == right["rt"].iloc[0]
+        out_l, out_r = [], []
+        for start in range(0, len(lv), _CHUNK):
+            scores = lv[start:start + _CHUNK] @ rv.T
+            li, ri = np.nonzero(scores >= sim_min - _COSINE_MARGIN)
+            a, b = lids[start + li], rids[ri]
+            if self_join:
+                keep = a < b if same_tile else a != b
+                a, b = a[keep], b[keep]
+                lo = np.where(a < b, a, b)
+                hi = np.where(a < b, b, a)
+                a, b = lo, hi
+            out_l.append(a)
+            out_r.append(b)
+        if not out_l:
+            return empty
+        return pd.DataFrame({"l_id": np.concatenate(out_l), "r_id": np.concatenate(out_r)})
+
+    return kernel
+
+
+def cosine_candidates(left: DataFrame, right: DataFrame, settings: Settings, sim_min: float,
+                      self_join: bool = False) -> DataFrame:
+    """Pairs (l_id, r_id) whose cosine may reach ``sim_min`` (exact, with a tiny margin).
+
+    Only vectors that can have a cosine (non-null, non-zero norm) take part,
+    and only vectors of equal length meet. In a self join each unordered
+    pair comes once, oriented ``l_id < r_id``.
+    """
+    lv = left.where(F.col("l_norm") > 0).select(
+        F.col("l_id").alias("id"), F.col("l_vec").alias("v"), F.size("l_vec").alias("dim")
+    )
+    rv = right.where(F.col("r_norm") > 0).select(
+        F.col("r_id").alias("id"), F.col("r_vec").alias("v"), F.size("r_vec").alias("dim")
+    )
+    n_left = _tile_count(lv, settings)
+    n_right = n_left if self_join else _tile_count(rv, settings)
+    lt = F.pmod(F.xxhash64("id"), F.lit(n_left)).cast("int")
+    rt = F.pmod(F.xxhash64("id"), F.lit(n_right)).cast("int")
+    if self_join:
+        # tile pairs (a, b) with a <= b only: each unordered pair meets once
+        lx = lv.withColumn("lt", lt).withColumn("rt", F.explode(F.sequence("lt", F.lit(n_right - 1))))
+        rx = rv.withColumn("rt", rt).withColumn("lt", F.explode(F.sequence(F.lit(0), "rt")))
+    else:
+        lx = lv.withColumn("lt", lt).withColumn("rt", F.explode(F.sequence(F.lit(0), F.lit(n_right - 1))))
+        rx = rv.withColumn("rt", rt).withColumn("lt", F.explode(F.sequence(F.lit(0), F.lit(n_left - 1))))
+    grouped = lx.groupBy("dim", "lt", "rt").cogroup(rx.groupBy("dim", "lt", "rt"))
+    return grouped.applyInPandas(_block_scores(sim_min, self_join), "l_id string, r_id string")
+
+
+# ------------------------------------------------------------------ trigrams
+
+
+def prefix_length(n: Column, t: float) -> Column:
+    """Prefix size that guarantees a shared trigram for Jaccard >= t (never too short)."""
+    return n - F.ceil(F.lit(t) * n - F.lit(1e-9)) + 1
+
+
+def _prefix_tokens(side: DataFrame, prefix: str, freq: DataFrame, t: float) -> DataFrame:
+    toks = side.select(
+        F.col(f"{prefix}_id").alias("id"),
+        F.explode(f"{prefix}_tri").alias("tok"),
+        F.size(f"{prefix}_tri").alias("n"),
+    )
+    ordered = toks.join(freq, "tok").groupBy("id", "n").agg(
+        F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("s")
+    )
+    return ordered.select(
+        "id",
+        "n",
+        F.explode(F.slice(F.transform("s", lambda x: x["tok"]), 1, prefix_length(F.col("n"), t))).alias("tok"),
+    )
+
+
+def title_candidates(left: DataFrame, right: DataFrame, settings: Settings, trg_min: float,
+                     self_join: bool = False) -> DataFrame:
+    """Every pair (l_id, r_id) whose trigram Jaccard can reach ``trg_min``.
+
+    The trigram vocabulary is bounded by the alphabet rather than by the
+    data; its frequency table is broadcast after its size is checked.
+    """
+    sides = left.select(F.col("l_tri").alias("tri")) if self_join else left.select(
+        F.col("l_tri").alias("tri")).unionByName(right.select(F.col("r_tri").alias("tri")))
+    freq = sides.select(F.explode("tri").alias("tok")).groupBy("tok").agg(
+        F.count(F.lit(1)).alias("df")
+    )
+    if freq.count() <= settings.broadcast_rows:
+        freq = F.broadcast(freq)
+    lp = _prefix_tokens(left, "l", freq, trg_min).select(
+        F.col("id").alias("l_id"), F.col("n").alias("l_n"), "tok")
+    rp = _prefix_tokens(right, "r", freq, trg_min).select(
+        F.col("id").alias("r_id"), F.col("n").alias("r_n"), "tok")
+    # size filter: Jaccard >= t needs t * |y| <= |x| <= |y| / t
+    sizes_fit = (F.col("l_n") >= F.lit(trg_min) * F.col("r_n") - 1e-9) & (
+        F.col("r_n") >= F.lit(trg_min) * F.col("l_n") - 1e-9
+    )
+    pairs = lp.join(rp, "tok").where(sizes_fit).select("l_id", "r_id")
+    if self_join:
+        pairs = pairs.where(F.col("l_id") != F.col("r_id")).select(
+            F.least("l_id", "r_id").alias("l_id"), F.greatest("l_id", "r_id").alias("r_id")
+        )
+    return pairs
+
+
+# ------------------------------------------------------------------ scoring
+
+
+def score_candidates(candidates: DataFrame, left: DataFrame, right: DataFrame,
+                     sim_min: float, trg_min: float) -> DataFrame:
+    """Exact cosine and trigram score of candidate pairs; keeps the qualifying ones."""
+    scored = candidates.distinct().join(left, "l_id").join(right, "r_id")
+    extra = [c for c in scored.columns if c.startswith(("l_", "r_"))
+             and c.split("_", 1)[1] not in ("id", "vec", "norm", "tri")]
+    out = scored.select("l_id", "r_id", pair_sim().alias("sim"), pair_trg().alias("trg"), *extra)
+    return out.where((F.col("sim") >= sim_min) | (F.col("trg") >= trg_min))
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, settings: Settings, sim_min: float,
                   trg_min: float, ordered: bool = False) -> DataFrame:
-    """Pairs (l_id, r_id, sim, trg) with ``sim >= sim_min or trg >= trg_min``.
+    """Pairs (l_id, r_id, sim, trg) with ``sim >= sim_min or trg >= trg_min``, exactly.
 
     ``left`` and ``right`` come from :func:`pair_side` with prefixes ``l`` and
-    ``r``. With ``ordered`` only pairs with ``l_id < r_id`` are kept (a self
-    join listed once). A null cosine never qualifies; the title still can.
+    ``r``. With ``ordered`` the two sides are the same rows and each
+    unordered pair is listed once with ``l_id < r_id``. A null cosine never
+    qualifies; the title still can.
     """
-    condition = (pair_sim() >= F.lit(sim_min)) | (pair_trg() >= F.lit(trg_min))
-    if ordered:
-        condition = (F.col("l_id") < F.col("r_id")) & condition
-    joined = theta_join(left, right, condition, settings)
-    extra = [c for c in joined.columns if c.startswith(("l_", "r_"))
-             and c.split("_", 1)[1] not in ("id", "vec", "norm", "tri")]
-    return joined.select("l_id", "r_id", pair_sim().alias("sim"), pair_trg().alias("trg"), *extra)
+    titles = title_candidates(left, right, settings, trg_min, self_join=ordered).distinct()
+    # title candidates are checked on trigrams alone before full scoring
+    title_hits = (
+        titles.join(left.select("l_id", "l_tri"), "l_id")
+        .join(right.select("r_id", "r_tri"), "r_id")
+        .where(pair_trg() >= trg_min)
+        .select("l_id", "r_id")
+    )
+    cands = cosine_candidates(left, right, settings, sim_min, self_join=ordered).unionByName(
+        title_hits
+    )
+    return score_candidates(cands, left, right, sim_min, trg_min)
 
 
-def all_pairs(side: DataFrame, settings: Settings) -> DataFrame:
+def all_pairs(side: DataFrame) -> DataFrame:
     """Every unordered pair of a self join, scored: the calibration workload.
 
-    The output itself is quadratic; the join runs as :func:`theta_join`.
+    The output is quadratic by definition; the rows come from a window whose
+    size is bounded by the publication rate, and only ids, vectors and
+    trigram sets enter the join.
     """
     left = side.select([F.col(c).alias("l_" + c.split("_", 1)[1]) for c in side.columns])
     right = side.select([F.col(c).alias("r_" + c.split("_", 1)[1]) for c in side.columns])
-    joined = theta_join(left, right, F.col("l_id") < F.col("r_id"), settings)
+    joined = left.join(right, F.col("l_id") < F.col("r_id"), "inner")
     return joined.select(
         F.col("l_id").alias("a_id"),
         F.col("r_id").alias("b_id"),
