@@ -149,7 +149,9 @@ def article_fields(items: DataFrame, summaries: DataFrame, settings: Settings) -
     out = items.join(s, "news_id", "left")
     headline = collapse_spaces(F.col("headline_original"))
     slug = F.concat(
-        slugify(headline, settings.slug_chars), F.lit("-"), F.substring("news_id", 1, 8)
+        slugify(F.coalesce(headline, F.lit("")), settings.slug_chars),
+        F.lit("-"),
+        F.substring("news_id", 1, 8),
     )
     category = F.coalesce(F.col("_sum_category"), F.col("primary_tag"))
     return (

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from pressroom.functions.times import ts
 from pressroom.operators import dedup, models, publish
+from pressroom.operators.lifecycle import patch_by_id
+from pressroom.plans import sitemap as sitemap_plan
 from pressroom.plans.context import JobContext
 from pressroom.sources.pages import extract_pages as extract_page_fields
 
@@ -157,9 +159,11 @@ def _winner_rows(ctx: JobContext, winners: DataFrame) -> DataFrame:
 def publish_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily run. Returns the edition and writes every table it changes:
     articles (markdown), published_news, raw_news, sitemap_urls and sitemap_log."""
-    from pressroom.plans import sitemap as sitemap_plan
+    return run_publish(JobContext(spark, base_dir))
 
-    ctx = JobContext(spark, base_dir)
+
+def run_publish(ctx: JobContext) -> DataFrame:
+    """The daily run on a job context; the context then holds the new table states."""
     t, s = ctx.tables, ctx.settings
     winners = choose_edition(ctx)
     rows = ctx.checkpoint(_winner_rows(ctx, winners))
@@ -172,15 +176,20 @@ def publish_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     ctx.commit("articles", articles)
     published = ctx.commit("published_news", publish.upsert_published(t.published_news, accepted, s))
-    closing = publish.close_unselected(t.raw_news, accepted, s)
-    from pressroom.operators.lifecycle import patch_by_id
+    close_pool(ctx, accepted)
+    sitemap_plan.sync_on_publish(ctx, published)
+    return winners
+
 
-    raw_patch = t.raw_news.join(closing.select("news_id"), "news_id", "left_semi").drop(
+def close_pool(ctx: JobContext, winners: DataFrame) -> DataFrame:
+    """Patches raw_news: winners published, every other approved row closed."""
+    t = ctx.tables
+    closing = ctx.checkpoint(publish.close_unselected(t.raw_news, winners, ctx.settings))
+    patch = t.raw_news.join(closing.select("news_id"), "news_id", "left_semi").drop(
         "status", "qa_flags", "updated_at"
     ).join(closing, "news_id")
-    ctx.commit("raw_news", patch_by_id(t.raw_news, raw_patch))
-    sitemap_plan.sync_on_publish(ctx, published)
-    return winners
+    ctx.commit("raw_news", patch_by_id(t.raw_news, patch))
+    return closing
 
 
 def build_published_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,17 +225,8 @@ def publish_key_clashes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def close_unselected(spark: SparkSession, base_dir: str) -> DataFrame:
     """The close of the daily run over the approved pool; raw_news is patched."""
-    from pressroom.operators.lifecycle import patch_by_id
-
     ctx = JobContext(spark, base_dir)
-    t, s = ctx.tables, ctx.settings
-    winners = choose_edition(ctx)
-    closing = ctx.checkpoint(publish.close_unselected(t.raw_news, winners, s))
-    patch = t.raw_news.join(closing.select("news_id"), "news_id", "left_semi").drop(
-        "status", "qa_flags", "updated_at"
-    ).join(closing, "news_id")
-    ctx.commit("raw_news", patch_by_id(t.raw_news, patch))
-    return closing
+    return close_pool(ctx, choose_edition(ctx))
 
 
 # ------------------------------------------------------------------ models
