@@ -197,6 +197,54 @@ def sieve_rejection_rate(raw: DataFrame) -> DataFrame:
     return agg.withColumn("rate", F.col("keyword") / F.col("decided"))
 
 
+def feed_yield(fetches: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per source: documents fetched and unreadable, items, links and links new to raw_news.
+
+    Tells which feeds keep sending the same items and which send broken
+    documents. Link counts are distinct per source.
+    """
+    from pressroom.sources.feeds import parse_documents, read_feed_items
+
+    docs = parse_documents(fetches).groupBy("source_name").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if(F.col("reason").isNotNull()).alias("unreadable"),
+    )
+    items = read_feed_items(fetches).where(F.col("link").isNotNull() & (F.col("link") != ""))
+    known = raw.select(F.col("source_url").alias("link"), F.lit(True).alias("_known")).where(
+        F.col("link").isNotNull()
+    )
+    links = items.select("source_name", "link").distinct().join(known, "link", "left")
+    per_source = items.groupBy("source_name").agg(F.count(F.lit(1)).alias("items"))
+    per_link = links.groupBy("source_name").agg(
+        F.count(F.lit(1)).alias("links"),
+        F.count_if(F.col("_known").isNull()).alias("new_links"),
+    )
+    out = docs.join(per_source, "source_name", "left").join(per_link, "source_name", "left")
+    return out.select(
+        "source_name",
+        "fetches",
+        "unreadable",
+        F.coalesce(F.col("items"), F.lit(0)).alias("items"),
+        F.coalesce(F.col("links"), F.lit(0)).alias("links"),
+        F.coalesce(F.col("new_links"), F.lit(0)).alias("new_links"),
+        F.try_divide(F.col("new_links"), F.col("links")).alias("new_share"),
+    )
+
+
+def edition_mix(published: DataFrame, settings: Settings) -> DataFrame:
+    """Articles published per week (São Paulo calendar) and category, with the week's share."""
+    from pressroom.functions.times import local_date
+
+    dated = published.withColumn(
+        "week", F.date_trunc("week", local_date(F.col("published_at"), settings.edition_zone)).cast("date")
+    )
+    counts = dated.groupBy("week", "category").agg(F.count(F.lit(1)).alias("articles"))
+    totals = counts.groupBy("week").agg(F.sum("articles").alias("_week_total"))
+    return counts.join(totals, "week").select(
+        "week", "category", "articles", (F.col("articles") / F.col("_week_total")).alias("share")
+    )
+
+
 def model_reply_errors(responses: DataFrame) -> DataFrame:
     """Per stage: items, usable and unusable replies in force, and retried items."""
     out = None

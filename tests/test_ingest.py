@@ -144,3 +144,28 @@ def test_append_raw_is_idempotent(spark, data_root):
     again = ops.first_unknown_links(read_feed_items(fetches), after)
     assert first.count() > 0
     assert again.count() == 0
+
+
+def test_feed_yield_matches_python(spark, data_root):
+    from pressroom.plans import reports
+
+    base = data_root / "odd"
+    con = duckdb_over(base)
+    fetches = _fetches(base)
+    items, quarantine = brute_items(fetches)
+    known = {u for (u,) in con.execute("SELECT source_url FROM raw_news WHERE source_url IS NOT NULL").fetchall()}
+    want = {}
+    for fid, src, _, _ in fetches:
+        w = want.setdefault(src, {"fetches": 0, "unreadable": 0, "items": 0, "links": set()})
+        w["fetches"] += 1
+        w["unreadable"] += fid in quarantine
+    for d in items:
+        if d["link"]:
+            want[d["source_name"]]["items"] += 1
+            want[d["source_name"]]["links"].add(d["link"])
+    got = {r.source_name: r for r in reports.feed_yield(spark, str(base)).collect()}
+    assert set(got) == set(want)
+    for src, w in want.items():
+        g = got[src]
+        assert (g.fetches, g.unreadable, g.items, g.links) == (w["fetches"], w["unreadable"], w["items"], len(w["links"]))
+        assert g.new_links == len(w["links"] - known)
