@@ -96,6 +96,9 @@ class Settings:
     # number of rows per tile when the pairwise similarity work is tiled
     broadcast_rows: int = 200_000
     tile_rows: int = 20_000
+    # pair count below which headline trigrams are compared pair by pair
+    # against a broadcast side instead of through the prefix filter
+    direct_pairs: int = 2_000_000
     categories: tuple[str, ...] = field(default=CATEGORIES)
 
     def days_before(self, days: int) -> datetime:

@@ -44,7 +44,7 @@ def trigram_strings(text: Column) -> Column:
 
 def trigram_set(text: Column) -> Column:
     """Distinct trigrams of a text, packed and sorted."""
-    return F.array_sort(F.transform(trigram_strings(text), pack_trigram))
+    return F.sort_array(F.transform(trigram_strings(text), pack_trigram))
 
 
 def trigram_similarity(a: Column, b: Column) -> Column:

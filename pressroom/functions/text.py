@@ -65,7 +65,7 @@ def term_pattern(terms: DataFrame, term_col: str = "term") -> Column:
             F.count(F.lit(1)) > 0,
             F.concat(
                 F.lit(f"(?<!{WORD_CHAR})(?:"),
-                F.array_join(F.array_sort(F.collect_set(quoted)), "|"),
+                F.array_join(F.sort_array(F.collect_set(quoted)), "|"),
                 F.lit(f")(?!{WORD_CHAR})"),
             ),
         ).alias("pattern")

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.config import Settings
+from pressroom.sources.store import materialize
 from pressroom.functions.similarity import (
     as_double_vector,
     cosine,
@@ -154,7 +155,7 @@ def _prefix_tokens(side: DataFrame, prefix: str, freq: DataFrame, t: float) -> D
         F.size(f"{prefix}_tri").alias("n"),
     )
     ordered = toks.join(freq, "tok").groupBy("id", "n").agg(
-        F.array_sort(F.collect_list(F.struct("df", "tok"))).alias("s")
+        F.sort_array(F.collect_list(F.struct("df", "tok"))).alias("s")
     )
     return ordered.select(
         "id",
@@ -213,16 +214,30 @@ def similar_pairs(left: DataFrame, right: DataFrame, settings: Settings, sim_min
     ``left`` and ``right`` come from :func:`pair_side` with prefixes ``l`` and
     ``r``. With ``ordered`` the two sides are the same rows and each
     unordered pair is listed once with ``l_id < r_id``. A null cosine never
-    qualifies; the title still can.
+    qualifies; the title still can. Both sides are computed once into a
+    checkpoint, since every branch below reads them.
     """
-    titles = title_candidates(left, right, settings, trg_min, self_join=ordered).distinct()
-    # title candidates are checked on trigrams alone before full scoring
-    title_hits = (
-        titles.join(left.select("l_id", "l_tri"), "l_id")
-        .join(right.select("r_id", "r_tri"), "r_id")
-        .where(pair_trg() >= trg_min)
-        .select("l_id", "r_id")
-    )
+    left, right = materialize(left), materialize(right)
+    if left.count() * right.count() <= settings.direct_pairs:
+        # both sides are counted and small: compare every pair's trigram sets in place
+        condition = pair_trg() >= trg_min
+        if ordered:
+            condition = (F.col("l_id") < F.col("r_id")) & condition
+        probes = left.select("l_id", "l_tri").repartition(
+            left.sparkSession.sparkContext.defaultParallelism
+        )
+        title_hits = probes.join(F.broadcast(right.select("r_id", "r_tri")), condition).select(
+            "l_id", "r_id"
+        )
+    else:
+        titles = title_candidates(left, right, settings, trg_min, self_join=ordered).distinct()
+        # title candidates are checked on trigrams alone before full scoring
+        title_hits = (
+            titles.join(left.select("l_id", "l_tri"), "l_id")
+            .join(right.select("r_id", "r_tri"), "r_id")
+            .where(pair_trg() >= trg_min)
+            .select("l_id", "r_id")
+        )
     cands = cosine_candidates(left, right, settings, sim_min, self_join=ordered).unionByName(
         title_hits
     )
@@ -236,7 +251,10 @@ def all_pairs(side: DataFrame) -> DataFrame:
     size is bounded by the publication rate, and only ids, vectors and
     trigram sets enter the join.
     """
-    left = side.select([F.col(c).alias("l_" + c.split("_", 1)[1]) for c in side.columns])
+    side = materialize(side)
+    left = side.select([F.col(c).alias("l_" + c.split("_", 1)[1]) for c in side.columns]).repartition(
+        side.sparkSession.sparkContext.defaultParallelism
+    )
     right = side.select([F.col(c).alias("r_" + c.split("_", 1)[1]) for c in side.columns])
     joined = left.join(right, F.col("l_id") < F.col("r_id"), "inner")
     return joined.select(

@@ -42,7 +42,7 @@ def _render(group_cols: list[str], entries: DataFrame) -> DataFrame:
     """One XML document per group, URLs ascending. A group holds at most one
     shard of URLs, so the string it builds is bounded."""
     docs = entries.groupBy(*group_cols).agg(
-        F.array_sort(F.collect_list(F.struct("url", "entry"))).alias("_e"),
+        F.sort_array(F.collect_list(F.struct("url", "entry"))).alias("_e"),
         F.count(F.lit(1)).cast("int").alias("url_count"),
     )
     xml = F.concat(

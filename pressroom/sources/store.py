@@ -38,6 +38,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_folder(spark)}/pressroom-checkpoints")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into a reliable checkpoint, for plans that read it many times."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class SnapshotWriter:
     """Writes the tables a run changes as new snapshots and reads them back."""
 
