@@ -15,6 +15,7 @@ from pressroom.operators import dedup, models, publish
 from pressroom.operators.lifecycle import patch_by_id
 from pressroom.plans import sitemap as sitemap_plan
 from pressroom.plans.context import JobContext
+from pressroom.plans.sql_fragments import AS_OF_SQL, LATEST_REPLIES_SQL, cosine_sql, trigram_sql
 from pressroom.sources.pages import extract_pages as extract_page_fields
 
 
@@ -319,8 +320,6 @@ WHERE embedded_at = latest GROUP BY news_id
 
 
 def _find_duplicates_sql() -> str:
-    from pressroom.plans.reports import AS_OF_SQL, cosine_sql, trigram_sql
-
     return f"""
 WITH pool AS (SELECT r.news_id, r.headline_original, v.embedding
               FROM raw_news r LEFT JOIN ({ITEM_VECTORS_SQL}) v USING (news_id)
@@ -351,3 +350,33 @@ SELECT r.news_id, coalesce(f.zone, 'none') AS zone, f.dup_news_id, f.similaridad
 FROM raw_news r LEFT JOIN ({FIND_DUPLICATES_SQL}) f USING (news_id)
 WHERE r.status = 'approved'
 """
+
+ADJUDICATION_REQUESTS_SQL = f"""
+SELECT c.news_id, c.dup_news_id,
+       'NOTÍCIA A (candidata a publicar):' || chr(10) || 'TÍTULO: ' || coalesce(r.headline_original, '')
+       || chr(10) || 'RESUMO: ' || coalesce(left(r.summary_original, 600), '') || chr(10) || chr(10)
+       || 'NOTÍCIA B (já publicada, mais similar):' || chr(10) || 'TÍTULO: ' || coalesce(c.cand_headline, '')
+       || chr(10) || 'RESUMO: ' || coalesce(left(c.cand_summary, 600), '') AS request_text
+FROM ({DEDUP_CHECK_SQL}) c JOIN raw_news r USING (news_id)
+WHERE c.zone = 'gray'
+"""
+
+
+def _verdicts_sql() -> str:
+    return f"""
+SELECT news_id,
+       CASE WHEN is_object AND json_type(body, '$.mesmo_evento') = 'BOOLEAN'
+            THEN json_extract(body, '$.mesmo_evento')::BOOLEAN END AS verdict,
+       is_object AND coalesce(json_type(body, '$.mesmo_evento') = 'BOOLEAN', true) AS usable
+FROM ({LATEST_REPLIES_SQL}) WHERE stage = 'dedup'
+"""
+
+
+VERDICTS_SQL = _verdicts_sql()
+
+RESOLVE_DUPLICATES_SQL = f"""
+SELECT c.news_id, c.zone, v.verdict,
+       CASE WHEN c.zone = 'high' THEN true WHEN c.zone = 'none' THEN false
+            ELSE coalesce(v.verdict, true) END AS is_dup
+FROM ({DEDUP_CHECK_SQL}) c LEFT JOIN ({VERDICTS_SQL}) v USING (news_id)
+"""

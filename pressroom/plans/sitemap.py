@@ -147,6 +147,24 @@ d AS (SELECT shard::INTEGER AS shard, count(*)::INTEGER AS url_count,
 SELECT shard, url_count, xml, sha256(xml) AS xml_hash FROM d
 """
 
+DETECT_CHANGES_SQL = f"""
+WITH e AS (SELECT url, news_id, {_ENTRY} AS entry FROM sitemap_urls WHERE {_INDEXABLE}),
+d AS (SELECT '<?xml version="1.0" encoding="UTF-8"?><urlset xmlns="http://www.sitemaps.org/schemas/sitemap/0.9">'
+             || coalesce(string_agg(entry, '' ORDER BY url, news_id), '') || '</urlset>' AS xml FROM e),
+c AS {_LAST_COMMIT}
+SELECT sha256(d.xml) AS new_hash, c.xml_hash AS last_hash, c.robots_hash AS last_robots_hash,
+       coalesce(sha256(d.xml) <> c.xml_hash, true) AS changed, true AS robots_changed
+FROM d LEFT JOIN c ON true
+"""
+
+STAMP_SITEMAP_SQL = f"""
+SELECT news_id,
+       CASE WHEN {_INDEXABLE} THEN {_AS_OF} ELSE sitemap_included_at END AS sitemap_included_at,
+       search_console_submitted_at,
+       CASE WHEN {_INDEXABLE} THEN {_AS_OF} ELSE updated_at END AS updated_at
+FROM sitemap_urls
+"""
+
 NEEDS_SUBMISSION_SQL = f"""
 WITH c AS {_LAST_COMMIT}, s AS (SELECT max(gsc_submitted_at) AS last_submitted_at FROM sitemap_log)
 SELECT c.xml_hash AS last_commit_hash, c.ran_at AS last_commit_at, s.last_submitted_at,

@@ -168,3 +168,22 @@ def test_html_entities_in_og_image(spark):
     got = [r[0] for r in df.select(og_image(F.col("h"))).collect()]
     assert got == ["https://x/a.jpg?w=1&h=2", "/og/b.jpg", None]
     assert html.unescape("&amp;") == "&"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_winners_match_brute_force(spark, data_root, folder):
+    from tests.test_dedup import _pool_rows, brute_greedy
+
+    base = data_root / folder
+    con = duckdb_over(base)
+    rows = _pool_rows(con)
+    kept = {nid for nid, (k, _) in brute_greedy(rows, Settings()).items() if k}
+    dup = dict(con.execute(f"SELECT news_id, is_dup FROM ({publish.RESOLVE_DUPLICATES_SQL})").fetchall())
+    info = con.execute("""
+        SELECT r.news_id, r.relevance_score, coalesce(t.tier, 0.4), r.created_at
+        FROM raw_news r LEFT JOIN source_tiers t USING (source_name) WHERE r.status = 'approved'""").fetchall()
+    eligible = [i for i in info if i[0] in kept and not dup[i[0]] and i[1] >= 80]
+    eligible.sort(key=lambda i: (-i[1], -i[2], i[3], i[0]))
+    want = [(i[0], n + 1) for n, i in enumerate(eligible[:3])]
+    got = sorted((r.news_id, r.rank) for r in publish.choose_edition(JobContext(spark, str(base))).collect())
+    assert got == sorted(want)
