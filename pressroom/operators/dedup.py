@@ -12,7 +12,7 @@ Three layers keep one story from being published twice:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.config import Settings
@@ -32,18 +32,19 @@ def latest_vectors(item_embeddings: DataFrame) -> DataFrame:
     When the latest rows disagree (or one of them is null) the item has no
     vector. Exact repeated rows agree and count once.
     """
-    latest = F.max("embedded_at").over(Window.partitionBy("news_id"))
-    tied = item_embeddings.withColumn("_latest", latest).where(
-        F.col("embedded_at") == F.col("_latest")
+    # two grouped steps, both combined before their shuffle, so an item with
+    # many embedding rows never sends them all to one task
+    per_time = item_embeddings.groupBy("news_id", "embedded_at").agg(
+        F.min("embedding").alias("lo"),
+        F.max("embedding").alias("hi"),
+        F.count("embedding").alias("n_vec"),
+        F.count(F.lit(1)).alias("n"),
     )
-    agg = tied.groupBy("news_id").agg(
-        F.min("embedding").alias("_lo"),
-        F.max("embedding").alias("_hi"),
-        F.count("embedding").alias("_n_vec"),
-        F.count(F.lit(1)).alias("_n"),
+    latest = per_time.groupBy("news_id").agg(
+        F.max(F.struct("embedded_at", "lo", "hi", "n_vec", "n")).alias("t")
     )
-    same = (F.col("_lo") == F.col("_hi")) & (F.col("_n_vec") == F.col("_n"))
-    return agg.select("news_id", F.when(same, F.col("_lo")).alias("embedding"))
+    same = (F.col("t.lo") == F.col("t.hi")) & (F.col("t.n_vec") == F.col("t.n"))
+    return latest.select("news_id", F.when(same, F.col("t.lo")).alias("embedding"))
 
 
 def pool_with_vectors(raw: DataFrame, item_embeddings: DataFrame) -> DataFrame:

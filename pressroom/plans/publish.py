@@ -149,12 +149,26 @@ def choose_edition(ctx: JobContext) -> DataFrame:
     return ctx.commit("editions", edition)
 
 
+def _winner_summaries(ctx: JobContext, winners: DataFrame) -> DataFrame:
+    """Summary replies of the winners only: the reply table is cut before any JSON work."""
+    ids = F.broadcast(winners.select("news_id"))
+    return publish.parse_summaries(ctx.tables.llm_responses.join(ids, "news_id", "left_semi"),
+                                   ctx.settings)
+
+
 def _winner_rows(ctx: JobContext, winners: DataFrame) -> DataFrame:
+    """published_news rows of the winners.
+
+    Pages, replies and vectors are cut to the winners (at most ``top_k``
+    rows, so broadcast) before any extraction or parsing runs.
+    """
     t = ctx.tables
-    pages = extract_page_fields(t.fetched_pages)
-    summaries = publish.parse_summaries(t.llm_responses, ctx.settings)
-    vectors = dedup.latest_vectors(t.item_embeddings)
-    return publish.build_published_rows(winners, t.raw_news, summaries, pages, vectors, ctx.settings)
+    ids = F.broadcast(winners.select("news_id"))
+    urls = F.broadcast(winners.select(F.col("source_url").alias("url")).where(F.col("url").isNotNull()))
+    pages = extract_page_fields(t.fetched_pages.join(urls, "url", "left_semi"))
+    vectors = dedup.latest_vectors(t.item_embeddings.join(ids, "news_id", "left_semi"))
+    return publish.build_published_rows(winners, t.raw_news, _winner_summaries(ctx, winners), pages,
+                                        vectors, ctx.settings)
 
 
 def publish_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,7 +185,7 @@ def run_publish(ctx: JobContext) -> DataFrame:
     clashes = publish.key_clashes(rows, t.published_news)
     ctx.commit("publish_rejects", clashes)
     accepted = rows.join(clashes.select("news_id"), "news_id", "left_anti")
-    summaries = publish.parse_summaries(t.llm_responses, s)
+    summaries = _winner_summaries(ctx, winners)
     articles = publish.render_articles(
         t.raw_news.join(accepted.select("news_id"), "news_id", "left_semi"), summaries, s
     )

@@ -6,7 +6,7 @@ it stays in the JVM; pages are independent rows and parallelise trivially.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.functions.text import collapse_spaces, html_unescape
@@ -21,10 +21,27 @@ _TAG = r"(?s)<[^>]*>"
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
-    """One fetch per URL: the latest, preferring one with HTML on a tie."""
-    order = [F.col("fetched_at").desc(), F.col("html").isNull().asc()]
-    w = Window.partitionBy("url").orderBy(*order)
-    return pages.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    """One fetch per URL: the latest, preferring one with HTML on a tie.
+
+    A grouped maximum over a struct: each map task keeps one fetch per URL
+    before the shuffle, so a page fetched many times never piles up in one task.
+    """
+    best = pages.groupBy("url").agg(
+        F.max(
+            F.struct(
+                "fetched_at",
+                F.col("html").isNotNull().alias("has_html"),
+                "http_status",
+                "html",
+            )
+        ).alias("b")
+    )
+    return best.select(
+        "url",
+        F.col("b.http_status").alias("http_status"),
+        F.col("b.fetched_at").alias("fetched_at"),
+        F.col("b.html").alias("html"),
+    )
 
 
 def og_image(html):
