@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ PUBLISHED_PAYLOAD = (
 )
 
 
+def clears_gate(settings: Settings) -> Column:
+    """relevance_score at or above the gate, compared as decimals so the scan can use it."""
+    return F.col("relevance_score") >= F.lit(Decimal(str(settings.min_score)))
+
+
 def queue_order() -> list[Column]:
     return [F.col("relevance_score").desc(), F.col("created_at").asc(), F.col("news_id").asc()]
 
@@ -68,7 +75,7 @@ def select_top(items: DataFrame, tiers: DataFrame, settings: Settings) -> DataFr
     ``orderBy().limit()`` plans as a distributed take-ordered: each partition
     keeps its own top k before the final merge.
     """
-    gated = with_source_tier(items.where(F.col("relevance_score") >= settings.min_score), tiers)
+    gated = with_source_tier(items.where(clears_gate(settings)), tiers)
     top = gated.orderBy(*edition_order()).limit(settings.top_k)
     # at most k rows remain, so numbering them in one window is free
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*edition_order())))
@@ -79,7 +86,7 @@ def daily_top3_replay(raw: DataFrame, tiers: DataFrame, settings: Settings) -> D
     items = raw.where(
         F.col("status").isin("approved", "published")
         | F.col("qa_flags").startswith("rejected_nao_top3")
-    ).where(F.col("relevance_score") >= settings.min_score)
+    ).where(clears_gate(settings))
     dated = with_source_tier(items, tiers).withColumn(
         "edition_date", local_date(F.col("created_at"), settings.edition_zone)
     )
@@ -104,7 +111,7 @@ def summary_requests(raw: DataFrame, pages: DataFrame, settings: Settings) -> Da
 
     ``pages`` is the output of :func:`pressroom.sources.pages.extract_pages`.
     """
-    gated = approved_pool(raw).where(F.col("relevance_score") >= settings.min_score)
+    gated = approved_pool(raw).where(clears_gate(settings))
     body = pages.select(F.col("url").alias("source_url"), "body_text")
     joined = gated.join(body, "source_url", "left")
     source = F.when(
