@@ -159,7 +159,9 @@ def test_approximate_search_keeps_title_matches_and_recall(spark, data_root):
     base = str(data_root / "sf0.01")
     exact = {r.news_id: r for r in publish.find_duplicates(spark, base).collect()}
     approx = {r.news_id: r for r in publish.find_duplicates_approx(spark, base).collect()}
-    assert set(approx) <= set(exact) | set(approx)
+    for k, r in approx.items():
+        assert (r.similaridade is not None and r.similaridade >= 0.62) or r.trgm >= 0.55
+        assert r.zone == ("high" if (r.similaridade or 0) >= 0.80 or r.trgm >= 0.55 else "gray")
     hit = sum(1 for k in exact if k in approx)
     assert hit >= 0.95 * len(exact)
     same = sum(1 for k, r in approx.items() if k in exact and exact[k].dup_news_id == r.dup_news_id)
