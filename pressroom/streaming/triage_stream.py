@@ -1,10 +1,13 @@
 """Triage decisions applied continuously as model replies arrive.
 
-The state is the reply in force per (news_id, stage): a batch's replies are
-merged by keeping the highest (attempt, received_at, response_id), which is
+The stream keeps the reply in force per (news_id, stage) with Spark's
+stateful streaming aggregation: the state store holds the highest
+(attempt, received_at, response_id) reply of every key, and in update mode
+each micro-batch emits only the keys whose reply changed. ``foreachBatch``
+writes those replies as the batch's change set and the decisions of the
+items they touch as the batch's raw_news patch. The maximum per key is
 associative and idempotent, so any arrival order, batch split or replay
-yields the same state, and the decisions derived from it equal the batch
-triage over the whole reply table.
+ends with the decisions of the batch triage over the whole reply table.
 """
 
 from __future__ import annotations
@@ -16,55 +19,73 @@ from pressroom.operators import triage
 from pressroom.plans.context import JobContext
 from pressroom.sources.tables import SCHEMAS, stream_path
 from pressroom.streaming import progress
+from pressroom.streaming.ingest_stream import ROCKSDB
 
+REPLY_COLUMNS = [f.name for f in SCHEMAS["llm_responses"].fields]
 
-def merge_replies(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Keeps the reply in force per (news_id, stage) across state and batch."""
-    both = state.unionByName(batch.select(*state.columns))
-    best = both.groupBy("news_id", "stage").agg(
+
+def in_force(batch_or_changes: DataFrame) -> DataFrame:
+    """Rows of the reply in force per (news_id, stage) from emitted aggregates."""
+    return batch_or_changes.select("news_id", "stage", "_r.*").select(*REPLY_COLUMNS)
+
+
+def current_replies(spark: SparkSession, changes_root: str) -> DataFrame:
+    """The reply in force per key over all change sets (empty before the first)."""
+    changes = progress.all_changes(spark, changes_root)
+    if changes is None:
+        return spark.createDataFrame([], SCHEMAS["llm_responses"])
+    best = changes.groupBy("news_id", "stage").agg(
         F.max(F.struct("attempt", "received_at", "response_id")).alias("_best")
     )
-    return both.join(best, ["news_id", "stage"]).where(
-        F.struct("attempt", "received_at", "response_id") == F.col("_best")
-    ).drop("_best").dropDuplicates(["news_id", "stage"])
+    keyed = changes.join(best, ["news_id", "stage"])
+    return keyed.where(F.struct("attempt", "received_at", "response_id") == F.col("_best")).select(
+        *REPLY_COLUMNS
+    ).dropDuplicates(["news_id", "stage"])
 
 
 def triage_stream(spark: SparkSession, base_dir: str, source: str | None = None,
                   max_files_per_trigger: int = 1) -> DataFrame:
     """Runs the stream over the available replies; returns the decisions of the awaiting items.
 
-    Each batch writes the merged reply state and the decisions of the items
-    it touched (the raw_news patch); the returned decisions come from the
-    final state.
+    Progress lives in the shared folder (``pressroom.stream.root`` when set):
+    the stream checkpoint with its state store, one change set of replies and
+    one raw_news patch per micro-batch. Rerunning with the same folder resumes.
     """
     ctx = JobContext(spark, base_dir)
     t, s = ctx.tables, ctx.settings
-    root = spark.conf.get("pressroom.stream.root", None) or f"{ctx.writer.root}/triage_stream/{ctx.writer.run_id}"
-    state_root = f"{root}/replies"
-    schema = SCHEMAS["llm_responses"]
-    empty = spark.createDataFrame([], schema)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        before = progress.state_before(spark, state_root, batch_id, empty)
-        after = merge_replies(before, batch)
-        progress.write_state(after, state_root, batch_id)
-        touched = batch.select("news_id").distinct()
-        written = progress.state_before(spark, state_root, batch_id + 1, empty)
-        decisions = triage.triage_decisions(t.raw_news, written, t.sieve_terms, s)
-        patch = decisions.join(touched, "news_id", "left_semi")
-        progress.write_state(patch, f"{root}/raw_news_patch", batch_id)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    root = spark.conf.get("pressroom.stream.root", None) or (
+        f"{ctx.writer.root}/triage_stream/{ctx.writer.run_id}"
+    )
+    changes_root, patch_root = f"{root}/replies", f"{root}/raw_news_patch"
 
-    stream = (
-        spark.readStream.schema(schema)
+    replies = (
+        spark.readStream.schema(SCHEMAS["llm_responses"])
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source or stream_path(base_dir, "llm_responses"))
     )
+    winners = replies.groupBy("news_id", "stage").agg(
+        F.max(F.struct("attempt", "received_at", "response_id", "model", "response")).alias("_r")
+    )
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        changed = in_force(batch.withColumn("_r", F.struct(
+            F.col("_r.response_id").alias("response_id"), F.col("_r.model").alias("model"),
+            F.col("_r.attempt").alias("attempt"), F.col("_r.received_at").alias("received_at"),
+            F.col("_r.response").alias("response"))))
+        progress.write_state(changed, changes_root, batch_id)
+        touched = changed.select("news_id").distinct()
+        replies_now = current_replies(spark, changes_root).join(touched, "news_id", "left_semi")
+        decisions = triage.triage_decisions(t.raw_news.join(touched, "news_id", "left_semi"),
+                                            replies_now, t.sieve_terms, s)
+        progress.write_state(decisions, patch_root, batch_id)
+
     query = (
-        stream.writeStream.foreachBatch(each)
+        winners.writeStream.outputMode("update")
+        .foreachBatch(each)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    final = progress.latest_state(spark, state_root, empty)
-    return triage.triage_decisions(t.raw_news, final, t.sieve_terms, s)
+    return triage.triage_decisions(t.raw_news, current_replies(spark, changes_root), t.sieve_terms, s)
