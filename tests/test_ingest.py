@@ -169,3 +169,22 @@ def test_feed_yield_matches_python(spark, data_root):
         g = got[src]
         assert (g.fetches, g.unreadable, g.items, g.links) == (w["fetches"], w["unreadable"], w["items"], len(w["links"]))
         assert g.new_links == len(w["links"] - known)
+
+
+def test_upsert_sources_overwrites_by_name(spark):
+    from pressroom.operators.ingest import upsert_sources
+
+    # made-up registry and seed rows
+    registry = spark.createDataFrame(
+        [("A", "https://a/feed", True), ("B", "https://b/feed", True), ("B ", "https://b2/feed", False)],
+        "source_name string, rss_url string, rss_active boolean",
+    )
+    seed = spark.createDataFrame(
+        [("B", "https://b/new", False), ("C", "https://c/feed", True)],
+        "source_name string, rss_url string, rss_active boolean",
+    )
+    once = upsert_sources(registry, seed)
+    want = {("A", "https://a/feed", True), ("B", "https://b/new", False), ("B ", "https://b2/feed", False),
+            ("C", "https://c/feed", True)}
+    assert {tuple(r) for r in once.collect()} == want
+    assert {tuple(r) for r in upsert_sources(once, seed).collect()} == want
