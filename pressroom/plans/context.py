@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pressroom.config import Settings
+from pressroom.operators.lifecycle import patch_by_id
 from pressroom.sources.store import SnapshotWriter, ensure_checkpoint_dir, ship_package
 from pressroom.sources.tables import Tables
 
@@ -33,3 +34,16 @@ class JobContext:
         written = self.writer.write(table, df)
         self.tables.replace(table, written)
         return written
+
+    def commit_changes(self, table: str, changed: DataFrame) -> DataFrame:
+        """Writes only the rows of ``table`` this run added or changed, keyed by news_id.
+
+        The change set lands under ``<table>_changes``; the rest of the job
+        sees the table with those rows replaced. Cost follows the change,
+        not the table: a large history is never rewritten by a run, and
+        :func:`pressroom.plans.maintenance.compact` folds change sets into
+        a new base when convenient.
+        """
+        written = self.writer.write(f"{table}_changes", changed)
+        self.tables.replace(table, patch_by_id(getattr(self.tables, table), written))
+        return written

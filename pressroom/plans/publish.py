@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from pressroom.functions.times import ts
 from pressroom.operators import dedup, models, publish
-from pressroom.operators.lifecycle import patch_by_id
 from pressroom.plans import sitemap as sitemap_plan
 from pressroom.plans.context import JobContext
 from pressroom.plans.sql_fragments import AS_OF_SQL, LATEST_REPLIES_SQL, cosine_sql, trigram_sql
@@ -203,7 +202,7 @@ def close_pool(ctx: JobContext, winners: DataFrame) -> DataFrame:
     patch = t.raw_news.join(closing.select("news_id"), "news_id", "left_semi").drop(
         "status", "qa_flags", "updated_at"
     ).join(closing, "news_id")
-    ctx.commit("raw_news", patch_by_id(t.raw_news, patch))
+    ctx.commit_changes("raw_news", patch)
     return closing
 
 

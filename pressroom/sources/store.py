@@ -10,6 +10,7 @@ all-or-nothing.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +51,8 @@ class SnapshotWriter:
     def __init__(self, spark: SparkSession, root: str | None = None, run_id: str | None = None):
         self.spark = spark
         self.root = (root or f"{shared_folder(spark)}/pressroom").rstrip("/")
-        self.run_id = run_id or uuid.uuid4().hex
+        # time-ordered, so change sets of later runs sort after earlier ones
+        self.run_id = run_id or f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
         self._versions: dict[str, int] = {}
         ensure_checkpoint_dir(spark)
 

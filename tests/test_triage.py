@@ -159,3 +159,19 @@ def test_whole_word_terms(spark):
     got = [r[0] for r in df.select(matches_any_term(F.col("t"), term_pattern(terms))).collect()]
     want = [pyref.has_term(t or "", ["Filme ", "recuperação  judicial", "museu"]) for t in texts]
     assert got == want == [True, False, True, True, False, False, False]
+
+
+def test_change_set_compacts_to_the_full_patch(spark, data_root):
+    from pressroom.operators.triage import apply_decisions
+    from pressroom.plans.context import JobContext
+    from pressroom.plans.maintenance import compact
+
+    base = str(data_root / "sf0.01")
+    ctx = JobContext(spark, base)
+    raw = ctx.tables.raw_news
+    decisions = triage.decide(ctx, ctx.tables.llm_responses)
+    full = apply_decisions(raw, decisions, ctx.settings)
+    changes = f"{ctx.writer.root}/raw_news_changes/run={ctx.writer.run_id}"
+    compacted = compact(spark, base, "raw_news", changes)
+    assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, full.collect()))
+    assert sorted(map(tuple, ctx.tables.raw_news.collect())) == sorted(map(tuple, full.collect()))
