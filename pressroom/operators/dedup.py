@@ -227,13 +227,20 @@ def dedup_batch_greedy(pool: DataFrame, settings: Settings, checkpoint=None) ->
         .join(has_better, "id", "left")
         .select("id", F.when(F.col("_b"), "U").otherwise("K").alias("status"))
     )
+    # the state holds only items with a match; when its counted size allows,
+    # each round joins it by broadcast and shuffles only the edge aggregate
+    small = state.count() <= settings.broadcast_rows
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     while True:
         open_nodes = state.where(F.col("status") == "U")
         if open_nodes.limit(1).count() == 0:
             break
         looks = (
-            edges.join(open_nodes.select(F.col("id").alias("late")), "late", "left_semi")
-            .join(state.select(F.col("id").alias("early"), F.col("status").alias("s")), "early")
+            edges.join(side(open_nodes.select(F.col("id").alias("late"))), "late", "left_semi")
+            .join(side(state.select(F.col("id").alias("early"), F.col("status").alias("s"))), "early")
             .groupBy("late")
             .agg(
                 F.max(F.col("s") == "K").alias("any_kept"),
@@ -241,7 +248,7 @@ def dedup_batch_greedy(pool: DataFrame, settings: Settings, checkpoint=None) ->
             )
         )
         state = checkpoint(
-            state.join(looks.withColumnRenamed("late", "id"), "id", "left").select(
+            state.join(side(looks.withColumnRenamed("late", "id")), "id", "left").select(
                 "id",
                 F.when((F.col("status") == "U") & F.col("any_kept"), "D")
                 .when((F.col("status") == "U") & F.col("all_dropped"), "K")
