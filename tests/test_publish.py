@@ -187,3 +187,43 @@ def test_daily_winners_match_brute_force(spark, data_root, folder):
     want = [(i[0], n + 1) for n, i in enumerate(eligible[:3])]
     got = sorted((r.news_id, r.rank) for r in publish.choose_edition(JobContext(spark, str(base))).collect())
     assert got == sorted(want)
+
+
+def test_key_clashes_name_the_smallest_other_id(spark):
+    from pressroom.operators.publish import key_clashes
+
+    # made-up incoming and published article rows
+    incoming = spark.createDataFrame(
+        [("n1", "slug-a", "https://x/1"), ("n2", "slug-b", "https://x/2"), ("n3", None, None),
+         ("p9", "slug-z", "https://x/9")],
+        "news_id string, slug string, source_url string",
+    )
+    published = spark.createDataFrame(
+        [("p2", "slug-a", "https://x/2"), ("p1", "slug-a", None), ("p9", "slug-z", "https://x/9"),
+         ("p5", None, None)],
+        "news_id string, slug string, source_url string",
+    )
+    got = sorted(tuple(r) for r in key_clashes(incoming, published).collect())
+    assert got == [("n1", "slug", "p1"), ("n2", "source_url", "p2")]
+
+
+def test_published_rows_take_page_image_vector_and_category(spark, data_root):
+    base = data_root / "sf0.01"
+    con = duckdb_over(base)
+    ctx = JobContext(spark, str(base))
+    winners = publish.choose_edition(ctx)
+    rows = {r.news_id: r for r in publish.build_published_rows(spark, str(base)).collect()}
+    assert set(rows) == {w.news_id for w in winners.collect()}
+    for nid, r in rows.items():
+        url, image, tag = con.execute(
+            "SELECT source_url, image_url, primary_tag FROM raw_news WHERE news_id = ?", [nid]).fetchone()
+        page = con.execute("""
+            SELECT http_status, html FROM fetched_pages WHERE url = ?
+            ORDER BY fetched_at DESC, html IS NULL LIMIT 1""", [url]).fetchone()
+        og = brute_page(page[1])[0] if page and page[0] == 200 and page[1] else None
+        assert r.image_url == (og if og is not None else image)
+        vec = con.execute(f"SELECT embedding FROM ({publish.ITEM_VECTORS_SQL}) WHERE news_id = ?", [nid]).fetchone()
+        assert (list(r.embedding) if r.embedding is not None else None) == (
+            [float(x) for x in vec[0]] if vec and vec[0] is not None else None)
+        assert r.category in pyref.CATEGORIES or r.category == tag
+        assert (r.publication_status, r.published_at.isoformat()) == ("published", "2026-03-04T10:00:00")
