@@ -216,7 +216,12 @@ def similar_pairs(left: DataFrame, right: DataFrame, settings: Settings, sim_min
     qualifies; the title still can. Both sides are computed once into a
     checkpoint, since every branch below reads them.
     """
-    left, right = materialize(left), materialize(right)
+    left = materialize(left)
+    if ordered:
+        # a self join: the right side is the same rows, renamed
+        right = left.select([F.col(c).alias("r_" + c[2:]) for c in left.columns])
+    else:
+        right = materialize(right)
     if left.count() * right.count() <= settings.direct_pairs:
         # both sides are counted and small: compare every pair's trigram sets in place
         condition = pair_trg() >= trg_min

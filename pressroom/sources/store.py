@@ -70,10 +70,6 @@ class SnapshotWriter:
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
 
-    def checkpoint(self, df: DataFrame) -> DataFrame:
-        """Reliable checkpoint in the shared folder."""
-        return df.checkpoint(eager=True)
-
 
 def ship_package(spark: SparkSession) -> None:
     """Makes this package importable by Python workers (model calls, pandas UDFs).
