@@ -124,6 +124,7 @@ class Settings:
             ("top_k", int),
             ("broadcast_rows", int),
             ("tile_rows", int),
+            ("direct_pairs", int),
         ):
             raw = spark.conf.get(f"pressroom.{name}", None)
             if raw:
