@@ -20,6 +20,7 @@ from pressroom.functions.replies import parsed_replies
 from pressroom.functions.text import first_chars
 from pressroom.functions.times import ts
 from pressroom.operators.pairs import pair_side, similar_pairs
+from pressroom.operators.sizing import restrict_to
 
 
 def approved_pool(raw: DataFrame) -> DataFrame:
@@ -154,7 +155,7 @@ def resolve_duplicates(checks: DataFrame, responses: DataFrame) -> DataFrame:
     A missing or unusable verdict counts as a duplicate: it is safer to skip
     a story than to publish it twice.
     """
-    verdicts = parsed_replies(responses, "dedup").select(
+    verdicts = parsed_replies(restrict_to(responses, checks), "dedup").select(
         "news_id", F.col("mesmo_evento").alias("verdict")
     )
     joined = checks.select("news_id", "zone").join(verdicts, "news_id", "left")

@@ -24,6 +24,7 @@ from pressroom.operators.pairs import (
     title_candidates,
 )
 from pressroom.operators.ranking import global_position, side_by_side
+from pressroom.operators.sizing import restrict_to
 from pressroom.sources.store import materialize
 
 
@@ -217,7 +218,7 @@ def score_known_pairs(found: DataFrame, responses: DataFrame) -> DataFrame:
     ``found`` is :func:`pressroom.operators.dedup.find_duplicates` output,
     which already carries the exact cosine and trigram score of each pair.
     """
-    verdicts = parsed_replies(responses, "dedup").where(F.col("usable")).select(
+    verdicts = parsed_replies(restrict_to(responses, found), "dedup").where(F.col("usable")).select(
         "news_id", F.col("mesmo_evento").alias("label")
     )
     return found.join(verdicts, "news_id").select(

@@ -15,3 +15,12 @@ def checked_broadcast(df: DataFrame, limit: int = LOOKUP_ROWS) -> DataFrame:
     Larger tables are returned as they are and joined by shuffle.
     """
     return F.broadcast(df) if df.count() <= limit else df
+
+
+def restrict_to(df: DataFrame, keys: DataFrame, key: str = "news_id") -> DataFrame:
+    """Rows of ``df`` whose ``key`` is among ``keys``, before any costly work on them.
+
+    The keys are deduplicated and broadcast when their counted size allows;
+    otherwise the semi-join shuffles.
+    """
+    return df.join(checked_broadcast(keys.select(key).distinct()), key, "left_semi")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pressroom.functions.times import ts
 from pressroom.operators import dedup, models, publish
+from pressroom.operators.sizing import restrict_to
 from pressroom.plans import sitemap as sitemap_plan
 from pressroom.plans.context import JobContext
 from pressroom.plans.sql_fragments import AS_OF_SQL, LATEST_REPLIES_SQL, cosine_sql, trigram_sql
@@ -116,8 +117,10 @@ def parse_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
 def render_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Markdown files of the approved items that have a usable summary."""
     ctx = JobContext(spark, base_dir)
-    summaries = publish.parse_summaries(ctx.tables.llm_responses, ctx.settings)
-    return publish.render_articles(ctx.tables.raw_news, summaries, ctx.settings)
+    t = ctx.tables
+    pool = dedup.approved_pool(t.raw_news).select("news_id")
+    summaries = publish.parse_summaries(restrict_to(t.llm_responses, pool), ctx.settings)
+    return publish.render_articles(t.raw_news, summaries, ctx.settings)
 
 
 # ------------------------------------------------------------------ the run
