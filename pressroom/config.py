@@ -24,9 +24,6 @@ CATEGORIES = (
     "liquidez",
 )
 
-# Categories that win whenever the text shows financial stress.
-STRESS_CATEGORIES = ("insolvencia", "reestruturacao")
-
 # Authority given to a source that has no tier of its own.
 UNKNOWN_TIER = 0.4
 
@@ -99,6 +96,8 @@ class Settings:
     # pair count below which headline trigrams are compared pair by pair
     # against a broadcast side instead of through the prefix filter
     direct_pairs: int = 2_000_000
+    # undecided match edges the greedy dedup hands to one ordered walk
+    sequential_edges: int = 500_000
     categories: tuple[str, ...] = field(default=CATEGORIES)
 
     def days_before(self, days: int) -> datetime:
@@ -125,6 +124,7 @@ class Settings:
             ("broadcast_rows", int),
             ("tile_rows", int),
             ("direct_pairs", int),
+            ("sequential_edges", int),
         ):
             raw = spark.conf.get(f"pressroom.{name}", None)
             if raw:
