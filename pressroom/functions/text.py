@@ -88,21 +88,38 @@ def slugify(col: Column, max_chars: int) -> Column:
     return F.substring(trimmed, 1, max_chars)
 
 
+_NUMERIC_ENTITY = r"&#(?:[xX][0-9a-fA-F]{1,6}|[0-9]{1,7});"
+
+
+def _decode_numeric_entities(col: Column) -> Column:
+    """Each distinct '&#NN;' or '&#xHH;' replaced by its character (via UTF-32 bytes)."""
+    found = F.array_distinct(F.regexp_extract_all(col, F.lit(f"({_NUMERIC_ENTITY})"), 1))
+
+    def char_of(entity: Column) -> Column:
+        digits = F.regexp_extract(entity, r"&#[xX]?([0-9a-fA-F]+);", 1)
+        is_hex = F.lower(F.substring(entity, 3, 1)) == "x"
+        code = F.when(is_hex, F.conv(digits, 16, 10)).otherwise(digits).cast("bigint")
+        return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+
+    return F.aggregate(found, col, lambda acc, e: F.replace(acc, e, char_of(e)))
+
+
 def html_unescape(col: Column) -> Column:
-    """Decode the named entities that occur in feeds and pages; '&amp;' last."""
+    """Decode named and numeric character references, each exactly once.
+
+    Named references other than '&amp;' go first, then numeric ones, then
+    '&amp;', so an escaped ampersand never starts a second decoding.
+    """
     out = col
     for entity, char in (
         ("&lt;", "<"),
         ("&gt;", ">"),
         ("&quot;", '"'),
         ("&apos;", "'"),
-        ("&#39;", "'"),
-        ("&#x27;", "'"),
-        ("&nbsp;", " "),
-        ("&amp;", "&"),
+        ("&nbsp;", "\u00a0"),
     ):
         out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+    return F.replace(_decode_numeric_entities(out), F.lit("&amp;"), F.lit("&"))
 
 
 def xml_escape(col: Column) -> Column:

@@ -84,3 +84,16 @@ def test_sampled_approximations_keep_the_exact_maximum(spark, data_root, monkeyp
     assert cos.maximo == pytest.approx(max(sims), abs=1e-12)
     assert trg.maximo == pytest.approx(max(trgs), abs=1e-12)
     assert min(sims) <= cos.p50 <= max(sims)
+
+
+def test_character_references_decode_like_python(spark):
+    import html
+
+    from pressroom.functions.text import html_unescape
+
+    # made-up text holding named, decimal and hexadecimal references
+    texts = ["a &amp; b", "&lt;p&gt; &quot;x&quot; &apos;y&apos;", "caf&#233; &#xE9;t&#XE9;", "&#39;q&#x27;",
+             "&amp;#39; stays", "&#38;lt; once", "emoji &#128512;", "nb&nbsp;sp", "plain", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(html_unescape(F.col("t"))).collect()]
+    assert got == [html.unescape(t) if t is not None else None for t in texts]
