@@ -9,7 +9,8 @@ from pressroom.operators import sitemap
 from pressroom.operators.lifecycle import patch_by_id
 from pressroom.plans.context import JobContext
 
-# Hash of the robots file the site serves; callers pass the new one per run.
+# Hash of the robots file a run is about to publish. Callers that rebuild it
+# pass its hash; without one the robots file always counts as changed.
 DEFAULT_ROBOTS_HASH = None
 
 
