@@ -227,3 +227,34 @@ def test_published_rows_take_page_image_vector_and_category(spark, data_root):
             [float(x) for x in vec[0]] if vec and vec[0] is not None else None)
         assert r.category in pyref.CATEGORIES or r.category == tag
         assert (r.publication_status, r.published_at.isoformat()) == ("published", "2026-03-04T10:00:00")
+
+
+def test_reupsert_of_an_expired_row_keeps_its_stamps(spark):
+    import datetime as dt
+
+    from pressroom.operators.publish import PUBLISHED_PAYLOAD, upsert_published
+    from pressroom.sources.tables import SCHEMAS
+
+    s = Settings()
+    created = dt.datetime(2026, 1, 1, 10, 0)
+    expired = dt.datetime(2026, 2, 1, 10, 0)
+    cols = [f.name for f in SCHEMAS["published_news"].fields]
+    base = {c: None for c in cols}
+    # made-up published rows: one expired article and one other
+    old = dict(base, news_id="a", headline_final="old", publication_status="expired",
+               published_at=created, expired_at=expired, created_at=created, updated_at=expired)
+    other = dict(base, news_id="b", headline_final="b", publication_status="published",
+                 published_at=created, created_at=created, updated_at=created)
+    published = spark.createDataFrame([tuple(r[c] for c in cols) for r in (old, other)],
+                                      SCHEMAS["published_news"])
+    incoming_row = dict(base, news_id="a", headline_final="new", publication_status="published",
+                        published_at=dt.datetime(2026, 3, 4, 10, 0))
+    incoming = spark.createDataFrame([tuple(incoming_row[c] for c in ["news_id", *PUBLISHED_PAYLOAD])],
+                                     "news_id string, " + ", ".join(
+                                         f"{c} {dict((f.name, f.dataType.simpleString()) for f in SCHEMAS['published_news'].fields)[c]}"
+                                         for c in PUBLISHED_PAYLOAD))
+    got = {r.news_id: r for r in upsert_published(published, incoming, s).collect()}
+    assert got["a"].created_at == created and got["a"].expired_at == expired
+    assert got["a"].headline_final == "new" and got["a"].publication_status == "published"
+    assert got["a"].updated_at == dt.datetime(2026, 3, 4, 10, 0)
+    assert got["b"].updated_at == created
