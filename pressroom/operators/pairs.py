@@ -29,7 +29,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.config import Settings
-from pressroom.sources.store import materialize
 from pressroom.functions.similarity import (
     as_double_vector,
     cosine,
@@ -37,6 +36,7 @@ from pressroom.functions.similarity import (
     trigram_similarity,
     vector_norm,
 )
+from pressroom.sources.store import materialize
 
 # Candidates are kept a hair below the threshold and rechecked exactly in
 # Spark, so float rounding in the matrix product never loses a pair.
@@ -111,12 +111,13 @@ def _block_scores(sim_min: float, self_join: bool):
 
 
 def cosine_candidates(left: DataFrame, right: DataFrame, settings: Settings, sim_min: float,
-                      self_join: bool = False) -> DataFrame:
+                      self_join: bool = False, sizes: tuple[int, int] | None = None) -> DataFrame:
     """Pairs (l_id, r_id) whose cosine may reach ``sim_min`` (exact, with a tiny margin).
 
     Only vectors that can have a cosine (non-null, non-zero norm) take part,
     and only vectors of equal length meet. In a self join each unordered
-    pair comes once, oriented ``l_id < r_id``.
+    pair comes once, oriented ``l_id < r_id``. ``sizes`` are row counts of
+    the two sides when the caller knows them (upper bounds are enough).
     """
     lv = left.where(F.col("l_norm") > 0).select(
         F.col("l_id").alias("id"), F.col("l_vec").alias("v"), F.size("l_vec").alias("dim")
@@ -124,8 +125,12 @@ def cosine_candidates(left: DataFrame, right: DataFrame, settings: Settings, sim
     rv = right.where(F.col("r_norm") > 0).select(
         F.col("r_id").alias("id"), F.col("r_vec").alias("v"), F.size("r_vec").alias("dim")
     )
-    n_left = _tile_count(lv, settings)
-    n_right = n_left if self_join else _tile_count(rv, settings)
+    if sizes is None:
+        n_left = _tile_count(lv, settings)
+        n_right = n_left if self_join else _tile_count(rv, settings)
+    else:
+        n_left = max(1, math.ceil(sizes[0] / settings.tile_rows))
+        n_right = n_left if self_join else max(1, math.ceil(sizes[1] / settings.tile_rows))
     lt = F.pmod(F.xxhash64("id"), F.lit(n_left)).cast("int")
     rt = F.pmod(F.xxhash64("id"), F.lit(n_right)).cast("int")
     if self_join:
@@ -222,7 +227,9 @@ def similar_pairs(left: DataFrame, right: DataFrame, settings: Settings, sim_min
         right = left.select([F.col(c).alias("r_" + c[2:]) for c in left.columns])
     else:
         right = materialize(right)
-    if left.count() * right.count() <= settings.direct_pairs:
+    n_left = left.count()
+    n_right = n_left if ordered else right.count()
+    if n_left * n_right <= settings.direct_pairs:
         # both sides are counted and small: compare every pair's trigram sets in place
         condition = pair_trg() >= trg_min
         if ordered:
@@ -242,7 +249,8 @@ def similar_pairs(left: DataFrame, right: DataFrame, settings: Settings, sim_min
             .where(pair_trg() >= trg_min)
             .select("l_id", "r_id")
         )
-    cands = cosine_candidates(left, right, settings, sim_min, self_join=ordered).unionByName(
+    cands = cosine_candidates(left, right, settings, sim_min, self_join=ordered,
+                              sizes=(n_left, n_right)).unionByName(
         title_hits
     )
     return score_candidates(cands, left, right, sim_min, trg_min)
