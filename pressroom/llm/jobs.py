@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressroom.llm import best_fit, decontaminate, language, packed_ids, shingle_join, token_counts, vector_search
+from pressroom.llm import (
+    best_fit,
+    decontaminate,
+    language,
+    licenses,
+    packed_ids,
+    personal_data,
+    sharding,
+    shingle_join,
+    token_counts,
+    vector_search,
+)
+from pressroom.sources.store import SnapshotWriter
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -53,3 +65,18 @@ def find_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Components of documents that share nine tenths of their three-word shingles."""
     return shingle_join.near_copies(_documents(spark, tables), width=3, percent=90)
+
+
+def find_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Places of personal data in every document."""
+    return personal_data.find_spans(_documents(spark, tables))
+
+
+def assign_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in 24 shards of near-equal size, by a newly stored slot map."""
+    return sharding.assign(_documents(spark, tables), 24, SnapshotWriter(spark).path("slot_map"))
+
+
+def find_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """License notices of every document."""
+    return licenses.find_licenses(_documents(spark, tables))
