@@ -89,15 +89,8 @@ class Settings:
     summary_body_chars: int = 10_000
     review_limit: int = 50
     slug_chars: int = 80
-    # physical tuning: largest candidate side joined by broadcast, and the
-    # number of rows per tile when the pairwise similarity work is tiled
-    broadcast_rows: int = 200_000
+    # most rows in a tile of the pairwise similarity work
     tile_rows: int = 20_000
-    # pair count below which headline trigrams are compared pair by pair
-    # against a broadcast side instead of through the prefix filter
-    direct_pairs: int = 2_000_000
-    # undecided match edges the greedy dedup hands to one ordered walk
-    sequential_edges: int = 500_000
     categories: tuple[str, ...] = field(default=CATEGORIES)
 
     def days_before(self, days: int) -> datetime:
@@ -121,10 +114,7 @@ class Settings:
             ("dedup_window_days", int),
             ("min_score", float),
             ("top_k", int),
-            ("broadcast_rows", int),
             ("tile_rows", int),
-            ("direct_pairs", int),
-            ("sequential_edges", int),
         ):
             raw = spark.conf.get(f"pressroom.{name}", None)
             if raw:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressroom.config import REPLY_FIELDS
+from pressroom.config import REPLY_FIELDS, REPLY_KEY_FIELD
 
 _FENCED = r"(?s)^```(?:json)?(.*)```$"
 _VARIANT_TYPE = {"boolean": ("BOOLEAN",), "string": ("STRING",), "integer": ("BIGINT",)}
@@ -86,14 +86,24 @@ def field_value(v: Column, name: str, kind: str) -> Column:
     return F.when(F.schema_of_variant(_field(v, name)).isin(*_VARIANT_TYPE[base]), typed)
 
 
-def parsed_replies(responses: DataFrame, stage: str) -> DataFrame:
+def has_decision(v: Column, stage: str) -> Column:
+    """JSON object whose deciding field, if present, has its stated type."""
+    key = REPLY_KEY_FIELD[stage]
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+    return is_object & field_type_ok(v, key, dict(REPLY_FIELDS[stage])[key])
+
+
+def parsed_replies(responses: DataFrame, stage: str, decision_only: bool = False) -> DataFrame:
     """Reply in force of one stage with ``usable`` and one typed column per field.
 
-    Field columns are null when the reply is unusable.
+    Field columns are null when the reply is unusable. With ``decision_only``
+    the deciding field alone makes a reply usable; others of another type are null.
     """
     latest = latest_replies(responses, (stage,))
     v = parse_reply(F.col("response"))
-    out = latest.withColumn("_v", v).withColumn("usable", is_usable(F.col("_v"), stage))
+    out = latest.withColumn("_v", v).withColumn(
+        "usable", (has_decision if decision_only else is_usable)(F.col("_v"), stage)
+    )
     for name, kind in REPLY_FIELDS[stage]:
         out = out.withColumn(
             name, F.when(F.col("usable"), field_value(F.col("_v"), name, kind))

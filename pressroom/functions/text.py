@@ -7,6 +7,7 @@ code generation instead of a Python worker.
 from __future__ import annotations
 
 import unicodedata
+from html.entities import html5
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ WORD_CHAR = r"[\p{L}\p{N}]"
 def _accent_table() -> tuple[str, str]:
     """Pairs (accented letter, base letter) for the Latin letters that decompose."""
     source, target = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         char = chr(code)
         base = unicodedata.normalize("NFD", char)[0]
         if base != char and base.isascii() and base.isalpha():
@@ -33,8 +34,8 @@ _ACCENTED, _PLAIN = _accent_table()
 
 
 def fold_accents(col: Column) -> Column:
-    """Letters lose their diacritics (Latin script)."""
-    return F.translate(col, _ACCENTED, _PLAIN)
+    """Letters lose their diacritics (Latin script), be they part of the letter or combining marks."""
+    return F.regexp_replace(F.translate(col, _ACCENTED, _PLAIN), r"\p{Mn}+", "")
 
 
 def collapse_spaces(col: Column) -> Column:
@@ -88,38 +89,59 @@ def slugify(col: Column, max_chars: int) -> Column:
     return F.substring(trimmed, 1, max_chars)
 
 
-_NUMERIC_ENTITY = r"&#(?:[xX][0-9a-fA-F]{1,6}|[0-9]{1,7});"
+# A named or numeric character reference; two numeric ones that together write one character come first.
+_HIGH = r"&#(?:[xX]0*[dD][89abAB][0-9a-fA-F]{2}|0*5(?:5[2-9]|6[0-3])[0-9]{2});"
+_LOW = r"&#(?:[xX]0*[dD][c-fC-F][0-9a-fA-F]{2}|0*5(?:6[3-9]|7[0-3])[0-9]{2});"
+_REFERENCE = rf"{_HIGH}{_LOW}|&#(?:[xX][0-9a-fA-F]+|[0-9]+);|&[A-Za-z][A-Za-z0-9]*;"
 
+_NAMED = {name: char for name, char in html5.items() if name.endswith(";")}
 
-def _decode_numeric_entities(col: Column) -> Column:
-    """Each distinct '&#NN;' or '&#xHH;' replaced by its character (via UTF-32 bytes)."""
-    found = F.array_distinct(F.regexp_extract_all(col, F.lit(f"({_NUMERIC_ENTITY})"), 1))
 
-    def char_of(entity: Column) -> Column:
-        digits = F.regexp_extract(entity, r"&#[xX]?([0-9a-fA-F]+);", 1)
-        is_hex = F.lower(F.substring(entity, 3, 1)) == "x"
-        code = F.when(is_hex, F.conv(digits, 16, 10)).otherwise(digits).cast("bigint")
-        return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+def _code_point(reference: Column) -> Column:
+    """The number in '&#NN;' or '&#xHH;'; null when it is too long for a character."""
+    digits = F.regexp_extract(reference, r"&#[xX]?0*([0-9a-fA-F]*);", 1)
+    is_hex = F.lower(F.substring(reference, 3, 1)) == "x"
+    code = F.when(is_hex, F.conv(digits, 16, 10)).otherwise(digits)
+    return F.when(F.length(digits) < 8, F.coalesce(code.try_cast("bigint"), F.lit(0)))
 
-    return F.aggregate(found, col, lambda acc, e: F.replace(acc, e, char_of(e)))
+
+def _character(code: Column) -> Column:
+    """The character of a code point; the replacement character for numbers that are none."""
+    valid = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    safe = F.when(valid, code).otherwise(0xFFFD)
+    return F.decode(F.unhex(F.lpad(F.hex(safe), 8, "0")), "UTF-32")
+
+
+def _decoded(reference: Column) -> Column:
+    # one string per side, so that the plan holds two literals instead of thousands
+    names = F.split(F.lit(" ".join(_NAMED)), " ")
+    chars = F.split(F.lit("\u0001".join(_NAMED.values())), "\u0001")
+    named = F.get(chars, F.array_position(names, F.substring(reference, 2, 64)).cast("int") - 1)
+    second = F.concat(F.lit("&"), F.substring_index(reference, "&", -1))
+    high, low = _code_point(F.concat(F.substring_index(reference, ";", 1), F.lit(";"))), _code_point(second)
+    pair = high.between(0xD800, 0xDBFF) & low.between(0xDC00, 0xDFFF)
+    joined = _character(F.when(pair, (high - 0xD800) * 0x400 + (low - 0xDC00) + 0x10000).otherwise(0))
+    return (
+        F.when(~reference.startswith("&#"), F.coalesce(named, reference))
+        .when(reference.rlike("^&[^&]*&"), joined)
+        .otherwise(_character(F.coalesce(_code_point(reference), F.lit(0))))
+    )
 
 
 def html_unescape(col: Column) -> Column:
-    """Decode named and numeric character references, each exactly once.
+    """Decodes every HTML character reference exactly once.
 
-    Named references other than '&amp;' go first, then numeric ones, then
-    '&amp;', so an escaped ampersand never starts a second decoding.
+    Numbers that stand for no character give U+FFFD; unknown names stay.
     """
-    out = col
-    for entity, char in (
-        ("&lt;", "<"),
-        ("&gt;", ">"),
-        ("&quot;", '"'),
-        ("&apos;", "'"),
-        ("&nbsp;", "\u00a0"),
-    ):
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.replace(_decode_numeric_entities(out), F.lit("&amp;"), F.lit("&"))
+
+    def rebuilt(found: Column, between: Column) -> Column:
+        return F.array_join(
+            F.transform(between, lambda part, i: F.concat(part, F.when(i < F.size(found), _decoded(F.get(found, i))).otherwise(""))), ""
+        )
+
+    found = F.regexp_extract_all(col, F.lit(_REFERENCE), F.lit(0))
+    decoded = F.transform(F.array(found), lambda f: rebuilt(f, F.split(col, _REFERENCE, -1)))[0]
+    return F.when(col.contains("&"), decoded).otherwise(col)
 
 
 def xml_escape(col: Column) -> Column:

@@ -12,7 +12,6 @@ Three layers keep one story from being published twice:
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -212,25 +211,6 @@ def dedup_batch_dominated(pool: DataFrame, settings: Settings) -> DataFrame:
     ).select("news_id", F.col("dropped_for").isNull().alias("kept"), "dropped_for")
 
 
-def _walk_in_order(edges: pd.DataFrame) -> pd.DataFrame:
-    """The sequential walk over the undecided items of a bounded edge set.
-
-    Items are visited best first; an item is dropped when a better item it
-    matches is kept (decided before, or earlier in this walk).
-    """
-    kept = set(edges.loc[edges["early_status"] == "K", "early"])
-    better = edges.groupby("late")["early"].agg(list)
-    order = edges.drop_duplicates("late").sort_values(["neg_score", "created_at", "late"])
-    out = []
-    for item in order["late"]:
-        if any(e in kept for e in better[item]):
-            out.append((item, "D"))
-        else:
-            kept.add(item)
-            out.append((item, "K"))
-    return pd.DataFrame(out, columns=["id", "status"])
-
-
 def dedup_batch_greedy(pool: DataFrame, settings: Settings, checkpoint=None) -> DataFrame:
     """Walking the pool best first, an item is kept unless it matches a kept item.
 
@@ -238,9 +218,7 @@ def dedup_batch_greedy(pool: DataFrame, settings: Settings, checkpoint=None) ->
     an undecided item with a kept better neighbour is dropped; one whose
     better neighbours are all dropped is kept. Each round decides at least
     the best undecided item, and every round's state is checkpointed so the
-    plan stays short. Once the undecided items have at most
-    ``Settings.sequential_edges`` match edges left (counted), one task walks
-    them in order, which bounds the number of rounds on long match chains.
+    plan stays short.
     ``dropped_for`` is the best kept item it matches.
     """
     checkpoint = checkpoint or (lambda df: df.checkpoint())
@@ -252,38 +230,13 @@ def dedup_batch_greedy(pool: DataFrame, settings: Settings, checkpoint=None) ->
         .join(has_better, "id", "left")
         .select("id", F.when(F.col("_b"), "U").otherwise("K").alias("status"))
     )
-    # the state holds only items with a match; when its counted size allows,
-    # each round joins it by broadcast and shuffles only the edge aggregate
-    small = state.count() <= settings.broadcast_rows
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
     while True:
         open_nodes = state.where(F.col("status") == "U")
-        open_edges = edges.join(side(open_nodes.select(F.col("id").alias("late"))), "late", "left_semi")
-        remaining = open_edges.count()
-        if remaining == 0:
-            break
-        if remaining <= settings.sequential_edges:
-            # few undecided edges left: one task walks them in order, exactly
-            statuses = side(state.select(F.col("id").alias("early"), F.col("status").alias("early_status")))
-            walked = open_edges.join(statuses, "early").select(
-                "early", "early_status", "late",
-                F.col("late_ord.neg_score").cast("double").alias("neg_score"),
-                F.col("late_ord.created_at").alias("created_at"),
-            )
-            decided = walked.groupBy(F.lit(0).alias("_g")).applyInPandas(
-                _walk_in_order, "id string, status string"
-            )
-            state = checkpoint(
-                state.join(side(decided.withColumnRenamed("status", "_new")), "id", "left").select(
-                    "id", F.coalesce(F.col("_new"), F.col("status")).alias("status")
-                )
-            )
+        open_edges = edges.join(open_nodes.select(F.col("id").alias("late")), "late", "left_semi")
+        if open_edges.isEmpty():
             break
         looks = (
-            open_edges.join(side(state.select(F.col("id").alias("early"), F.col("status").alias("s"))), "early")
+            open_edges.join(state.select(F.col("id").alias("early"), F.col("status").alias("s")), "early")
             .groupBy("late")
             .agg(
                 F.max(F.col("s") == "K").alias("any_kept"),
@@ -291,7 +244,7 @@ def dedup_batch_greedy(pool: DataFrame, settings: Settings, checkpoint=None) ->
             )
         )
         state = checkpoint(
-            state.join(side(looks.withColumnRenamed("late", "id")), "id", "left").select(
+            state.join(looks.withColumnRenamed("late", "id"), "id", "left").select(
                 "id",
                 F.when((F.col("status") == "U") & F.col("any_kept"), "D")
                 .when((F.col("status") == "U") & F.col("all_dropped"), "K")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,16 +14,9 @@ from pressroom.functions.replies import (
     parsed_replies,
 )
 from pressroom.functions.times import ts
-from pressroom.operators.pairs import (
-    all_pairs,
-    cosine_candidates,
-    pair_side,
-    score_candidates,
-    title_candidates,
-)
+from pressroom.operators.pairs import all_pairs, pair_side
 from pressroom.operators.ranking import global_position, side_by_side
 from pressroom.operators.sizing import restrict_to
-from pressroom.sources.store import materialize
 
 
 def status_counts(raw: DataFrame) -> DataFrame:
@@ -134,82 +125,32 @@ def trigram_distribution(published: DataFrame, settings: Settings, checkpoint=No
 
 # Rank error of the mergeable quantile sketch: 1 / accuracy of the pair count.
 SKETCH_ACCURACY = 20_000
-# Largest number of pairs the approximate reports score; beyond it they sample.
-PAIR_BUDGET = 2_000_000
-# Fixed seed of the row sample, so reruns pick the same rows.
-SAMPLE_SEED = 7
-
-
-def sampled_pairs(published: DataFrame, settings: Settings):
-    """Pairs of a row sample of the calibration window, and the full window's side.
-
-    Rows are kept when a hash of their id falls below ``q``, so the sample
-    depends on ids only, never on row order, and every pair can be drawn
-    (with probability ``q**2``). ``q`` is 1 while the window has at most
-    ``PAIR_BUDGET`` pairs. Returns (side, pairs, q).
-    """
-    side = materialize(
-        pair_side(calibration_window(published, settings), "p", "news_id", "embedding", "headline_final")
-    )
-    n = side.count()
-    total = n * (n - 1) / 2
-    q = 1.0 if total <= PAIR_BUDGET else math.sqrt(PAIR_BUDGET / total)
-    sample = side
-    if q < 1.0:
-        unit = F.pmod(F.xxhash64(F.lit(SAMPLE_SEED), "p_id"), F.lit(1 << 30)) / float(1 << 30)
-        sample = side.where(unit < q)
-    return side, materialize(all_pairs(sample)), q
-
-
-def _exact_max(side: DataFrame, sampled_max, metric: str, settings: Settings):
-    """Exact maximum over all pairs, searching only pairs at or above the sample's maximum."""
-    if sampled_max is None:
-        return None
-    left = side.select([F.col(c).alias("l_" + c.split("_", 1)[1]) for c in side.columns])
-    right = side.select([F.col(c).alias("r_" + c.split("_", 1)[1]) for c in side.columns])
-    if metric == "sim":
-        cands = cosine_candidates(left, right, settings, sampled_max, self_join=True)
-        scored = score_candidates(cands, left, right, sampled_max, 2.0)
-    else:
-        cands = title_candidates(left, right, settings, max(sampled_max, 1e-6), self_join=True)
-        scored = score_candidates(cands, left, right, 2.0, sampled_max)
-    found = scored.agg(F.max(metric)).first()[0]
-    return max(sampled_max, found) if found is not None else sampled_max
 
 
 def cosine_distribution_approx(published: DataFrame, settings: Settings) -> DataFrame:
-    """Mean and percentiles from sampled pairs; the maximum exact.
+    """Mean, maximum and percentiles over all pairs of the window, without storing or sorting them.
 
-    Percentiles come from a mergeable quantile sketch (rank error 1/20,000),
-    so no task holds the pair values; the maximum is searched exactly among
-    pairs at or above the sample's maximum with the tiled cosine join.
+    Percentiles come from a mergeable quantile sketch (rank error 1/20,000).
     """
-    side, pairs, q = sampled_pairs(published, settings)
-    valid = pairs.where(F.col("sim").isNotNull())
     pct = F.percentile_approx("sim", [0.5, 0.9, 0.95, 0.99], SKETCH_ACCURACY)
-    agg = valid.agg(F.avg("sim").alias("media"), pct.alias("q"), F.max("sim").alias("maximo"))
-    if q < 1.0:
-        agg = agg.withColumn("maximo", F.lit(_exact_max(side, agg.first()["maximo"], "sim", settings)))
+    agg = recent_pairs(published, settings).agg(
+        F.avg("sim").alias("media"), pct.alias("q"), F.max("sim").alias("maximo")
+    )
     return agg.select(
         "media",
         F.col("q")[0].alias("p50"),
         F.col("q")[1].alias("p90"),
         F.col("q")[2].alias("p95"),
         F.col("q")[3].alias("p99"),
-        F.col("maximo").cast("double").alias("maximo"),
+        "maximo",
     )
 
 
 def trigram_distribution_approx(published: DataFrame, settings: Settings) -> DataFrame:
-    """p90 and p99 from sampled pairs; the maximum exact (prefix filter at the sample's maximum)."""
-    side, pairs, q = sampled_pairs(published, settings)
+    """As :func:`cosine_distribution_approx`, for the headline trigram scores."""
     pct = F.percentile_approx("trg", [0.9, 0.99], SKETCH_ACCURACY)
-    agg = pairs.agg(pct.alias("q"), F.max("trg").alias("maximo"))
-    if q < 1.0:
-        agg = agg.withColumn("maximo", F.lit(_exact_max(side, agg.first()["maximo"], "trg", settings)))
-    return agg.select(
-        F.col("q")[0].alias("p90"), F.col("q")[1].alias("p99"), F.col("maximo").cast("double").alias("maximo")
-    )
+    agg = recent_pairs(published, settings).agg(pct.alias("q"), F.max("trg").alias("maximo"))
+    return agg.select(F.col("q")[0].alias("p90"), F.col("q")[1].alias("p99"), "maximo")
 
 
 def score_known_pairs(found: DataFrame, responses: DataFrame) -> DataFrame:

@@ -72,8 +72,10 @@ def pair_trg(left: str = "l", right: str = "r") -> Column:
 # ------------------------------------------------------------------ cosine
 
 
-def _tile_count(df: DataFrame, settings: Settings) -> int:
-    return max(1, math.ceil(df.count() / settings.tile_rows))
+def _tile_count(rows: int, df: DataFrame, settings: Settings) -> int:
+    """Tiles of at most ``tile_rows``, and enough of them that their pairs employ every core."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(rows / settings.tile_rows), min(rows // 256, math.isqrt(cores) + 1))
 
 
 def _block_scores(sim_min: float, self_join: bool):
@@ -125,12 +127,9 @@ def cosine_candidates(left: DataFrame, right: DataFrame, settings: Settings, sim
     rv = right.where(F.col("r_norm") > 0).select(
         F.col("r_id").alias("id"), F.col("r_vec").alias("v"), F.size("r_vec").alias("dim")
     )
-    if sizes is None:
-        n_left = _tile_count(lv, settings)
-        n_right = n_left if self_join else _tile_count(rv, settings)
-    else:
-        n_left = max(1, math.ceil(sizes[0] / settings.tile_rows))
-        n_right = n_left if self_join else max(1, math.ceil(sizes[1] / settings.tile_rows))
+    rows = sizes or (lv.count(), 0 if self_join else rv.count())
+    n_left = _tile_count(rows[0], lv, settings)
+    n_right = n_left if self_join else _tile_count(rows[1], rv, settings)
     lt = F.pmod(F.xxhash64("id"), F.lit(n_left)).cast("int")
     rt = F.pmod(F.xxhash64("id"), F.lit(n_right)).cast("int")
     if self_join:
@@ -172,16 +171,13 @@ def title_candidates(left: DataFrame, right: DataFrame, settings: Settings, trg_
                      self_join: bool = False) -> DataFrame:
     """Every pair (l_id, r_id) whose trigram Jaccard can reach ``trg_min``.
 
-    The trigram vocabulary is bounded by the alphabet rather than by the
-    data; its frequency table is broadcast after its size is checked.
+    Adaptive execution broadcasts the frequency table where its size allows.
     """
     sides = left.select(F.col("l_tri").alias("tri")) if self_join else left.select(
         F.col("l_tri").alias("tri")).unionByName(right.select(F.col("r_tri").alias("tri")))
     freq = sides.select(F.explode("tri").alias("tok")).groupBy("tok").agg(
         F.count(F.lit(1)).alias("df")
     )
-    if freq.count() <= settings.broadcast_rows:
-        freq = F.broadcast(freq)
     lp = _prefix_tokens(left, "l", freq, trg_min).select(
         F.col("id").alias("l_id"), F.col("n").alias("l_n"), "tok")
     rp = _prefix_tokens(right, "r", freq, trg_min).select(
@@ -229,26 +225,14 @@ def similar_pairs(left: DataFrame, right: DataFrame, settings: Settings, sim_min
         right = materialize(right)
     n_left = left.count()
     n_right = n_left if ordered else right.count()
-    if n_left * n_right <= settings.direct_pairs:
-        # both sides are counted and small: compare every pair's trigram sets in place
-        condition = pair_trg() >= trg_min
-        if ordered:
-            condition = (F.col("l_id") < F.col("r_id")) & condition
-        probes = left.select("l_id", "l_tri").repartition(
-            left.sparkSession.sparkContext.defaultParallelism
-        )
-        title_hits = probes.join(F.broadcast(right.select("r_id", "r_tri")), condition).select(
-            "l_id", "r_id"
-        )
-    else:
-        titles = title_candidates(left, right, settings, trg_min, self_join=ordered).distinct()
-        # title candidates are checked on trigrams alone before full scoring
-        title_hits = (
-            titles.join(left.select("l_id", "l_tri"), "l_id")
-            .join(right.select("r_id", "r_tri"), "r_id")
-            .where(pair_trg() >= trg_min)
-            .select("l_id", "r_id")
-        )
+    titles = title_candidates(left, right, settings, trg_min, self_join=ordered).distinct()
+    # title candidates are checked on trigrams alone before full scoring
+    title_hits = (
+        titles.join(left.select("l_id", "l_tri"), "l_id")
+        .join(right.select("r_id", "r_tri"), "r_id")
+        .where(pair_trg() >= trg_min)
+        .select("l_id", "r_id")
+    )
     cands = cosine_candidates(left, right, settings, sim_min, self_join=ordered,
                               sizes=(n_left, n_right)).unionByName(
         title_hits

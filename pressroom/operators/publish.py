@@ -13,7 +13,6 @@ from pressroom.functions.text import collapse_spaces, first_chars, slugify
 from pressroom.functions.times import local_date, ts
 from pressroom.operators.dedup import approved_pool
 from pressroom.operators.ranking import global_position, top_k_per_group
-from pressroom.operators.sizing import checked_broadcast
 
 # Columns of published_news an incoming article overwrites, nulls included.
 PUBLISHED_PAYLOAD = (
@@ -65,7 +64,7 @@ def with_source_tier(items: DataFrame, tiers: DataFrame) -> DataFrame:
     The tier table is a short curated list, broadcast once its size is counted.
     """
     t = tiers.select("source_name", F.col("tier").alias("_tier")).dropDuplicates(["source_name"])
-    return items.join(checked_broadcast(t), "source_name", "left").withColumn(
+    return items.join(t, "source_name", "left").withColumn(
         "tier", F.coalesce(F.col("_tier"), F.lit(UNKNOWN_TIER))
     ).drop("_tier")
 

@@ -1,26 +1,13 @@
-"""Broadcast only what has been counted."""
+"""Cut tables down to the rows at hand before costly work."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Rows a lookup table may have and still be copied to every executor.
-LOOKUP_ROWS = 200_000
-
-
-def checked_broadcast(df: DataFrame, limit: int = LOOKUP_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its counted size is at most ``limit``.
-
-    Larger tables are returned as they are and joined by shuffle.
-    """
-    return F.broadcast(df) if df.count() <= limit else df
 
 
 def restrict_to(df: DataFrame, keys: DataFrame, key: str = "news_id") -> DataFrame:
     """Rows of ``df`` whose ``key`` is among ``keys``, before any costly work on them.
 
-    The keys are deduplicated and broadcast when their counted size allows;
-    otherwise the semi-join shuffles.
+    Adaptive execution broadcasts the keys where their size in bytes allows.
     """
-    return df.join(checked_broadcast(keys.select(key).distinct()), key, "left_semi")
+    return df.join(keys.select(key).distinct(), key, "left_semi")

@@ -195,7 +195,7 @@ def run_publish(ctx: JobContext) -> DataFrame:
     published = ctx.commit("published_news", publish.upsert_published(t.published_news, accepted, s))
     close_pool(ctx, accepted)
     sitemap_plan.sync_on_publish(ctx, published)
-    return winners
+    return winners.join(accepted.select("news_id"), "news_id", "left_semi")
 
 
 def close_pool(ctx: JobContext, winners: DataFrame) -> DataFrame:
@@ -243,7 +243,9 @@ def publish_key_clashes(spark: SparkSession, base_dir: str) -> DataFrame:
 def close_unselected(spark: SparkSession, base_dir: str) -> DataFrame:
     """The close of the daily run over the approved pool; raw_news is patched."""
     ctx = JobContext(spark, base_dir)
-    return close_pool(ctx, choose_edition(ctx))
+    winners = choose_edition(ctx)
+    clashes = publish.key_clashes(_winner_rows(ctx, winners), ctx.tables.published_news)
+    return close_pool(ctx, winners.join(clashes.select("news_id"), "news_id", "left_anti"))
 
 
 # ------------------------------------------------------------------ models

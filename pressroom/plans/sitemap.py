@@ -173,19 +173,6 @@ SELECT c.xml_hash AS last_commit_hash, c.ran_at AS last_commit_at, s.last_submit
 FROM s LEFT JOIN c ON true
 """
 
-SITEMAP_STATUS_SQL = f"""
-WITH c AS {_LAST_COMMIT}
-SELECT (SELECT max(ran_at) FROM sitemap_log
-        WHERE run_type IN ('sync_on_publish', 'reconcile_expired')) AS ultima_geracao_at,
-       (SELECT url_count FROM c) AS ultimo_commit_url_count,
-       (SELECT xml_hash FROM c) AS ultimo_commit_hash,
-       (SELECT max(gsc_submitted_at) FROM sitemap_log) AS ultima_submissao_gsc_at,
-       (SELECT count(*) FROM sitemap_urls WHERE {_INDEXABLE}) AS urls_indexaveis_agora,
-       (SELECT count(*) FROM published_news WHERE publication_status = 'published') AS publicadas_vivas_agora,
-       (SELECT count(*) FROM published_news WHERE publication_status = 'published')
-         - (SELECT count(*) FROM sitemap_urls WHERE {_INDEXABLE}) AS divergencia_agora
-"""
-
 SITEMAP_DIVERGENCE_DETAIL_SQL = f"""
 WITH live AS (SELECT DISTINCT news_id FROM published_news WHERE publication_status = 'published'),
 idx AS (SELECT DISTINCT news_id FROM sitemap_urls WHERE {_INDEXABLE})

@@ -44,19 +44,17 @@ def current_replies(spark: SparkSession, changes_root: str) -> DataFrame:
 
 
 def triage_stream(spark: SparkSession, base_dir: str, source: str | None = None,
-                  max_files_per_trigger: int = 1) -> DataFrame:
+                  max_files_per_trigger: int = 1000) -> DataFrame:
     """Runs the stream over the available replies; returns the decisions of the awaiting items.
 
     Progress lives in the shared folder (``pressroom.stream.root`` when set):
     the stream checkpoint with its state store, one change set of replies and
-    one raw_news patch per micro-batch. Rerunning with the same folder resumes.
+    one raw_news patch per micro-batch. A rerun over the same tables folder resumes.
     """
     ctx = JobContext(spark, base_dir)
     t, s = ctx.tables, ctx.settings
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    root = spark.conf.get("pressroom.stream.root", None) or (
-        f"{ctx.writer.root}/triage_stream/{ctx.writer.run_id}"
-    )
+    root = progress.stream_root(spark, ctx.writer.root, "triage", base_dir)
     changes_root, patch_root = f"{root}/replies", f"{root}/raw_news_patch"
 
     replies = (

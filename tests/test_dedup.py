@@ -189,23 +189,17 @@ def test_spark_trigrams_match_python(spark):
         assert v == pytest.approx(pyref.trigram_sim(a, b))
 
 
-@pytest.mark.parametrize("sequential", ["0", "1000"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_tiled_cosine_and_prefix_filter_paths(spark, data_root, folder, sequential):
-    """Small tiles, no direct headline comparison and greedy rounds (all of them, or
-    rounds until a bounded walk) force the paths large inputs take."""
+def test_tiled_cosine_and_prefix_filter_paths(spark, data_root, folder):
+    """Small tiles give the cosine search many tile pairs, as large inputs do."""
     from tests.compare import assert_same
 
     base = data_root / folder
     rows = _pool_rows(duckdb_over(base))
     spark.conf.set("pressroom.tile_rows", "7")
-    spark.conf.set("pressroom.direct_pairs", "0")
-    spark.conf.set("pressroom.sequential_edges", sequential)
     try:
         got = {r.news_id: (r.kept, r.dropped_for) for r in publish.dedup_batch_greedy(spark, str(base)).collect()}
         assert got == brute_greedy(rows, Settings())
         assert_same(publish.find_duplicates(spark, str(base)), duckdb_over(base), publish.FIND_DUPLICATES_SQL)
     finally:
         spark.conf.unset("pressroom.tile_rows")
-        spark.conf.unset("pressroom.direct_pairs")
-        spark.conf.unset("pressroom.sequential_edges")

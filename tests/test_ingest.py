@@ -188,3 +188,33 @@ def test_upsert_sources_overwrites_by_name(spark):
             ("C", "https://c/feed", True)}
     assert {tuple(r) for r in once.collect()} == want
     assert {tuple(r) for r in upsert_sources(once, seed).collect()} == want
+
+
+def test_every_legal_prolog_keeps_its_items(spark):
+    from pressroom.sources.feeds import parse_documents
+
+    # made-up feeds with what may stand before and after the root element
+    feed = "<rss><channel><item><title>a</title><link>http://x.example/1</link></item></channel></rss>"
+    docs = [
+        '<?xml version="1.0"?><?xml-stylesheet href="a.xsl"?>' + feed,
+        "\ufeff" + feed,
+        '<?xml version="1.0"?>\n<!DOCTYPE rss [<!ELEMENT rss ANY>]>\n' + feed,
+        feed + "<!-- made by hand -->\n",
+        feed + "left over",
+        feed + "<more/>",
+        "<html><body>no feed</body></html>",
+    ]
+    df = spark.createDataFrame([(i, "s", None, d) for i, d in enumerate(docs)],
+                               "fetch_id long, source_name string, fetched_at timestamp, xml string")
+    reasons = [r.reason for r in parse_documents(df).orderBy("fetch_id").collect()]
+    assert reasons == [None, None, None, None, "malformed", "malformed", "not_rss"]
+
+
+def test_combining_accents_match_and_slug_like_composed_ones(spark):
+    from pyspark.sql import functions as F
+
+    from pressroom.functions.text import fold_for_match, slugify
+
+    df = spark.createDataFrame([("fal\u00eancia",), ("fale\u0302ncia",), ("f\u1ea1l\u1ebfncia",)], "t string")
+    got = df.select(fold_for_match(F.col("t")), slugify(F.col("t"), 80)).collect()
+    assert {tuple(r) for r in got} == {("falencia", "falencia")}

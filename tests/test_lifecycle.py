@@ -100,3 +100,13 @@ def test_empty_tables_give_one_status_row(spark):
     rows = sitemap.sitemap_status(log, urls, published, s).collect()
     assert len(rows) == 1
     assert tuple(rows[0]) == (None, None, None, None, 0, 0, 0)
+
+
+def test_score_summary_of_made_up_rows(spark):
+    from decimal import Decimal
+
+    from pressroom.operators.diagnostics import score_summary
+
+    rows = [("approved", Decimal("80.00")), ("approved", Decimal("91.50")), ("approved", None), ("rejected", Decimal("99.00"))]
+    got = score_summary(spark.createDataFrame(rows, "status string, relevance_score decimal(5,2)")).first()
+    assert tuple(got) == (3, Decimal("85.8"), Decimal("91.50"), Decimal("80.00"))

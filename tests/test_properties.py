@@ -70,15 +70,11 @@ def test_partitioning_changes_nothing(spark, data_root, job):
     assert before == after
 
 
-def test_sampled_approximations_keep_the_exact_maximum(spark, data_root, monkeypatch):
-    from pressroom.operators import diagnostics
-
+def test_approximate_distributions_cover_all_pairs(spark, data_root):
     base = str(data_root / "sf0.1")
     pairs = reports.recent_pairs(spark, base).collect()
     sims = [p.sim for p in pairs if p.sim is not None]
     trgs = [p.trg for p in pairs]
-    # a budget far below the window's pair count forces the row sample
-    monkeypatch.setattr(diagnostics, "PAIR_BUDGET", max(10, len(pairs) // 8))
     cos = reports.cosine_distribution_approx(spark, base).collect()[0]
     trg = reports.trigram_distribution_approx(spark, base).collect()[0]
     assert cos.maximo == pytest.approx(max(sims), abs=1e-12)
@@ -93,7 +89,9 @@ def test_character_references_decode_like_python(spark):
 
     # made-up text holding named, decimal and hexadecimal references
     texts = ["a &amp; b", "&lt;p&gt; &quot;x&quot; &apos;y&apos;", "caf&#233; &#xE9;t&#XE9;", "&#39;q&#x27;",
-             "&amp;#39; stays", "&#38;lt; once", "emoji &#128512;", "nb&nbsp;sp", "plain", None]
+             "&amp;#39; stays", "&#38;lt; once", "emoji &#128512;", "Recupera&ccedil;&atilde;o", "&#38;amp;", "&#9999999;", "&#0;", "&nosuch;", "nb&nbsp;sp", "plain", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(html_unescape(F.col("t"))).collect()]
+    pair = spark.createDataFrame([("&#55357;&#56832; &#xD83D;&#xDE00; &#55357;",)], "t string")
+    assert pair.select(html_unescape(F.col("t"))).first()[0] == "\U0001F600 \U0001F600 \uFFFD"
     assert got == [html.unescape(t) if t is not None else None for t in texts]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from pressroom.config import REPLY_FIELDS
+from pressroom.config import REPLY_FIELDS, Settings
+from pressroom.operators.triage import score_expr
 from pressroom.plans import triage
 from tests import pyref
 from tests.conftest import duckdb_over
@@ -64,8 +67,10 @@ def brute_triage(raw, replies, terms):
             out[nid] = ("rejected", False, None, Decimal("0.00"), head + detail)
             continue
         vr = used.get((nid, "verifica"))
-        vok, vv = pyref.parse_reply(vr["response"], REPLY_FIELDS["verifica"]) if vr else (False, {})
+        # the confirmation alone decides; a score of another type counts as missing
+        vok, vv = pyref.parse_reply(vr["response"], [("relevante_confirmado", "boolean")]) if vr else (False, {})
         if vok and vv.get("relevante_confirmado") is True:
+            vv = _typed(vr["response"])
             tag = vv.get("categoria_correta") if vv.get("categoria_correta") in pyref.CATEGORIES else cat
             out[nid] = ("approved", True, tag, _score(vv.get("score_core"), vv.get("score_materialidade")), "")
         else:
@@ -73,6 +78,14 @@ def brute_triage(raw, replies, terms):
     return out
 
 
+def _typed(response):
+    """The fields of a verify reply that have their stated type."""
+    types = {"categoria_correta": str, "score_core": int, "score_materialidade": int}
+    body = response.strip().removeprefix("```json").removeprefix("```").removesuffix("```")
+    values = json.loads(body)
+    return {k: v for k, v in values.items() if k in types and type(v) is types[k]}
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_validate_flag_and_decide_match_python(spark, data_root, folder):
     base = data_root / folder
@@ -175,3 +188,21 @@ def test_change_set_compacts_to_the_full_patch(spark, data_root):
     compacted = compact(spark, base, "raw_news", changes)
     assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, full.collect()))
     assert sorted(map(tuple, ctx.tables.raw_news.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_incomplete_verify_replies_score_fifty(spark):
+    from pressroom.functions.replies import parsed_replies
+
+    # made-up replies: a null score, a fractional one, none at all, a null category
+    bodies = [
+        '{"relevante_confirmado": true, "categoria_correta": "ma", "score_core": null, "score_materialidade": 80}',
+        '{"relevante_confirmado": true, "categoria_correta": "ma", "score_core": 81.5, "score_materialidade": 80}',
+        '{"relevante_confirmado": true, "categoria_correta": "ma"}',
+        '{"relevante_confirmado": true, "categoria_correta": null, "score_core": 90, "score_materialidade": 80}',
+        '{"relevante_confirmado": "true", "score_core": 90, "score_materialidade": 80}',
+    ]
+    rows = [(i, str(i), "verifica", "m", 1, None, body) for i, body in enumerate(bodies)]
+    schema = "response_id long, news_id string, stage string, model string, attempt int, received_at timestamp, response string"
+    got = parsed_replies(spark.createDataFrame(rows, schema), "verifica", decision_only=True).orderBy("news_id")
+    scores = got.select("usable", score_expr(F.col("score_core"), F.col("score_materialidade"), Settings())).collect()
+    assert [(r[0], float(r[1])) for r in scores] == [(True, 50), (True, 50), (True, 50), (True, 86), (False, 50)]
