@@ -19,7 +19,7 @@ from pressroom.llm import batches, tokens
 from pressroom.sources.store import ship_package
 
 # Token ids that a task holds before it packs them.
-WINDOW_TOKENS = 6_000_000
+WINDOW_TOKENS = 4_000_000
 
 # Sequences filled less than this wait for the next window of their task.
 WELL_FILLED = 0.98
