@@ -65,7 +65,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     # a run of w words is the sum of w products; shorter texts leave the rest out
     runs = np.zeros(len(of_word), np.uint64)
     for j in range(width):
-        runs[: len(runs) - j] += of_word[j:] * _ODD[-1 - j]
+        runs[: max(0, len(runs) - j)] += of_word[j:] * _ODD[-1 - j]
     runs = _mixed(runs)
     sets = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):

@@ -18,7 +18,10 @@ import pyarrow as pa
 from pressroom.llm import batches
 
 # Words whose ids a worker remembers; beyond it, the memory starts anew.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_000_000
+
+# Parts of words that it remembers while it learns new ones.
+REMEMBERED_PARTS = 200_000
 
 # Longer words are encoded but not remembered.
 LONGEST_REMEMBERED = 64
@@ -81,6 +84,8 @@ class WordTokenizer:
 
     def _learn(self, new: list[str]) -> None:
         """Encodes words and appends their ids."""
+        if len(self.parts) > REMEMBERED_PARTS:
+            self.parts = {"": []}
         encoded = [self._plain(w) for w in new]
         others = [i for i, ids in enumerate(encoded) if ids is None]
         batch = self.tokenizer.encode_batch_fast([new[i] for i in others], add_special_tokens=False)
