@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text that are worked on at once; a longer text makes a slice of its own.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 
 # ASCII white space: tab to carriage return, and the space.
 _SPACE = np.zeros(256, dtype=bool)

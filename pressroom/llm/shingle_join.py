@@ -40,7 +40,7 @@ ORDERS_TOGETHER = 3
 PREFIX_ORDERS = 3
 
 # Tokens of the sets that one task compares. A larger block is split into tiles, and tasks take pairs of tiles.
-TILE_TOKENS = 1_000_000
+TILE_TOKENS = 500_000
 
 _ODD = np.random.default_rng(20).integers(0, 2**63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 

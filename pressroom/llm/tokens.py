@@ -18,10 +18,10 @@ import pyarrow as pa
 from pressroom.llm import batches
 
 # Words whose ids a worker remembers; beyond it, the memory starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 # Parts of words that it remembers while it learns new ones.
-REMEMBERED_PARTS = 200_000
+REMEMBERED_PARTS = 100_000
 
 # Longer words are encoded but not remembered.
 LONGEST_REMEMBERED = 64
