@@ -91,8 +91,33 @@ REJECT_CUES = (
 )
 
 
+# Cues of a company in distress, which makes any deal a restructuring.
+STRESS_CUES = (
+    r"pag(ar|amento de|amento aos) (os )?credores|quitar dividas? (vencid|em atraso)|estresse financeiro"
+    r"|dificuldades? financeiras?|dividas? (vencid|em atraso)|calote|inadimplen"
+)
+
+# Cues of foreign parties: countries and nationalities, by word beginnings.
+FOREIGN_CUES = (
+    r"\b(alema|argentin|australi|belg|britanic|canad|chile|chin(a\b|es)|colombi|core(a|i)|dinamar|espanh"
+    r"|estados unidos|eua\b|finland|frances|franca\b|holand|india|ingl|irland|israel|itali|japao|japones"
+    r"|mexic|norte-american|norueg|peru(\b|an)|portug|reino unido|russ(i|o\b|a\b)|suec|suic|turc|turquia)"
+)
+
+
 def _categories(folded: str) -> list[str]:
-    return [c for c, cue in CATEGORY_CUES.items() if re.search(cue, folded)]
+    """Categories of the text, first choice first; distress outranks a sale or a capital increase."""
+    found = [c for c, cue in CATEGORY_CUES.items() if re.search(cue, folded)]
+    if found and found[0] != "insolvencia" and re.search(STRESS_CUES, folded):
+        found = ["reestruturacao", *(c for c in found if c != "reestruturacao")]
+    return found
+
+
+def _out_of_scope(folded: str) -> bool:
+    """No concrete event, or one among foreign parties in a text that never names Brazil."""
+    if re.search(REJECT_CUES, folded):
+        return True
+    return re.search(FOREIGN_CUES, folded) is not None and "brasil" not in folded
 
 
 def keyword_classifier(texts: pd.Series) -> pd.Series:
@@ -101,8 +126,7 @@ def keyword_classifier(texts: pd.Series) -> pd.Series:
     def one(text: str) -> str:
         folded = _fold(text)
         cats = _categories(folded)
-        rejected = re.search(REJECT_CUES, folded) is not None
-        if cats and not rejected:
+        if cats and not _out_of_scope(folded):
             reply = {"relevante": True, "categoria": cats[0], "justificativa": "evento concreto"}
         else:
             reason = "sem evento corporativo concreto" if not cats else "fora do escopo editorial"
@@ -145,7 +169,7 @@ def rule_verifier(texts: pd.Series) -> pd.Series:
         suggested = re.search(r"categoria sugerida pela primeira analise: (\w+)", folded)
         cats = _categories(folded.split("categoria sugerida")[0])
         category = cats[0] if cats else (suggested.group(1) if suggested else "liquidez")
-        confirmed = bool(cats) and re.search(REJECT_CUES, folded) is None
+        confirmed = bool(cats) and not _out_of_scope(folded)
         core = _CORE_BY_CATEGORY.get(category, 30) if confirmed else 0
         material = _materiality(folded) if confirmed else 0
         reply = {
@@ -178,19 +202,28 @@ def overlap_adjudicator(texts: pd.Series, threshold: float = 0.5) -> pd.Series:
     return texts.map(one)
 
 
-def lead_summarizer(texts: pd.Series, max_chars: int = 1500) -> pd.Series:
-    """Stand-in editorial summary: the leading sentences of the body, category kept."""
+def _lead(body: str, least: int, most: int) -> str:
+    """The leading sentences within ``most`` characters; cut at a word end if they stay under ``least``."""
+    if len(body) <= most:
+        return body
+    head = body[: most + 1]
+    end = max((m.end() for m in re.finditer(r"[.!?](?= )", head)), default=0)
+    if end < least:
+        end = head.rfind(" ")
+    return body[: end if end >= least else most]
+
+
+def lead_summarizer(texts: pd.Series, min_chars: int = 1000, max_chars: int = 1500) -> pd.Series:
+    """Stand-in editorial summary: the beginning of the body, category kept.
+
+    A body shorter than ``min_chars`` is the summary as it stands, since nothing may be made up.
+    """
 
     def one(text: str) -> str:
         category = re.search(r"CATEGORIA: (\w*)", text)
         body = text.split("TEXTO: ", 1)[1] if "TEXTO: " in text else text
-        sentences = re.split(r"(?<=[.!?])\s+", " ".join(body.split()))
-        out = ""
-        for s in sentences:
-            if len(out) + len(s) + 1 > max_chars:
-                break
-            out = f"{out} {s}".strip()
-        reply = {"resumo": out or body[:max_chars], "categoria": category.group(1) if category else ""}
+        summary = _lead(" ".join(body.split()), min_chars, max_chars)
+        reply = {"resumo": summary, "categoria": category.group(1) if category else ""}
         return json.dumps(reply, ensure_ascii=False)
 
     return texts.map(one)

@@ -2,15 +2,15 @@
 
 Each rule yields rows ``(constraint, value, rows)``: for key and unique rules
 the value is the repeated key; for not-null and allowed-value rules it is the
-row's first column. Every rule is a filter plus a grouped count, so checks
-over large tables combine partially before the shuffle.
+row's first column. A table is read once for all of its rules, and the counts
+combine partially before the shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,26 +22,23 @@ class Rule:
     allowed: tuple[str, ...] = ()
 
 
-def _check(df: DataFrame, first_col: str, rule: Rule) -> DataFrame:
+def _hit(first_col: str, rule: Rule) -> Column:
+    """What a row counts towards under a rule, or null: a broken row rule, or a key that must not repeat."""
     c = F.col(rule.column)
     if rule.kind == "repeated":
-        hits = df.where(c.isNotNull()).groupBy(c.cast("string").alias("value")).agg(
-            F.count(F.lit(1)).alias("rows")
-        ).where(F.col("rows") > 1)
+        applies, value = c.isNotNull(), c
     else:
-        bad = c.isNull() if rule.kind == "null" else (c.isNotNull() & ~c.isin(*rule.allowed))
-        hits = df.where(bad).groupBy(F.col(first_col).cast("string").alias("value")).agg(
-            F.count(F.lit(1)).alias("rows")
-        )
-    return hits.select(F.lit(rule.name).alias("constraint"), "value", "rows")
+        applies = c.isNull() if rule.kind == "null" else ~c.isin(*rule.allowed)
+        value = F.col(first_col)
+    return F.when(applies, F.struct(F.lit(rule.name).alias("constraint"), value.cast("string").alias("value")))
 
 
 def violations(df: DataFrame, rules: list[Rule], table: str | None = None) -> DataFrame:
-    first_col = df.columns[0]
-    out = None
-    for rule in rules:
-        part = _check(df, first_col, rule)
-        out = part if out is None else out.unionByName(part)
+    """All rules in one scan and one grouped count."""
+    hits = F.array_compact(F.array(*[_hit(df.columns[0], rule) for rule in rules]))
+    counted = df.select(F.inline(hits)).groupBy("constraint", "value").agg(F.count(F.lit(1)).alias("rows"))
+    keys = [rule.name for rule in rules if rule.kind == "repeated"]
+    out = counted.where((F.col("rows") > 1) | ~F.col("constraint").isin(*keys))
     if table is not None:
         out = out.select(F.lit(table).alias("table"), "constraint", "value", "rows")
     return out

@@ -175,6 +175,24 @@ def needs_submission(log: DataFrame) -> DataFrame:
     )
 
 
+def submission_row(log: DataFrame, settings: Settings) -> DataFrame:
+    """The log row of submitting the last committed sitemap; no row when no submission is due."""
+    next_id = log.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("id"))
+    row = side_by_side(next_id, last_committed(log), needs_submission(log).select("needs"))
+    return row.where("needs").select(
+        F.col("id").cast("bigint").alias("id"),
+        F.lit("gsc_submit").alias("run_type"),
+        ts(settings.as_of).alias("ran_at"),
+        F.col("commit_url_count").alias("url_count"),
+        F.col("commit_hash").alias("xml_hash"),
+        F.col("commit_robots_hash").alias("robots_hash"),
+        F.lit(False).alias("committed"),
+        ts(settings.as_of).alias("gsc_submitted_at"),
+        F.lit(None).cast("int").alias("divergence_count"),
+        F.lit(None).cast("string").alias("error_message"),
+    )
+
+
 def sitemap_status(log: DataFrame, urls: DataFrame, published: DataFrame,
                    settings: Settings) -> DataFrame:
     """One-row dashboard; global aggregates, so empty tables still give one row."""

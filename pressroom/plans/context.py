@@ -47,3 +47,9 @@ class JobContext:
         written = self.writer.write(f"{table}_changes", changed)
         self.tables.replace(table, patch_by_id(getattr(self.tables, table), written))
         return written
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Writes only the rows this run adds to ``table``, as a change set; the rest of the job sees them."""
+        written = self.writer.write(f"{table}_changes", rows)
+        self.tables.replace(table, getattr(self.tables, table).unionByName(written))
+        return written

@@ -33,10 +33,10 @@ def current_state(base: DataFrame, changes: DataFrame, key: str = "news_id") ->
     return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in cols if c != key]).select(*cols)
 
 
-def compact(spark: SparkSession, base_dir: str, table: str, changes_path: str) -> DataFrame:
+def compact(spark: SparkSession, base_dir: str, table: str, changes_path: str, key: str = "news_id") -> DataFrame:
     """Writes ``table`` of ``base_dir`` merged with the change sets under ``changes_path``
-    as a new snapshot and returns it."""
+    as a new snapshot and returns it. The key of ``sitemap_log`` is ``id``."""
     ctx = JobContext(spark, base_dir)
     base = getattr(ctx.tables, table)
     changes = spark.read.parquet(changes_path).select("*", F.col("_metadata.file_path").alias("_path"))
-    return ctx.commit(table, current_state(base, changes))
+    return ctx.commit(table, current_state(base, changes, key))

@@ -125,6 +125,10 @@ def render_articles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ the run
 
+# What the choice of an edition needs of an item; article texts stay out of it.
+_CHOICE_COLUMNS = ("news_id", "headline_original", "relevance_score", "created_at", "source_name", "source_url",
+                   "primary_tag", "embedding")
+
 
 def choose_edition(ctx: JobContext) -> DataFrame:
     """The day's winners: in-pool dedup, dedup against recent articles, gate, top k.
@@ -133,7 +137,7 @@ def choose_edition(ctx: JobContext) -> DataFrame:
     decision instead of recomputing the similarity joins.
     """
     t, s = ctx.tables, ctx.settings
-    pool = ctx.checkpoint(_pool(ctx))
+    pool = ctx.checkpoint(_pool(ctx).select(*_CHOICE_COLUMNS))
     kept = dedup.dedup_batch_greedy(pool, s, ctx.checkpoint).where(F.col("kept"))
     survivors = pool.join(kept.select("news_id"), "news_id", "left_semi")
     checks = dedup.dedup_check(survivors, t.published_news, s)
@@ -192,9 +196,11 @@ def run_publish(ctx: JobContext) -> DataFrame:
         t.raw_news.join(accepted.select("news_id"), "news_id", "left_semi"), summaries, s
     )
     ctx.commit("articles", articles)
-    published = ctx.commit("published_news", publish.upsert_published(t.published_news, accepted, s))
+    # only the articles of this edition are merged and written
+    existing = t.published_news.join(F.broadcast(accepted.select("news_id")), "news_id", "left_semi")
+    ctx.commit_changes("published_news", publish.upsert_published(existing, accepted, s))
     close_pool(ctx, accepted)
-    sitemap_plan.sync_on_publish(ctx, published)
+    sitemap_plan.sync_on_publish(ctx, t.published_news)
     return winners.join(accepted.select("news_id"), "news_id", "left_semi")
 
 

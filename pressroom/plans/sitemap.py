@@ -52,7 +52,7 @@ def log_sitemap_run(spark: SparkSession, base_dir: str, run_type: str = "sync_on
         sitemap.log_row(t.sitemap_urls, t.sitemap_log, t.published_news, run_type,
                         robots_hash_new, ctx.settings)
     )
-    ctx.commit("sitemap_log", t.sitemap_log.unionByName(row))
+    ctx.append("sitemap_log", row)
     return row.select("id", "run_type", "ran_at", "url_count", "xml_hash", "committed",
                       "divergence_count")
 
@@ -85,8 +85,29 @@ def rebuild_and_log(ctx: JobContext, run_type: str, robots_hash_new: str | None)
     )
     if row.where(F.col("committed")).limit(1).count() > 0:
         ctx.commit("sitemap_files", sitemap.build_sitemap(t.sitemap_urls, s, ctx.checkpoint))
-        ctx.commit("sitemap_urls", sitemap.stamp_sitemap(t.sitemap_urls, "sitemap_included_at", s))
-    ctx.commit("sitemap_log", t.sitemap_log.unionByName(row))
+        stamp_live(ctx, "sitemap_included_at")
+    ctx.append("sitemap_log", row)
+    return row
+
+
+def stamp_live(ctx: JobContext, column: str) -> None:
+    """Stamps the indexable URLs; rows of articles without one are not written again."""
+    urls = ctx.tables.sitemap_urls
+    live = sitemap.indexable_urls(urls, ctx.settings).select("news_id")
+    ctx.commit_changes("sitemap_urls", sitemap.stamp_sitemap(urls.join(live, "news_id", "left_semi"), column, ctx.settings))
+
+
+def record_submission(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logs that the last committed sitemap was submitted and stamps its URLs; no row when nothing was due."""
+    ctx = JobContext(spark, base_dir)
+    return submit(ctx).select("id", "run_type", "ran_at", "url_count", "xml_hash", "gsc_submitted_at")
+
+
+def submit(ctx: JobContext) -> DataFrame:
+    """:func:`record_submission` on a job context, which then holds the new table states."""
+    row = ctx.append("sitemap_log", sitemap.submission_row(ctx.tables.sitemap_log, ctx.settings))
+    if not row.isEmpty():
+        stamp_live(ctx, "search_console_submitted_at")
     return row
 
 
@@ -94,8 +115,7 @@ def sync_on_publish(ctx: JobContext, published: DataFrame,
                     robots_hash_new: str | None = DEFAULT_ROBOTS_HASH) -> DataFrame:
     """New sitemap rows for live articles lacking one, then rebuild and log."""
     t = ctx.tables
-    new_rows = ctx.checkpoint(sitemap.new_sitemap_rows(published, t.sitemap_urls, ctx.settings))
-    ctx.commit("sitemap_urls", t.sitemap_urls.unionByName(new_rows))
+    new_rows = ctx.append("sitemap_urls", sitemap.new_sitemap_rows(published, t.sitemap_urls, ctx.settings))
     rebuild_and_log(ctx, "sync_on_publish", robots_hash_new)
     return new_rows
 

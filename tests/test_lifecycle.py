@@ -90,6 +90,23 @@ def test_sync_on_publish_then_nothing_new(spark, data_root):
     assert n_added >= 0
 
 
+def test_a_submission_is_recorded_once(spark, data_root):
+    ctx = JobContext(spark, str(data_root / "sf0.01"))
+    t = ctx.tables
+    sitemap_plan.sync_on_publish(ctx, t.published_news)
+    assert sitemap.needs_submission(t.sitemap_log).first().needs
+    before = {r.news_id: r.search_console_submitted_at for r in t.sitemap_urls.collect()}
+    live = {r.news_id for r in sitemap.indexable_urls(t.sitemap_urls, ctx.settings).collect()}
+
+    row = sitemap_plan.submit(ctx).collect()[0]
+    assert row.run_type == "gsc_submit" and row.xml_hash == sitemap.last_committed(t.sitemap_log).first().commit_hash
+    assert not sitemap.needs_submission(t.sitemap_log).first().needs
+    after = {r.news_id: r.search_console_submitted_at for r in t.sitemap_urls.collect()}
+    assert after.keys() == before.keys()
+    assert {i for i in after if after[i] != before[i]} == live
+    assert sitemap_plan.submit(ctx).count() == 0
+
+
 def test_empty_tables_give_one_status_row(spark):
     s = Settings()
     log = spark.createDataFrame([], "id bigint, run_type string, ran_at timestamp, url_count int, "

@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import email.utils
 import hashlib
+import json
 import math
 
+import pandas as pd
 import pytest
 
 from pressroom.config import REPLY_FIELDS
+from pressroom.operators import models
 from pressroom.plans import ingest, publish, sitemap, triage
 from tests import pyref
 from tests.conftest import duckdb_over
@@ -17,6 +20,38 @@ from tests.test_ingest import _fetches, brute_items
 from tests.test_publish import brute_page
 
 
+def _reply(model, text: str) -> dict:
+    return json.loads(model(pd.Series([text])).iloc[0])
+
+
+def test_stand_ins_ask_for_a_link_to_brazil():
+    # made-up headlines
+    foreign = "TÍTULO: Grupo francês compra fabricante da Noruega por US$ 3 bilhões"
+    linked = foreign + " e assume a operação no Brasil"
+    assert [_reply(models.keyword_classifier, t)["relevante"] for t in (foreign, linked)] == [False, True]
+    assert [_reply(models.rule_verifier, t)["relevante_confirmado"] for t in (foreign, linked)] == [False, True]
+    assert _reply(models.keyword_classifier, "TÍTULO: Alfa compra 65% da Beta")["categoria"] == "ma"
+
+
+def test_distress_decides_the_category():
+    # made-up headlines
+    healthy, stressed = "TÍTULO: Alfa vende fábrica para focar portfólio", "TÍTULO: Alfa vende fábrica para pagar credores"
+    assert _reply(models.keyword_classifier, healthy)["categoria"] == "desinvestimento"
+    assert _reply(models.keyword_classifier, stressed)["categoria"] == "reestruturacao"
+    assert _reply(models.rule_verifier, stressed)["categoria_correta"] == "reestruturacao"
+
+
+@pytest.mark.parametrize("body", [
+    "Uma frase curta. " * 200,
+    "Uma frase. " + "palavra " * 400 + "fim.",
+    "x" * 4000,
+    "Curta. " + "y" * 4000,
+])
+def test_summaries_keep_their_length(body):
+    summary = _reply(models.lead_summarizer, f"TÍTULO: t\nCATEGORIA: ma\n\nTEXTO: {body}")["resumo"]
+    assert 1000 <= len(summary) <= 1500 and body.startswith(summary)
+
+
 @pytest.mark.parametrize("job,stage", [
     (triage.classify_items, "triagem"),
     (triage.verify_items, "verifica"),
