@@ -177,18 +177,19 @@ def learn(docs: DataFrame) -> Network | None:
 
     Each language gives at most ``SAMPLE_PER_LANGUAGE`` documents, chosen by a
     hash. Documents are counted first, so that only about twice as many are
-    ranked, however many a language has. None when no document has both a
-    label and text.
+    ranked, however many a language has. The ``SAMPLE`` most frequent languages
+    take part. None when no document has both a label and text.
     """
     mix = F.xxhash64("doc_id", "text")
     size = F.length("text")
     piece = F.col("text").substr(F.pmod(mix, F.greatest(size - WINDOW, F.lit(1))).cast("int") + 1, F.lit(WINDOW))
     labelled = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (size > 0))
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("in_language")).orderBy(F.desc("in_language"), "lang")
     share = 2 * SAMPLE_PER_LANGUAGE / F.col("in_language")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("mix"))
     rows = (
         labelled.select("lang", mix.alias("mix"), piece.alias("piece"))
-        .join(labelled.groupBy("lang").agg(F.count("*").alias("in_language")), "lang")
+        .join(F.broadcast(counts.limit(SAMPLE)), "lang")
         .where(F.pmod(F.xxhash64("mix"), F.lit(1 << 40)) < share * (1 << 40))
         .select("lang", "mix", "piece")
         .distinct()
