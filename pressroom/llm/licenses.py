@@ -1,8 +1,8 @@
 """License notices in whole texts, by column expressions only.
 
 Some names of licenses are found as phrases. Beyond these, an exact
-set-similarity join compares every line and sentence with templates of known
-notices: tokens are ordered by how many documents use them, rarest first, and
+set-similarity join compares every sentence, also one wrapped over lines, with
+templates of known notices: tokens are ordered by how many documents use them, rarest first, and
 a block can only hold enough of a template if it has one of the template's
 first tokens, at a place that leaves enough tokens after it.
 """
@@ -40,6 +40,13 @@ TEMPLATES = {
 # Share of a template's tokens that a block must hold.
 CONTAINMENT = 0.8
 
+# Ends of sentences and paragraphs; a single line break is only a space.
+_BLOCK_END = r"\n[\x20\t\r]*+\n|(?<=[.!?;])\s++(?=[A-Z])"
+
+# Words that lie further apart than a few lines are no notice. Longer blocks are compared in overlapping
+# windows of twice this many words, so that every run of so many words lies in one; no template has half as many.
+RUN = 64
+
 # Words: ASCII letters and digits, and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -53,6 +60,12 @@ def _lower(text: Column) -> Column:
     return F.translate(text, _UPPER, _LOWER)
 
 
+def _windows(words: Column) -> Column:
+    """The words in overlapping windows of ``2 * RUN``."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - RUN, F.lit(1)), F.lit(RUN))
+    return F.transform(starts, lambda start: F.slice(words, start, F.lit(2 * RUN)))
+
+
 def _phrase_places(words: Column) -> Column:
     """Where phrases start, with their labels, from the words in lower case."""
 
@@ -81,7 +94,7 @@ def template_order(docs: DataFrame) -> dict[str, list[str]]:
 def matching_blocks(docs: DataFrame) -> DataFrame:
     """doc_id, text_key, label and containment for every block of ``docs`` that holds enough of a template.
 
-    ``docs`` has ``doc_id``, ``text_key`` and ``text``. A block is a line, or a sentence of it.
+    ``docs`` has ``doc_id``, ``text_key`` and ``text``. A block is a sentence, or a part of a long one.
     """
     spark = docs.sparkSession
     order = template_order(docs)
@@ -96,8 +109,9 @@ def matching_blocks(docs: DataFrame) -> DataFrame:
     known = F.array(*map(F.lit, ranked))
     blocks = (
         docs.where(F.col("text").rlike(rf"(?i)(?<![a-z0-9])(?:{first_words})(?![a-z0-9])"))
-        .select("doc_id", "text_key", F.explode(F.split("text", r"\n|(?<=[.!?;])[\x20\n]+(?=[A-Z])")).alias("block"))
-        .select("doc_id", "text_key", F.array_intersect(_words(_lower(F.col("block"))), known).alias("tokens"))
+        .select("doc_id", "text_key", F.explode(F.split("text", _BLOCK_END)).alias("block"))
+        .select("doc_id", "text_key", F.explode(F.transform(F.array(_words(_lower(F.col("block")))), _windows)[0]).alias("words"))
+        .select("doc_id", "text_key", F.array_intersect("words", known).alias("tokens"))
         .where(F.size("tokens") >= min(needed.values()))
     )
     found = blocks.withColumn("token", F.explode("tokens")).join(prefixes, "token")

@@ -268,6 +268,22 @@ def test_license_phrases_and_templates(docs):
     assert (rows[7].n_words, rows[7].n_base, rows[7].first_word, rows[7].labels, rows[7].score) == (0, 0, None, "", 0.0)
 
 
+def test_notices_wrapped_over_lines_get_their_label(spark):
+    notices = {
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+        " the following conditions\nare met:",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any\r\npurpose with or without fee is"
+        " hereby granted, provided that the above",
+        "mpl-2.0": " * This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy",
+        "gpl": "you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by",
+    }
+    rows = [(name, "some words before\n" * 50 + notice) for name, notice in notices.items()]
+    # the words of a notice, but scattered over a long list
+    rows += [("", "\n".join(word + " filler" * 20 for word in licenses.TEMPLATES["unlicense"].split()))]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == {name: name for name, _ in rows}
+
+
 def test_stages_keep_the_columns(spark, docs, benchmark, tmp_path):
     benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
     for name, stage in corpus_pipeline.STAGES[:-1]:
