@@ -217,6 +217,28 @@ def _discovered(text: Column, patterns: list[str]) -> Column:
     return F.when(text.contains("+"), F.concat(spans, phones)).otherwise(spans)
 
 
+def _places(text: Column, patterns: list[str]) -> Column:
+    """Spans of the general forms by their kind in ``found``, and those discovered beside them in ``more``."""
+    base = F.struct(*(_spans(_found(text, k), k).alias(k) for k in PATTERNS))
+
+    def beside(found: Column) -> Column:
+        known = F.concat(*(found[k] for k in PATTERNS))
+        fresh = _let(
+            known,
+            lambda known: F.filter(
+                _discovered(text, patterns),
+                lambda m: ~F.exists(known, lambda b: (b["start"] < m["end"]) & (b["end"] > m["start"])),
+            ),
+        )
+        return F.struct(found.alias("found"), fresh.alias("more"))
+
+    return _let(base, beside)
+
+
+def _all_spans(places: Column) -> Column:
+    return F.concat(*(places["found"][k] for k in PATTERNS), places["more"])
+
+
 def find_spans(docs: DataFrame, patterns: list[str] | None = None) -> DataFrame:
     """Where personal data stands in every text, with all columns in ``docs`` dropped but ``doc_id``.
 
@@ -226,71 +248,41 @@ def find_spans(docs: DataFrame, patterns: list[str] | None = None) -> DataFrame:
     """
     patterns = learn_patterns(docs) if patterns is None else patterns
     text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", text.alias("text"))
-    found = found.select(
-        "doc_id",
-        F.struct(*(_spans(_found(F.col("text"), k), k).alias(k) for k in PATTERNS)).alias("found"),
-        _discovered(F.col("text"), patterns).alias("more"),
-    )
-    base = F.concat(*(F.col(f"found.{k}") for k in PATTERNS))
-    fresh = F.filter("more", lambda m: ~F.exists(base, lambda b: (b["start"] < m["end"]) & (b["end"] > m["start"])))
+    found = docs.select("doc_id", text.alias("text")).select("doc_id", _places(F.col("text"), patterns).alias("places"))
     return found.select(
         "doc_id",
-        *(F.size(f"found.{k}").cast("long").alias(f"n_{k}") for k in PATTERNS),
-        F.sha2(_written(base), 256).alias("base_sha256"),
-        _written(F.concat(base, fresh)).alias("spans"),
+        *(F.size(f"places.found.{k}").cast("long").alias(f"n_{k}") for k in PATTERNS),
+        F.sha2(_written(F.concat(*(F.col(f"places.found.{k}") for k in PATTERNS))), 256).alias("base_sha256"),
+        _written(_all_spans(F.col("places"))).alias("spans"),
     )
 
 
-def _replaced(text: Column, pattern: str, found: Callable[[Column, Column], Column], name: str) -> Column:
-    """``text`` with ``<name>`` for the matches that ``found`` accepts, given their value and what stands before."""
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with the name of its kind for each span; spans that overlap are replaced together, by the first one's."""
+    names = F.array(*(F.lit(f"<{kind}>") for kind in KINDS))
 
-    def rebuilt(values: Column, between: Column) -> Column:
-        return F.array_join(
-            F.transform(
-                between,
-                lambda part, i: F.concat(
-                    part,
-                    F.when(i >= F.size(values), "")
-                    .when(found(F.get(values, i), F.right(part, F.lit(48))), f"<{name}>")
-                    .otherwise(F.get(values, i)),
-                ),
-            ),
-            "",
+    def replaced(done: Column, span: Column) -> Column:
+        between = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        longer = F.concat(done["text"], between, F.get(names, span["kind"]))
+        return F.struct(
+            F.greatest(done["at"], span["end"]).alias("at"),
+            F.when(span["start"] >= done["at"], longer).otherwise(done["text"]).alias("text"),
         )
 
-    return _let(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda values: F.when(F.size(values) == 0, text).otherwise(
-            _let(F.split(text, pattern, -1), lambda between: rebuilt(values, between))
-        ),
+    return F.aggregate(
+        F.array_sort(spans),
+        F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
+        replaced,
+        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))),
     )
 
 
-def _without(text: Column, kind: str, pattern: str) -> Column:
-    return _let(text, lambda t: _replaced(t, pattern, lambda value, _: _valid(kind, value), kind))
-
-
 def redact(docs: DataFrame) -> DataFrame:
     """The documents with personal data in ``text`` replaced by ``<email>``, ``<phone>``, ``<ip>``, ``<card>`` or ``<id>``.
 
-    Other columns and null texts stay as they are.
+    These are the places that ``find_spans`` reports. Other columns and null
+    texts stay as they are.
     """
     patterns = learn_patterns(docs)
-    steps = [
-        ("email", PATTERNS["email"]),
-        ("phone", _PHONE_ALONE),
-        ("phone", PATTERNS["phone"]),
-        ("ip", PATTERNS["ip"]),
-        ("card", PATTERNS["card"]),
-    ]
-    text = F.col("text")
-    for kind, pattern in steps:
-        text = _without(text, kind, pattern)
-    if patterns:
-
-        def follows(value: Column, before: Column) -> Column:
-            return _context(F.struct(before.alias("before"))).isin(patterns) & ~value.contains("<")
-
-        text = _let(text, lambda t: _replaced(t, _TOKEN, follows, "id"))
-    return docs.withColumn("text", text)
+    clean = _let(F.col("text"), lambda text: _let(_places(text, patterns), lambda places: _without(text, _all_spans(places))))
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), clean))

@@ -133,6 +133,24 @@ def test_learned_contexts_discover_unknown_identifiers(spark):
     assert clean == {"Please note customer number: <email> ok", "Please note customer number: <id> and more"}
 
 
+def test_redaction_replaces_every_reported_span(spark):
+    # made-up numbers: cards side by side, a card before other digits, a phone before a card
+    rows = [
+        (1, "ü paid with 7536784127813050 4845168114407329 today", "ü paid with <card> <card> today"),
+        (2, "card 4041894974608795 12, mail a@b.example.com", "card <card> 12, mail <email>"),
+        (3, "+1 (988) 555-2485 4041894974608795 10.0.0.255", "<phone> <card> <ip>"),
+        (4, None, None),
+        (5, "nothing in here", "nothing in here"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, clean string")
+    assert [r.text for r in personal_data.redact(docs).orderBy("doc_id").collect()] == [clean for *_, clean in rows]
+    for r in personal_data.find_spans(docs).collect():
+        _, text, clean = rows[r.doc_id - 1]
+        for kind, start, end in reversed([s.split(":") for s in r.spans.split(",") if s]):
+            text = f"{text[:int(start)]}<{kind}>{text[int(end):]}"
+        assert (text or None) == clean
+
+
 def test_vector_search_matches_all_products(spark):
     rng = np.random.default_rng(4)
     vectors = [(i, v.tolist()) for i, v in enumerate(rng.normal(0, 0.2, (400, 8)))]
