@@ -156,8 +156,8 @@ def _bare(match: Column) -> Column:
 
 
 def _context(match: Column) -> Column:
-    """The two words before a token in lower case, with what stands between them; empty if there are none."""
-    return F.lower(F.regexp_extract(match["before"], r"(\p{L}+[^\p{L}\n]{1,3}\p{L}+[\x20:=#]{1,3})$", 1))
+    """The two words before a match in lower case, with what stands between them; empty if there are none."""
+    return F.lower(F.regexp_extract(match["before"], r"(\p{L}+[^\p{L}\n]{1,3}\p{L}+[\x20:=#]{1,3})[\"'(<\[]*$", 1))
 
 
 def _known(value: Column) -> Column:
@@ -166,16 +166,26 @@ def _known(value: Column) -> Column:
     return whole[0] | whole[1] | whole[2] | whole[3]
 
 
+def _mentions(text: Column) -> Column:
+    """Every seed and every other identifier-like token, with the words before it."""
+
+    def mention(match: Column, value: Column, seed: Column) -> Column:
+        return F.struct(_context(match).alias("pattern"), value.alias("value"), seed.alias("seed"), match["start"], match["end"])
+
+    seeds = F.concat(*(F.transform(_found(text, k), lambda m: mention(m, m["value"], F.lit(True))) for k in PATTERNS))
+
+    def with_others(seeds: Column) -> Column:
+        # parts of a seed, such as the first digits of a phone number, are no identifiers of their own
+        others = F.filter(_matches(text, _TOKEN), lambda m: ~F.exists(seeds, lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"])))
+        return F.concat(seeds, F.transform(others, lambda m: _let(_bare(m), lambda value: mention(m, value, _known(value)))))
+
+    return _let(seeds, with_others)
+
+
 def learn_patterns(docs: DataFrame) -> list[str]:
     """Pairs of words that identifiers follow, at most ``PATTERN_SHARE`` of them."""
-    tokens = docs.select(F.explode(_matches(F.col("text"), _TOKEN)).alias("m"))
-    graph = (
-        tokens.select(_context(F.col("m")).alias("pattern"), _bare(F.col("m")).alias("value"))
-        .where("pattern <> ''")
-        .groupBy("pattern", "value")
-        .agg(F.lit(1).alias("one"))
-        .select("pattern", "value", _known(F.col("value")).cast("double").alias("seed"))
-    )
+    mentions = docs.select(F.explode(_mentions(F.col("text"))).alias("m")).select("m.pattern", "m.value", "m.seed")
+    graph = mentions.where("pattern <> ''").groupBy("pattern", "value").agg(F.max("seed").cast("double").alias("seed"))
     graph = materialize(graph)
     least = max(LEAST_INSTANCES, (graph.agg(F.sum("seed")).first()[0] or 0) / PATTERN_SHARE)
     trust = graph.withColumn("trust", F.col("seed"))

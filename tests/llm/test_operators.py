@@ -133,6 +133,18 @@ def test_learned_contexts_discover_unknown_identifiers(spark):
     assert clean == {"Please note customer number: <email> ok", "Please note customer number: <id> and more"}
 
 
+def test_seeds_of_every_form_teach_their_context(spark):
+    # made-up phone numbers, cards with spaces and addresses without digits, and customer numbers after the same words
+    cards = ["4041 8949 7460 8795", "7536 7841 2781 3050", "4845 1681 1440 7329"]
+    rows = [f"please call hotline number: +1 (988) 555-{i:04d} now" for i in range(10, 20)]
+    rows += [f"she paid with card: {card} now" for card in cards]
+    rows += [f"write to our desk: {name}@mail.example.com now" for name in WORDS]
+    unknown = ["please call hotline number: QX-40017 now", "she paid with card: QX-40018 now", "write to our desk: QX-40019 now"]
+    docs = spark.createDataFrame(list(enumerate(rows + unknown)), "doc_id long, text string")
+    clean = [r.text for r in personal_data.redact(docs).orderBy("doc_id").collect()]
+    assert clean[len(rows) :] == [text[: text.index("QX")] + "<id> now" for text in unknown]
+
+
 def test_redaction_replaces_every_reported_span(spark):
     # made-up numbers: cards side by side, a card before other digits, a phone before a card
     rows = [
