@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressroom.sources.store import materialize
+from pressroom.sources.store import SnapshotWriter, materialize
 
 # What may follow or precede an address character is ruled out first, so that long runs are read once.
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -40,11 +40,9 @@ _VALID_IP = rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"
 # Rounds in which patterns and instances score each other.
 ROUNDS = 3
 
-# Patterns count from this score on, and with this many trusted instances. They also need a
-# thousandth of all trusted pairs, so there are never more than a thousand.
+# Patterns count from this score on, and with this many trusted instances, whatever the size of the input.
 LEAST_SCORE = 0.6
 LEAST_INSTANCES = 3
-PATTERN_SHARE = 1000
 
 # Lengths are added up in blocks of this many, so that a text with very many matches stays cheap.
 _BLOCK = 128
@@ -182,33 +180,46 @@ def _mentions(text: Column) -> Column:
     return _let(seeds, with_others)
 
 
-def learn_patterns(docs: DataFrame) -> list[str]:
-    """Pairs of words that identifiers follow, at most ``PATTERN_SHARE`` of them."""
-    mentions = docs.select(F.explode(_mentions(F.col("text"))).alias("m")).select("m.pattern", "m.value", "m.seed")
-    graph = mentions.where("pattern <> ''").groupBy("pattern", "value").agg(F.max("seed").cast("double").alias("seed"))
-    graph = materialize(graph)
-    least = max(LEAST_INSTANCES, (graph.agg(F.sum("seed")).first()[0] or 0) / PATTERN_SHARE)
+def learn_patterns(mentions: DataFrame) -> DataFrame:
+    """The pairs of words that identifiers follow, from rows of ``pattern``, ``value`` and ``seed``."""
+    graph = materialize(mentions.groupBy("pattern", "value").agg(F.max("seed").cast("double").alias("seed")))
     trust = graph.withColumn("trust", F.col("seed"))
-    for _ in range(ROUNDS):
+    for last in [False] * (ROUNDS - 1) + [True]:
         patterns = (
             trust.groupBy("pattern")
             .agg(F.avg("trust").alias("score"), F.sum("trust").alias("support"))
-            .where((F.col("score") >= LEAST_SCORE) & (F.col("support") >= least))
+            .where((F.col("score") >= LEAST_SCORE) & (F.col("support") >= LEAST_INSTANCES))
         )
+        if last:
+            break
         # an instance is doubted only as far as all of its patterns leave doubt
         doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("score"), F.lit(1e-9)))))
         instances = graph.join(patterns, "pattern").groupBy("value").agg((1 - doubt).alias("found"))
         trust = materialize(
             graph.join(instances, "value", "left").withColumn("trust", F.greatest("seed", F.coalesce("found", F.lit(0.0))))
         ).drop("found")
-    return [row.pattern for row in patterns.orderBy(F.desc("support"), "pattern").limit(PATTERN_SHARE).collect()]
+    return patterns.select("pattern")
 
 
-def _discovered(text: Column, patterns: list[str]) -> Column:
+def _with_patterns(docs: DataFrame) -> DataFrame:
+    """``docs`` as ``d``, with the learned patterns that occur in each text as ``k.patterns``; null if there are none."""
+    key = F.xxhash64("text").alias("text_key")
+    mentions = docs.select(key, F.explode(_mentions(F.col("text"))).alias("m"))
+    mentions = materialize(mentions.select("text_key", "m.pattern", "m.value", "m.seed").where("pattern <> ''"))
+    # read back from files, whose size tells Spark whether to broadcast them
+    writer = SnapshotWriter(docs.sparkSession)
+    patterns = writer.write("identifier_patterns", learn_patterns(mentions))
+    # texts that share a key only share patterns that hold everywhere
+    known = mentions.join(patterns, "pattern").groupBy("text_key").agg(F.collect_set("pattern").alias("patterns"))
+    known = writer.write("identifier_patterns", known)
+    return docs.alias("d").join(known.alias("k"), F.xxhash64("d.text") == F.col("k.text_key"), "left")
+
+
+def _discovered(text: Column, patterns: Column) -> Column:
     """Identifiers beyond the general forms: tokens in a learned context, and forms that other digits touch."""
     tokens = F.filter(
         _matches(text, _TOKEN),
-        lambda m: _context(m).isin(patterns) | (_bare(m).rlike("^[0-9]{12,19}$") & _luhn(_bare(m))),
+        lambda m: (patterns.isNotNull() & F.array_contains(patterns, _context(m))) | (_bare(m).rlike("^[0-9]{12,19}$") & _luhn(_bare(m))),
     )
     spans = F.transform(
         tokens,
@@ -227,7 +238,7 @@ def _discovered(text: Column, patterns: list[str]) -> Column:
     return F.when(text.contains("+"), F.concat(spans, phones)).otherwise(spans)
 
 
-def _places(text: Column, patterns: list[str]) -> Column:
+def _places(text: Column, patterns: Column) -> Column:
     """Spans of the general forms by their kind in ``found``, and those discovered beside them in ``more``."""
     base = F.struct(*(_spans(_found(text, k), k).alias(k) for k in PATTERNS))
 
@@ -249,16 +260,15 @@ def _all_spans(places: Column) -> Column:
     return F.concat(*(places["found"][k] for k in PATTERNS), places["more"])
 
 
-def find_spans(docs: DataFrame, patterns: list[str] | None = None) -> DataFrame:
+def find_spans(docs: DataFrame) -> DataFrame:
     """Where personal data stands in every text, with all columns in ``docs`` dropped but ``doc_id``.
 
     ``base_sha256`` digests the spans of the four general forms, ``spans``
     lists them together with the discovered ones. Places count code points.
     A null text counts as empty; repeated rows are reported each.
     """
-    patterns = learn_patterns(docs) if patterns is None else patterns
-    text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", text.alias("text")).select("doc_id", _places(F.col("text"), patterns).alias("places"))
+    found = _with_patterns(docs.select("doc_id", "text")).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "patterns")
+    found = found.select("doc_id", _places(F.col("text"), F.col("patterns")).alias("places"))
     return found.select(
         "doc_id",
         *(F.size(f"places.found.{k}").cast("long").alias(f"n_{k}") for k in PATTERNS),
@@ -293,6 +303,7 @@ def redact(docs: DataFrame) -> DataFrame:
     These are the places that ``find_spans`` reports. Other columns and null
     texts stay as they are.
     """
-    patterns = learn_patterns(docs)
-    clean = _let(F.col("text"), lambda text: _let(_places(text, patterns), lambda places: _without(text, _all_spans(places))))
-    return docs.withColumn("text", F.when(F.col("text").isNotNull(), clean))
+    text, patterns = F.col("d.text"), F.col("k.patterns")
+    clean = _let(_places(text, patterns), lambda places: _without(text, _all_spans(places)))
+    clean = F.when(text.isNotNull(), clean).alias("text")
+    return _with_patterns(docs).select(*(clean if c == "text" else F.col(f"d.`{c}`") for c in docs.columns))

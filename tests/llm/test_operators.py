@@ -145,6 +145,16 @@ def test_seeds_of_every_form_teach_their_context(spark):
     assert clean[len(rows) :] == [text[: text.index("QX")] + "<id> now" for text in unknown]
 
 
+def test_contexts_count_the_same_in_a_large_corpus(spark):
+    # made-up addresses and customer numbers; 1200 contexts of four addresses each, and one number
+    names = ["".join(WORDS[int(c)][0] for c in f"{i:04d}") for i in range(1200)]
+    rows = [f"ask {name} desk: {name}{k}@mail.example.com now" for name in names for k in range(4)]
+    rows += [f"ask {names[-1]} desk: QX-40017 now", f"ask {names[0]} desk: QX-40018 now"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.find_spans(docs).where(f"doc_id >= {len(rows) - 2}").collect()}
+    assert found == {len(rows) - 2: "id:15:23", len(rows) - 1: "id:15:23"}
+
+
 def test_redaction_replaces_every_reported_span(spark):
     # made-up numbers: cards side by side, a card before other digits, a phone before a card
     rows = [
