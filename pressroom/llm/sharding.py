@@ -18,12 +18,16 @@ from pressroom.sources.store import materialize
 
 SLOTS = 8192
 
-# A slot larger than a shard's fair share is split into this many parts, which may lie in different shards.
-HOT_PARTS = 32
+# The texts of a slot larger than a shard's fair share are dealt to this many groups, which may lie in different
+# shards. Only a text that is itself larger is split by row, into this many groups for each fair share.
+HOT_GROUPS = 32
 
-# Slots are also cut where they hold more rows than this, or a 4096th of all rows if that is more.
+# Groups are cut into parts where a slot holds more rows than this, or than all rows divided by MOST_PARTS if that is more.
 PART_ROWS = 100_000
 
+# Parts of a group at most. They lie in one shard; group g has the parts from g * MOST_PARTS on.
+MOST_PARTS = 4096
+
 # Largest difference between two shards, as a share of their mean size, at which slots stay where they are.
 TOLERANCE = 0.001
 
@@ -60,15 +64,13 @@ def balance(units: list[tuple[object, int]], shards: int, placed: dict[object, i
 
 def slot_map(rows: DataFrame, shards: int, earlier: DataFrame | None = None) -> DataFrame:
     """The shard of every slot part, for rows with ``slot``, ``part`` and ``size``."""
-    found = rows.groupBy("slot", "part", "whole").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes")).collect()
-    # the parts of a slot that fits one shard move together
-    unit = {(r.slot, r.part): (r.slot, -1 if r.whole else r.part) for r in found}
+    found = rows.groupBy("slot", "part").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes")).collect()
     total: dict[object, int] = defaultdict(int)
     for r in found:
-        total[unit[r.slot, r.part]] += r.bytes
-    placed = {unit.get((r.slot, r.part), (r.slot, r.part)): r.shard for r in earlier.collect()} if earlier else None
+        total[r.slot, r.part // MOST_PARTS] += r.bytes
+    placed = {(r.slot, r.part // MOST_PARTS): r.shard for r in earlier.collect()} if earlier else None
     shard = balance(list(total.items()), shards, placed)
-    lines = [(r.slot, r.part, shard[unit[r.slot, r.part]], r.rows, r.bytes) for r in found]
+    lines = [(r.slot, r.part, shard[r.slot, r.part // MOST_PARTS], r.rows, r.bytes) for r in found]
     return rows.sparkSession.createDataFrame(sorted(lines), MAP_SCHEMA)
 
 
@@ -88,22 +90,31 @@ def assign(docs: DataFrame, shards: int, map_folder: str, version: int = 0) -> D
             "doc_id",
             (F.octet_length(text) + 8).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
+            F.xxhash64(text).alias("text_key"),
             F.pmod(F.xxhash64(text), F.lit(SLOTS)).cast("int").alias("slot"),
             F.monotonically_increasing_id().alias("row"),
         )
     )
     slots = rows.groupBy("slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
-    fair = slots.agg((F.sum("bytes") / shards).alias("fair"), F.greatest(F.sum("n") / 4096, F.lit(PART_ROWS)).alias("most"))
-    hot = F.col("bytes") > F.col("fair")
+    fair = slots.agg(
+        (F.sum("bytes") / shards).alias("fair"), F.greatest(F.sum("n") / MOST_PARTS, F.lit(PART_ROWS)).alias("most")
+    )
     # one line for each slot, so its size is bounded
-    parts = F.broadcast(
-        slots.join(F.broadcast(fair)).select(
-            "slot",
-            (~hot).alias("whole"),
-            F.greatest(F.ceil(F.col("n") / F.col("most")), F.when(hot, F.ceil(HOT_PARTS * F.col("bytes") / F.col("fair"))).otherwise(1)).alias("parts"),
-        )
+    slots = slots.join(F.broadcast(fair)).select(
+        "slot", "fair", "most", (F.col("bytes") > F.col("fair")).alias("hot"), F.ceil(F.col("n") / F.col("most")).alias("parts")
+    )
+    rows = rows.join(F.broadcast(slots), "slot")
+    # fewer texts than shards are larger than a fair share
+    large = rows.where("hot").groupBy("text_key", "fair", "most").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+    pieces = F.greatest(F.ceil(F.col("n") / F.col("most")), F.ceil(HOT_GROUPS * F.col("bytes") / F.col("fair")))
+    large = large.where(F.col("bytes") > F.col("fair")).select("text_key", pieces.alias("pieces"))
+    by_row = F.xxhash64("row")
+    part = (
+        F.when(F.col("pieces").isNotNull(), (1 + HOT_GROUPS + F.pmod(by_row, F.col("pieces"))) * MOST_PARTS)
+        .when(F.col("hot"), (1 + F.pmod(F.xxhash64("text_key"), F.lit(HOT_GROUPS))) * MOST_PARTS + F.pmod(by_row, F.col("parts")))
+        .otherwise(F.pmod(by_row, F.col("parts")))
     )
-    rows = rows.join(parts, "slot").withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int"))
+    rows = rows.join(F.broadcast(large), "text_key", "left").withColumn("part", part.cast("int"))
     earlier = spark.read.parquet(f"{map_folder}/version={version - 1}") if version else None
     slot_map(rows, shards, earlier).write.parquet(f"{map_folder}/version={version}")
     stored = spark.read.parquet(f"{map_folder}/version={version}")

@@ -289,6 +289,19 @@ def test_shards_are_even_and_rebalancing_moves_little(spark, tmp_path):
     assert sum(moved[u] != s for u, s in placed.items()) == 75 and set(moved.values()) == {0, 1, 2, 3}
 
 
+def test_copies_stay_together_beside_a_text_larger_than_a_shard(spark, tmp_path):
+    large = "copy" * 20
+    slot = F.pmod(F.xxhash64("text"), F.lit(sharding.SLOTS))
+    texts = spark.range(60_000).select(F.concat(F.lit("text "), "id").alias("text")).unionByName(spark.createDataFrame([(large,)], "text string"))
+    same = texts.where(slot == texts.where(F.col("text") == large).select(slot).first()[0]).collect()
+    assert len(same) > 2
+    rows = [r.text for r in same for _ in range(20)] + [large] * 1000 + [_text(i, 20) for i in range(1000)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = sharding.assign(docs, 5, str(tmp_path / "map")).toPandas()
+    shards = got.assign(text=got.doc_id.map(dict(enumerate(rows)))).groupby("text").shard.nunique()
+    assert shards[large] > 1 and set(shards.drop(large)) == {1}
+
+
 def test_token_counts_and_chunked_encoding_equal_the_library(docs):
     path = tokenizer_file("byte_bpe_50k.json")
     tokenizer = tokens.load(path)
