@@ -8,6 +8,7 @@ text, and Myers' bit-parallel distance verifies the places they point to.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,8 +20,11 @@ from pressroom.sources.store import ship_package
 # Edits allowed per character of an item.
 EDIT_SHARE = 0.05
 
-# Shorter items are everyday phrases; only a document that says nothing else counts as a copy.
-SHORTEST_PASSAGE = 32
+# Shorter items must stand in a text as they are, and as whole words: an edit could turn them into another phrase.
+SHORTEST_EDITED = 32
+
+# Letters of scripts that write words without spaces between them.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\U00020000-\U0003ffff]")
 
 # Characters of benchmark text that are matched in one pass. More items take more passes.
 PASS_CHARS = 8_000_000
@@ -31,6 +35,12 @@ def normalized(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def _within_word(text: str, at: int) -> bool:
+    """Whether the place before character ``at`` lies inside a word."""
+    around = text[max(0, at - 1) : at + 1]
+    return 0 < at < len(text) and around.isalnum() and not _UNSPACED.search(around)
+
+
 def closest(pattern: str, text: str) -> tuple[int, int]:
     """The fewest edits that turn ``pattern`` into some part of ``text``, and where that part first ends."""
     places: dict[str, int] = {}
@@ -60,12 +70,9 @@ class Matcher:
 
         self.items = [(key, normalized(text)) for key, text in items]
         self.pieces = ahocorasick.Automaton()
-        self.short: dict[str, list[int]] = {}
         sources: dict[str, list[tuple[int, int]]] = {}
         for i, (_, text) in enumerate(self.items):
-            if len(text) < SHORTEST_PASSAGE:
-                if text:
-                    self.short.setdefault(text, []).append(i)
+            if not text:
                 continue
             parts = self.budget(i) + 1
             cuts = [len(text) * n // parts for n in range(parts + 1)]
@@ -76,12 +83,13 @@ class Matcher:
         self.pieces.make_automaton()
 
     def budget(self, item: int) -> int:
-        return int(EDIT_SHARE * len(self.items[item][1]))
+        size = len(self.items[item][1])
+        return int(EDIT_SHARE * size) if size >= SHORTEST_EDITED else 0
 
     def search(self, text: str | None) -> dict[int, tuple[int, int]]:
         """The items that ``text`` holds: their edits, and where the passage ends in the normalized text."""
         text = normalized(text)
-        found = {i: (0, len(text)) for i in self.short.get(text, [])}
+        found: dict[int, tuple[int, int]] = {}
         if not len(self.pieces):
             return found
         tried: set[tuple[int, int]] = set()
@@ -92,6 +100,10 @@ class Matcher:
                     continue
                 tried.add((item, start))
                 pattern, budget = self.items[item][1], self.budget(item)
+                if len(pattern) < SHORTEST_EDITED:
+                    if not _within_word(text, start) and not _within_word(text, end + 1):
+                        found[item] = 0, end + 1
+                    continue
                 low = max(0, start - budget)
                 edits, stop = closest(pattern, text[low : start + len(pattern) + budget])
                 if edits <= budget and edits < found.get(item, (budget + 1,))[0]:

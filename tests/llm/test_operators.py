@@ -275,6 +275,15 @@ def test_edited_passages_are_found_and_others_left(spark, benchmark):
     assert {r.doc_id for r in decontaminate.without_leaks(docs, benchmark).collect()} == {3, 4, 5}
 
 
+def test_short_items_are_found_inside_texts_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "art 5"), (3, "谁写了红楼梦")], "item_id long, text string")
+    rows = [(1, "He asked: who  wrote\nEmma? Nobody knew."), (2, "part 5, art 51"), (3, "see art 5."), (4, "请问谁写了红楼梦呢"), (5, "Art 5")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits, r.passage_end) for r in decontaminate.find_leaks(docs, items).collect()}
+    assert found == {(1, 1, 0, 25), (3, 2, 0, 9), (4, 3, 0, 8), (5, 2, 0, 5)}
+    assert [r.doc_id for r in decontaminate.without_leaks(docs, items).collect()] == [2]
+
+
 def test_shards_are_even_and_rebalancing_moves_little(spark, tmp_path):
     # a third of all rows are copies of one text
     rows = [(i, "copy" * 20 if i % 3 == 0 else _text(i, 20)) for i in range(3000)]
