@@ -139,9 +139,14 @@ def _columns(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray
     return np.where(inside, data[np.minimum(at, len(data) - 1)], np.uint8(32))
 
 
-def predict(network: Network | None, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-    """The language of each whole text and its mean probability over the text's windows."""
-    languages, scores = [], []
+def predict(network: Network | None, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The language of each whole text, its mean probability over the text's windows, and how well these are recognized.
+
+    The last is the mean probability of each window's own best language, so a
+    text may change its language. It is 0 without letters, and 1 for texts
+    with letters when there is no network.
+    """
+    languages, scores, recognized = [], [], []
     for first, last in batches.slices(texts):
         part = texts.slice(first, last - first)
         data, starts = batches.text_bytes(part)
@@ -150,21 +155,24 @@ def predict(network: Network | None, texts: pa.Array) -> tuple[list[str], np.nda
         for i in np.flatnonzero(~letters).tolist():
             letters[i] = any(c.isalpha() for c in part[i].as_py() or "")
         if network is None:
+            recognized.append(letters.astype(np.float64))
             letters[:] = False
             total = np.zeros((len(part), 1))
         else:
             begin, end, bounds = _windows(data, starts)
-            total = np.zeros((len(begin) + 1, len(network.languages)))
+            total = np.zeros((len(begin) + 1, len(network.languages) + 1))
             for low in range(0, len(begin), BATCH_WINDOWS):
                 to = slice(low, low + BATCH_WINDOWS)
                 p = network.probabilities(network.pooled(_columns(data, begin[to], end[to])))
-                total[1:][to] = p * (end[to] - begin[to])[:, None]
+                total[1:][to] = np.column_stack([p, p.max(axis=1)]) * (end[to] - begin[to])[:, None]
             total = np.cumsum(total, axis=0)
             total = (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(batches.sums(end - begin, bounds), 1)[:, None]
+            recognized.append(np.where(letters, total[:, -1], 0.0))
+            total = total[:, :-1]
         best = total.argmax(axis=1)
         languages += [network.languages[b] if ok else UNKNOWN for b, ok in zip(best.tolist(), letters.tolist())]
         scores.append(np.where(letters, np.clip(total.max(axis=1), 0, 1), 0.0))
-    return languages, np.concatenate(scores or [np.zeros(0)])
+    return languages, np.concatenate(scores or [np.zeros(0)]), np.concatenate(recognized or [np.zeros(0)])
 
 
 def held_out() -> Column:
@@ -219,7 +227,7 @@ def identify(docs: DataFrame) -> DataFrame:
     def label(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = shared.value and shared.value.prepare()
         for part in parts:
-            languages, scores = predict(network, part.column(1))
+            languages, scores, _ = predict(network, part.column(1))
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), part.column(2), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
                 names=["doc_id", "held_out", "lang_pred", "score"],
@@ -232,7 +240,11 @@ def identify(docs: DataFrame) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """The documents whose language is recognized with ``least_score``, with all their columns."""
+    """The documents whose windows are recognized with ``least_score`` on average, with all their columns.
+
+    They may be in several languages. With nothing to learn from, all
+    documents with letters stay.
+    """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(learn(docs))
     column = docs.columns.index("text")
@@ -240,7 +252,7 @@ def in_known_language(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     def keep(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = shared.value and shared.value.prepare()
         for part in parts:
-            languages, scores = predict(network, part.column(column))
-            yield part.filter(pa.array((np.array(languages) != UNKNOWN) & (scores >= least_score)))
+            *_, recognized = predict(network, part.column(column))
+            yield part.filter(pa.array((recognized > 0) & (recognized >= least_score)))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -265,6 +265,22 @@ def test_language_of_held_out_text(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_texts_in_several_languages_stay(spark):
+    # made-up languages: words over different letters
+    rng = np.random.default_rng(3)
+
+    def prose(letters, n):
+        return " ".join("".join(rng.choice(list(letters), 5)) for _ in range(n))
+
+    letters = {"aa": "abcde", "bb": "fghij", "cc": "klmno"}
+    rows = [(i, prose(letters[k], 60), k) for i, k in enumerate(list(letters) * 80)]
+    rows += [(900, " ".join(prose(part, 400) for part in letters.values()), None), (901, "123 ...", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language.in_known_language(docs).where("doc_id >= 900").collect()} == {900}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert language.in_known_language(unlabelled).count() == len(rows) - 1
+
+
 def test_edited_passages_are_found_and_others_left(spark, benchmark):
     passage = _text(77, 30)
     edited = passage[:40] + "Z" + passage[42:90] + "qq" + passage[90:]
