@@ -12,11 +12,13 @@ from pressroom.llm import (
     decontaminate,
     language,
     licenses,
+    mixing,
     packed_ids,
     personal_data,
     sharding,
     shingle_join,
     token_counts,
+    vector_codes,
     vector_search,
 )
 from pressroom.sources.store import SnapshotWriter
@@ -80,3 +82,13 @@ def assign_shards(spark: SparkSession, tables: str) -> DataFrame:
 def find_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """License notices of every document."""
     return licenses.find_licenses(_documents(spark, tables))
+
+
+def mix_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words a mix of all sources takes from every document."""
+    return mixing.mixed_shares(_documents(spark, tables))
+
+
+def compress_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Four bytes for every vector, with codebooks learned from all of them."""
+    return vector_codes.vector_codes(spark.read.parquet(f"{tables}/embeddings.parquet"))
