@@ -173,9 +173,11 @@ def _slots(spark, recipe: Recipe) -> DataFrame:
                 yield pd.DataFrame({"shard": row.shard, "slot": slot, "source_no": source, "block": block, "words": words})
 
     first = "coalesce(sum(n) over (partition by source_no order by shard rows between unbounded preceding and 1 preceding), 0)"
-    return counts.withColumn("first", F.expr(first)).mapInPandas(
+    places = counts.withColumn("first", F.expr(first)).mapInPandas(
         fill, "shard long, slot long, source_no long, block long, words long"
     )
+    # each line of counts becomes thousands of places, more than Spark expects when it picks a side to broadcast
+    return places.hint("merge")
 
 
 def _streams(docs: DataFrame, weights: Sequence[float], block_words: int, shard_blocks: int, seed: int):
