@@ -42,7 +42,7 @@ MOST_REPEATS = 3
 MOST_SOURCES = 1_000_000
 
 # Documents of a source whose sizes one task adds up in order.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 2_000
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
