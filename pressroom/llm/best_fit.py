@@ -36,7 +36,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: i
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokens.word_tokenizer(tokenizer_path, False)
         for part in parts:
-            for first, last in batches.slices(part.column(1)):
+            for first, last in batches.slices(part.column(1), tokens.SLICE_BYTES):
                 ids, starts = encoder.encode(part.column(1).slice(first, last - first))
                 ids = np.insert(ids, starts[1:], end_id).astype("<u4")
                 starts = starts + np.arange(len(starts))

@@ -165,7 +165,7 @@ def packed_matrices(
             next_id += int(ready.sum())
 
         for part in parts:
-            for first, last in batches.slices(part.column(1)):
+            for first, last in batches.slices(part.column(1), tokens.SLICE_BYTES):
                 ids, starts = encoder.encode(part.column(1).slice(first, last - first))
                 held.append(_cut(part.column(0).slice(first, last - first), ids, starts, capacity, end_id))
                 n_held += len(ids)

@@ -17,8 +17,11 @@ import pyarrow as pa
 
 from pressroom.llm import batches
 
-# Words whose ids a worker remembers; beyond it, the memory starts anew.
-REMEMBERED_WORDS = 300_000
+# Words whose ids a worker remembers; beyond it, the half that was needed least often goes.
+REMEMBERED_WORDS = 800_000
+
+# Bytes of text whose words are looked up at once.
+SLICE_BYTES = 6_000_000
 
 # Parts of words that it remembers while it learns new ones.
 REMEMBERED_PARTS = 100_000
@@ -58,16 +61,28 @@ class WordTokenizer:
         self.tokenizer = load(path)
         self.spaced = spaced
         self.split = batches.spaced_words if spaced else batches.words
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.parts: dict[str, list[int]] = {"": []}
         self.ids = np.zeros(1 << 16, np.uint16 if self.tokenizer.get_vocab_size() < 1 << 16 else np.uint32)
         self.first = np.zeros(1 << 16, np.int64)
         self.length = np.zeros(1 << 16, np.int64)
+        self.uses = np.zeros(1 << 16, np.int32)
         self.n_words = self.n_ids = 0
 
+    def _forget(self) -> None:
+        """Keeps the more often needed half of the words."""
+        kept = np.sort(np.argsort(-self.uses[: self.n_words], kind="stable")[: REMEMBERED_WORDS // 2])
+        place = np.full(self.n_words, -1)
+        place[kept] = np.arange(len(kept))
+        self.known = {w: p for w, p in zip(self.known, place[list(self.known.values())].tolist()) if p >= 0}
+        ids, length = self.ids[batches.ranges(self.first[kept], self.length[kept])], self.length[kept]
+        self.n_words, self.n_ids = len(kept), len(ids)
+        self.ids[: len(ids)] = ids
+        self.length[: len(kept)] = length
+        self.first[: len(kept)] = np.cumsum(length) - length
+        # older uses count less and less
+        self.uses[: len(kept)] = self.uses[kept] // 2
+
     def _plain(self, word: str) -> list[int] | None:
         """The ids of a plain word straight from the merge rules, or None for any other word."""
         match = _PLAIN.fullmatch(word)
@@ -97,11 +112,13 @@ class WordTokenizer:
         if words > len(self.first):
             self.first = np.resize(self.first, 2 * words)
             self.length = np.resize(self.length, 2 * words)
+            self.uses = np.resize(self.uses, 2 * words)
         if ids > len(self.ids):
             self.ids = np.resize(self.ids, 2 * ids)
         self.ids[self.n_ids : ids] = flat
         self.length[self.n_words : words] = length
         self.first[self.n_words : words] = self.n_ids + np.cumsum(length) - length
+        self.uses[self.n_words : words] = 0
         self.n_words, self.n_ids = words, ids
 
     def _places(self, distinct: np.ndarray) -> np.ndarray:
@@ -115,6 +132,7 @@ class WordTokenizer:
             places[missing] = np.arange(self.n_words, self.n_words + len(new))
             self.known.update((w, p) for w, p in zip(new, places[missing].tolist()) if len(w) <= LONGEST_REMEMBERED)
             self._learn(new)
+        self.uses[places] += 1
         return places
 
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +145,7 @@ class WordTokenizer:
     def counts(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         out = [np.zeros(0, np.int64)]
-        for first, last in batches.slices(texts):
+        for first, last in batches.slices(texts, SLICE_BYTES):
             places, starts = self._words(texts.slice(first, last - first))
             out.append(batches.sums(self.length[places], starts))
         return np.concatenate(out)
