@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pressroom.config import REPLY_FIELDS, REPLY_KEY_FIELD, Settings
 from pressroom.functions.replies import (
     field_type_ok,
-    is_usable,
+    has_decision,
     latest_replies,
     parse_reply,
     parsed_replies,
@@ -213,7 +213,7 @@ def feed_yield(fetches: DataFrame, raw: DataFrame) -> DataFrame:
     items = read_feed_items(fetches).where(F.col("link").isNotNull() & (F.col("link") != ""))
     known = raw.select(F.col("source_url").alias("link"), F.lit(True).alias("_known")).where(
         F.col("link").isNotNull()
-    )
+    ).distinct()
     links = items.select("source_name", "link").distinct().join(known, "link", "left")
     per_source = items.groupBy("source_name").agg(F.count(F.lit(1)).alias("items"))
     per_link = links.groupBy("source_name").agg(
@@ -232,6 +232,34 @@ def feed_yield(fetches: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def link_credit(fetches: DataFrame, raw: DataFrame) -> DataFrame:
+    """How links count when several feeds carry them, per source.
+
+    ``links`` and ``new_links`` count a link once for every source that carries
+    it, so they add up to more than there are. ``only_here`` are the links of
+    no other source. ``first_links`` and ``first_new_links`` count a link once
+    overall, for the source whose document was fetched first (then the lowest
+    fetch id, as ingest does), so their sums are the distinct links.
+    """
+    from pressroom.sources.feeds import read_feed_items
+
+    items = read_feed_items(fetches).where(F.col("link").isNotNull() & (F.col("link") != ""))
+    carried = items.groupBy("link", "source_name").agg(F.min(F.struct("fetched_at", "fetch_id")).alias("at"))
+    first = carried.groupBy("link").agg(
+        F.min(F.struct("at", "source_name")).alias("first"), F.count(F.lit(1)).alias("sources")
+    )
+    known = raw.select(F.col("source_url").alias("link"), F.lit(False).alias("is_new")).where(F.col("link").isNotNull())
+    links = carried.join(first, "link").join(known.distinct(), "link", "left")
+    is_new, is_first = F.col("is_new").isNull(), F.col("first.source_name") == F.col("source_name")
+    return links.groupBy("source_name").agg(
+        F.count(F.lit(1)).alias("links"),
+        F.count_if(is_new).alias("new_links"),
+        F.count_if(F.col("sources") == 1).alias("only_here"),
+        F.count_if(is_first).alias("first_links"),
+        F.count_if(is_first & is_new).alias("first_new_links"),
+    )
+
+
 def edition_mix(published: DataFrame, settings: Settings) -> DataFrame:
     """Articles published per week (São Paulo calendar) and category, with the week's share."""
     from pressroom.functions.times import local_date
@@ -247,13 +275,16 @@ def edition_mix(published: DataFrame, settings: Settings) -> DataFrame:
 
 
 def model_reply_errors(responses: DataFrame) -> DataFrame:
-    """Per stage: items, usable and unusable replies in force, and retried items."""
+    """Per stage: items, usable and unusable replies in force, and retried items.
+
+    A reply is usable here when it holds the field that its stage decides on.
+    """
     out = None
     for stage, key in REPLY_KEY_FIELD.items():
         latest = latest_replies(responses, (stage,))
         v = parse_reply(F.col("response"))
         kind = dict(REPLY_FIELDS[stage])[key]
-        usable = is_usable(v, stage) & field_type_ok(v, key, kind.rstrip("?"), required=True)
+        usable = has_decision(v, stage) & field_type_ok(v, key, kind.rstrip("?"), required=True)
         agg = latest.agg(
             F.count(F.lit(1)).alias("items"),
             F.count_if(usable).alias("usable"),

@@ -151,18 +151,20 @@ def prefix_length(n: Column, t: float) -> Column:
     return n - F.ceil(F.lit(t) * n - F.lit(1e-9)) + 1
 
 
-def _prefix_tokens(side: DataFrame, prefix: str, freq: DataFrame, t: float) -> DataFrame:
+def _prefix_tokens(side: DataFrame, prefix: str, freq: DataFrame, t: float, *extra: str) -> DataFrame:
     toks = side.select(
         F.col(f"{prefix}_id").alias("id"),
         F.explode(f"{prefix}_tri").alias("tok"),
         F.size(f"{prefix}_tri").alias("n"),
+        *[F.col(f"{prefix}_{c}").alias(c) for c in extra],
     )
-    ordered = toks.join(freq, "tok").groupBy("id", "n").agg(
+    ordered = toks.join(freq, "tok").groupBy("id", "n", *extra).agg(
         F.sort_array(F.collect_list(F.struct("df", "tok"))).alias("s")
     )
     return ordered.select(
         "id",
         "n",
+        *extra,
         F.explode(F.slice(F.transform("s", lambda x: x["tok"]), 1, prefix_length(F.col("n"), t))).alias("tok"),
     )
 
@@ -194,6 +196,31 @@ def title_candidates(left: DataFrame, right: DataFrame, settings: Settings, trg_
     return pairs
 
 
+def titles_within(left: DataFrame, right: DataFrame, trg_min: float, days: int) -> DataFrame:
+    """Pairs (l_id, r_id, trg) of similar titles whose times are at most ``days`` apart, exactly.
+
+    Both sides have ``_id``, ``_tri`` and ``_at``. The rare trigrams that a
+    similar pair shares are joined together with the time slot, so a headline
+    that keeps coming back over the years only meets its neighbours in time.
+    """
+    left, right = materialize(left), materialize(right)
+    tri = left.select(F.col("l_tri").alias("tri")).unionByName(right.select(F.col("r_tri").alias("tri")))
+    freq = tri.select(F.explode("tri").alias("tok")).groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
+    slot = F.floor(F.unix_micros("at") / F.lit(days * 86_400_000_000))
+    lp = _prefix_tokens(left, "l", freq, trg_min, "at").select(
+        F.col("id").alias("l_id"), F.col("n").alias("l_n"), F.col("at").alias("l_at"), "tok",
+        F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"),
+    )
+    rp = _prefix_tokens(right, "r", freq, trg_min, "at").select(
+        F.col("id").alias("r_id"), F.col("n").alias("r_n"), F.col("at").alias("r_at"), "tok", slot.alias("slot")
+    )
+    near = F.abs(F.unix_micros("l_at") - F.unix_micros("r_at")) <= F.lit(days * 86_400_000_000)
+    fits = (F.col("l_n") >= F.lit(trg_min) * F.col("r_n") - 1e-9) & (F.col("r_n") >= F.lit(trg_min) * F.col("l_n") - 1e-9)
+    found = lp.join(rp, ["tok", "slot"]).where(near & fits & (F.col("l_id") != F.col("r_id"))).select("l_id", "r_id").distinct()
+    scored = found.join(left.select("l_id", "l_tri"), "l_id").join(right.select("r_id", "r_tri"), "r_id")
+    return scored.select("l_id", "r_id", pair_trg().alias("trg")).where(F.col("trg") >= trg_min)
+
+
 # ------------------------------------------------------------------ scoring
 
 

@@ -154,9 +154,9 @@ def article_fields(items: DataFrame, summaries: DataFrame, settings: Settings) -
         F.col("category").alias("_sum_category"),
     )
     out = items.join(s, "news_id", "left")
-    headline = collapse_spaces(F.col("headline_original"))
+    headline = collapse_spaces(F.coalesce("headline_original", F.lit("")))
     slug = F.concat(
-        slugify(F.coalesce(headline, F.lit("")), settings.slug_chars),
+        slugify(headline, settings.slug_chars),
         F.lit("-"),
         F.substring("news_id", 1, 8),
     )

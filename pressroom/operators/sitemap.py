@@ -9,6 +9,7 @@ from pressroom.config import Settings
 from pressroom.functions.text import xml_escape
 from pressroom.functions.times import ts, utc_iso_seconds
 from pressroom.operators.ranking import global_position, side_by_side
+from pressroom.sources.tables import SCHEMAS
 
 XML_HEAD = (
     '<?xml version="1.0" encoding="UTF-8"?>'
@@ -176,20 +177,21 @@ def needs_submission(log: DataFrame) -> DataFrame:
 
 
 def submission_row(log: DataFrame, settings: Settings) -> DataFrame:
-    """The log row of submitting the last committed sitemap; no row when no submission is due."""
+    """The log row of submitting the last committed sitemap; no row when no submission is due.
+
+    Counts and hashes stay null: they belong to the run that built the sitemap.
+    """
     next_id = log.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("id"))
-    row = side_by_side(next_id, last_committed(log), needs_submission(log).select("needs"))
+    row = side_by_side(next_id, needs_submission(log).select("needs"))
+    values = {
+        "id": F.col("id"),
+        "run_type": F.lit("gsc_submit"),
+        "ran_at": ts(settings.as_of),
+        "committed": F.lit(False),
+        "gsc_submitted_at": ts(settings.as_of),
+    }
     return row.where("needs").select(
-        F.col("id").cast("bigint").alias("id"),
-        F.lit("gsc_submit").alias("run_type"),
-        ts(settings.as_of).alias("ran_at"),
-        F.col("commit_url_count").alias("url_count"),
-        F.col("commit_hash").alias("xml_hash"),
-        F.col("commit_robots_hash").alias("robots_hash"),
-        F.lit(False).alias("committed"),
-        ts(settings.as_of).alias("gsc_submitted_at"),
-        F.lit(None).cast("int").alias("divergence_count"),
-        F.lit(None).cast("string").alias("error_message"),
+        *(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS["sitemap_log"].fields)
     )
 
 

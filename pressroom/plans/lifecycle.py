@@ -10,16 +10,17 @@ from pressroom.plans.context import JobContext
 
 def expire_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     """The expiry run. Returns the expiring articles with the files to delete, and
-    writes published_news, expired_news and sitemap_urls."""
-    ctx = JobContext(spark, base_dir)
+    writes the changed rows of published_news, expired_news and sitemap_urls."""
+    return expire(JobContext(spark, base_dir))
+
+
+def expire(ctx: JobContext) -> DataFrame:
+    """The expiry run on a job context; the context then holds the new table states."""
     t, s = ctx.tables, ctx.settings
     due = ctx.commit("expiring", lifecycle.expire_articles(t.published_news, s))
-    archive = lifecycle.upsert_archive(t.expired_news, lifecycle.archive_rows(t.published_news, s))
-    deindexed = lifecycle.deindex_expired(t.sitemap_urls, due, s)
-    urls = lifecycle.patch_by_id(t.sitemap_urls, deindexed)
-    ctx.commit("expired_news", archive)
-    ctx.commit("sitemap_urls", urls)
-    ctx.commit("published_news", lifecycle.expire_published(t.published_news, s))
+    ctx.commit_changes("expired_news", lifecycle.archive_rows(t.published_news, s))
+    ctx.commit_changes("sitemap_urls", lifecycle.deindex_expired(t.sitemap_urls, due, s))
+    ctx.commit_changes("published_news", lifecycle.expire_published(lifecycle.due_for_expiry(t.published_news, s), s))
     return due
 
 
@@ -52,8 +53,7 @@ def deindex_expired(spark: SparkSession, base_dir: str) -> DataFrame:
     ctx = JobContext(spark, base_dir)
     t, s = ctx.tables, ctx.settings
     due = lifecycle.expire_articles(t.published_news, s)
-    patch = ctx.checkpoint(lifecycle.deindex_expired(t.sitemap_urls, due, s))
-    ctx.commit("sitemap_urls", lifecycle.patch_by_id(t.sitemap_urls, patch))
+    patch = ctx.commit_changes("sitemap_urls", lifecycle.deindex_expired(t.sitemap_urls, due, s))
     return patch.select("news_id", "url", "status", "is_indexable", "updated_at")
 
 

@@ -5,33 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressroom.operators.changes import fold_changes
 from pressroom.plans.context import JobContext
-
-_RUN = r"run=([^/]+)/v=(\d+)/"
-
-
-def current_state(base: DataFrame, changes: DataFrame, key: str = "news_id") -> DataFrame:
-    """``base`` with every key replaced by its latest change.
-
-    ``changes`` carries the ``_metadata.file_path`` of each row; runs are
-    ordered by their time-ordered run ids, then by version inside a run.
-    The latest row per key is a grouped maximum, combined before the shuffle.
-    """
-    cols = base.columns
-    ordered = changes.select(
-        *cols,
-        F.struct(
-            F.lit(1).alias("src"),
-            F.regexp_extract("_path", _RUN, 1).alias("run"),
-            F.regexp_extract("_path", _RUN, 2).cast("int").alias("v"),
-        ).alias("_order"),
-    )
-    first = base.select(*cols, F.struct(F.lit(0).alias("src"), F.lit("").alias("run"),
-                                        F.lit(0).alias("v")).alias("_order"))
-    both = first.unionByName(ordered)
-    best = both.groupBy(key).agg(F.max(F.struct("_order", *[c for c in cols if c != key])).alias("_b"))
-    return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in cols if c != key]).select(*cols)
-
+from pressroom.sources.versions import current_state
 
 def compact(spark: SparkSession, base_dir: str, table: str, changes_path: str, key: str = "news_id") -> DataFrame:
     """Writes ``table`` of ``base_dir`` merged with the change sets under ``changes_path``
@@ -40,3 +16,9 @@ def compact(spark: SparkSession, base_dir: str, table: str, changes_path: str, k
     base = getattr(ctx.tables, table)
     changes = spark.read.parquet(changes_path).select("*", F.col("_metadata.file_path").alias("_path"))
     return ctx.commit(table, current_state(base, changes, key))
+
+
+def raw_news_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """raw_news with the logged changes of its runs folded in; written as the new base."""
+    ctx = JobContext(spark, base_dir)
+    return ctx.commit("raw_news", fold_changes(ctx.tables.raw_news, ctx.tables.raw_news_changes))

@@ -131,13 +131,16 @@ _CHOICE_COLUMNS = ("news_id", "headline_original", "relevance_score", "created_a
 
 
 def choose_edition(ctx: JobContext) -> DataFrame:
-    """The day's winners: in-pool dedup, dedup against recent articles, gate, top k.
+    """The day's winners: gate, in-pool dedup, dedup against recent articles, top k.
 
-    Written as the ``editions`` snapshot, so every later step reads the
-    decision instead of recomputing the similarity joins.
+    The gate comes first: an item below it can neither win nor displace a
+    better-scored one, so only the few items above it are compared. Written
+    as the ``editions`` snapshot, so every later step reads the decision
+    instead of recomputing the similarity joins.
     """
     t, s = ctx.tables, ctx.settings
-    pool = ctx.checkpoint(_pool(ctx).select(*_CHOICE_COLUMNS))
+    gated = dedup.pool_with_vectors(t.raw_news.where(publish.clears_gate(s)), t.item_embeddings)
+    pool = ctx.checkpoint(gated.select(*_CHOICE_COLUMNS))
     kept = dedup.dedup_batch_greedy(pool, s, ctx.checkpoint).where(F.col("kept"))
     survivors = pool.join(kept.select("news_id"), "news_id", "left_semi")
     checks = dedup.dedup_check(survivors, t.published_news, s)
@@ -185,11 +188,21 @@ def publish_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_publish(ctx: JobContext) -> DataFrame:
     """The daily run on a job context; the context then holds the new table states."""
+    winners = publish_edition(ctx)
+    sitemap_plan.sync_on_publish(ctx, ctx.tables.published_news)
+    return winners
+
+
+def publish_edition(ctx: JobContext) -> DataFrame:
+    """Chooses the edition, adds its articles and closes the pool; returns the ranked winners.
+
+    A winner whose slug or URL belongs to another article keeps its place in
+    the edition but isn't added; it is in the ``publish_rejects`` this run wrote.
+    """
     t, s = ctx.tables, ctx.settings
     winners = choose_edition(ctx)
     rows = ctx.checkpoint(_winner_rows(ctx, winners))
-    clashes = publish.key_clashes(rows, t.published_news)
-    ctx.commit("publish_rejects", clashes)
+    clashes = ctx.commit("publish_rejects", publish.key_clashes(rows, t.published_news))
     accepted = rows.join(clashes.select("news_id"), "news_id", "left_anti")
     summaries = _winner_summaries(ctx, winners)
     articles = publish.render_articles(
@@ -200,8 +213,7 @@ def run_publish(ctx: JobContext) -> DataFrame:
     existing = t.published_news.join(F.broadcast(accepted.select("news_id")), "news_id", "left_semi")
     ctx.commit_changes("published_news", publish.upsert_published(existing, accepted, s))
     close_pool(ctx, accepted)
-    sitemap_plan.sync_on_publish(ctx, t.published_news)
-    return winners.join(accepted.select("news_id"), "news_id", "left_semi")
+    return winners
 
 
 def close_pool(ctx: JobContext, winners: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressroom.operators import sitemap
-from pressroom.operators.lifecycle import patch_by_id
+from pressroom.operators.ranking import side_by_side
 from pressroom.plans.context import JobContext
 
 # Hash of the robots file a run is about to publish. Callers that rebuild it
@@ -97,18 +97,23 @@ def stamp_live(ctx: JobContext, column: str) -> None:
     ctx.commit_changes("sitemap_urls", sitemap.stamp_sitemap(urls.join(live, "news_id", "left_semi"), column, ctx.settings))
 
 
-def record_submission(spark: SparkSession, base_dir: str) -> DataFrame:
+def submit_sitemap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logs that the last committed sitemap was submitted and stamps its URLs; no row when nothing was due."""
-    ctx = JobContext(spark, base_dir)
-    return submit(ctx).select("id", "run_type", "ran_at", "url_count", "xml_hash", "gsc_submitted_at")
+    return submit(JobContext(spark, base_dir))
 
 
 def submit(ctx: JobContext) -> DataFrame:
-    """:func:`record_submission` on a job context, which then holds the new table states."""
-    row = ctx.append("sitemap_log", sitemap.submission_row(ctx.tables.sitemap_log, ctx.settings))
+    """:func:`submit_sitemap` on a job context, which then holds the new table states.
+
+    ``urls_stamped`` counts the submitted URLs; the log doesn't keep it.
+    """
+    columns = ["id", "run_type", "ran_at", "gsc_submitted_at", "committed"]
+    row = ctx.checkpoint(sitemap.submission_row(ctx.tables.sitemap_log, ctx.settings))
+    live = sitemap.indexable_urls(ctx.tables.sitemap_urls, ctx.settings).agg(F.count("*").alias("urls_stamped"))
     if not row.isEmpty():
+        ctx.append("sitemap_log", row)
         stamp_live(ctx, "search_console_submitted_at")
-    return row
+    return side_by_side(row.select(*columns), live)
 
 
 def sync_on_publish(ctx: JobContext, published: DataFrame,
@@ -130,11 +135,15 @@ def sitemap_sync_on_publish(spark: SparkSession, base_dir: str) -> DataFrame:
 def sitemap_reconcile(spark: SparkSession, base_dir: str,
                       robots_hash_new: str | None = DEFAULT_ROBOTS_HASH) -> DataFrame:
     """Retires URLs past expiry or whose article expired; rebuilds and logs when any."""
-    ctx = JobContext(spark, base_dir)
+    return reconcile(JobContext(spark, base_dir), robots_hash_new)
+
+
+def reconcile(ctx: JobContext, robots_hash_new: str | None = DEFAULT_ROBOTS_HASH) -> DataFrame:
+    """:func:`sitemap_reconcile` on a job context, which then holds the new table states."""
     t = ctx.tables
     retired = ctx.checkpoint(sitemap.reconcile(t.sitemap_urls, t.published_news, ctx.settings))
-    if retired.limit(1).count() > 0:
-        ctx.commit("sitemap_urls", patch_by_id(t.sitemap_urls, retired.drop("reason")))
+    if not retired.isEmpty():
+        ctx.commit_changes("sitemap_urls", retired.drop("reason"))
         rebuild_and_log(ctx, "reconcile_expired", robots_hash_new)
     return retired.select("news_id", "url", "status", "is_indexable", "reason")
 

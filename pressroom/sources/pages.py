@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from pressroom.functions.text import collapse_spaces, html_unescape
 
-_META = r"(?i)<meta\b[^>]*>"
+# A quoted value may hold a closing bracket.
+_META = r"(?i)<meta\b(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>"
 _OG_PROPERTY = r"(?i)\bproperty\s*=\s*(?:\"og:image\"|'og:image')"
 _CONTENT = r"(?is)\bcontent\s*=\s*(?:\"([^\"]*)\"|'([^']*)')"
-_DROP_ELEMENTS = r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>"
+# Comments, scripts and styles, whichever opens first.
+_DROP = r"(?is)<!--.*?-->|<(script|style)\b[^>]*>.*?</\1\s*>"
 _ARTICLE = r"(?is)<article\b[^>]*>(.*?)</article\s*>"
 _BODY = r"(?is)<body\b[^>]*>(.*?)(?:</body\s*>|$)"
 _TAG = r"(?s)<[^>]*>"
@@ -44,26 +46,16 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     )
 
 
-def og_image(html):
-    metas = F.regexp_extract_all(html, F.lit(_META), 0)
-    og = F.filter(metas, lambda m: m.rlike(_OG_PROPERTY))
-    first = F.get(og, 0)
+def og_image(page):
+    """The share image that a page without comments names."""
+    metas = F.regexp_extract_all(page, F.lit(_META), 0)
+    first = F.get(F.filter(metas, lambda m: m.rlike(_OG_PROPERTY)), 0)
     double_q = F.regexp_extract(first, _CONTENT, 1)
     single_q = F.regexp_extract(first, _CONTENT, 2)
     value = F.when(first.rlike(_CONTENT), F.concat(double_q, single_q))
     return html_unescape(value)
 
 
-def body_text(html):
-    clean = F.regexp_replace(html, _DROP_ELEMENTS, "")
-    article = F.regexp_extract(clean, _ARTICLE, 1)
-    has_article = clean.rlike(_ARTICLE)
-    body = F.when(clean.rlike(_BODY), F.regexp_extract(clean, _BODY, 1))
-    region = F.when(has_article, article).otherwise(body)
-    text = html_unescape(F.regexp_replace(region, _TAG, ""))
-    return collapse_spaces(text)
-
-
 def extract_pages(pages: DataFrame) -> DataFrame:
     """Share image and body text of each URL's latest fetch.
 
@@ -71,9 +63,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """
     latest = latest_fetches(pages)
     ok = (F.col("http_status") == 200) & F.col("html").isNotNull()
-    return latest.select(
-        "url",
-        "http_status",
-        F.when(ok, og_image(F.col("html"))).alias("og_image"),
-        F.when(ok, body_text(F.col("html"))).alias("body_text"),
+    # each step is computed once for the ones after it
+    cleaned = latest.select("url", "http_status", F.when(ok, F.regexp_replace("html", _DROP, "")).alias("page"))
+    region = F.when(F.col("page").rlike(_ARTICLE), F.regexp_extract("page", _ARTICLE, 1)).when(
+        F.col("page").rlike(_BODY), F.regexp_extract("page", _BODY, 1)
     )
+    found = cleaned.select("url", "http_status", og_image(F.col("page")).alias("og_image"), F.regexp_replace(region, _TAG, "").alias("text"))
+    return found.select("url", "http_status", "og_image", collapse_spaces(html_unescape(F.col("text"))).alias("body_text"))

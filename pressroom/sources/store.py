@@ -59,6 +59,10 @@ class SnapshotWriter:
     def path(self, table: str, version: int = 0) -> str:
         return f"{self.root}/{table}/run={self.run_id}/v={version}"
 
+    def latest_path(self, table: str) -> str:
+        """Where this run last wrote ``table``."""
+        return self.path(table, self._versions[table])
+
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Writes ``df`` as the new snapshot of ``table``; returns it read back.
 

@@ -115,8 +115,35 @@ SCHEMAS: dict[str, T.StructType] = {
     "fetched_pages": _schema(
         ("url", _S), ("http_status", T.IntegerType()), ("fetched_at", _TS), ("html", _S)
     ),
+    "dedup_questions": _schema(
+        ("response_id", T.LongType()), ("news_id", _S), ("dup_news_id", _S), ("asked_at", _TS)
+    ),
+    "publish_attempts": _schema(
+        ("attempt_id", T.LongType()),
+        ("news_id", _S),
+        ("run_at", _TS),
+        ("headline_final", _S),
+        ("slug", _S),
+        ("source_url", _S),
+        ("category", _S),
+    ),
+    "reject_reviews": _schema(
+        ("review_id", T.LongType()), ("news_id", _S), ("decision", _S), ("reviewed_at", _TS)
+    ),
 }
 
+SCHEMAS["raw_news_changes"] = T.StructType(
+    _schema(
+        ("change_id", T.LongType()),
+        ("run_at", _TS),
+        ("step", T.IntegerType()),
+        ("op", _S),
+        ("news_id", _S),
+        ("set_columns", T.ArrayType(_S)),
+    ).fields
+    + [f for f in SCHEMAS["raw_news"].fields if f.name != "news_id"]
+)
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"

@@ -99,7 +99,7 @@ def test_a_submission_is_recorded_once(spark, data_root):
     live = {r.news_id for r in sitemap.indexable_urls(t.sitemap_urls, ctx.settings).collect()}
 
     row = sitemap_plan.submit(ctx).collect()[0]
-    assert row.run_type == "gsc_submit" and row.xml_hash == sitemap.last_committed(t.sitemap_log).first().commit_hash
+    assert row.run_type == "gsc_submit" and row.urls_stamped == len(live)
     assert not sitemap.needs_submission(t.sitemap_log).first().needs
     after = {r.news_id: r.search_console_submitted_at for r in t.sitemap_urls.collect()}
     assert after.keys() == before.keys()
