@@ -37,6 +37,7 @@ def latest_replies(responses: DataFrame, stages: tuple[str, ...] | None = None)
         "news_id",
         "stage",
         F.col("top.response_id").alias("response_id"),
+        F.col("top.received_at").alias("received_at"),
         F.col("top.response").alias("response"),
         "n_replies",
     )

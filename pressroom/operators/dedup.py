@@ -214,15 +214,25 @@ def dedup_batch_dominated(pool: DataFrame, settings: Settings) -> DataFrame:
 def dedup_batch_greedy(pool: DataFrame, settings: Settings, checkpoint=None) -> DataFrame:
     """Walking the pool best first, an item is kept unless it matches a kept item.
 
-    The sequential walk is replayed in parallel rounds over the match edges:
-    an undecided item with a kept better neighbour is dropped; one whose
-    better neighbours are all dropped is kept. Each round decides at least
-    the best undecided item, and every round's state is checkpointed so the
-    plan stays short.
     ``dropped_for`` is the best kept item it matches.
     """
+    joined = greedy_walk(batch_match_edges(pool, settings), checkpoint)
+    return pool.select("news_id").join(joined, "news_id", "left").select(
+        "news_id", F.col("joined").isNull().alias("kept"), F.col("joined").alias("dropped_for")
+    )
+
+
+def greedy_walk(edges: DataFrame, checkpoint=None) -> DataFrame:
+    """Items that join an earlier one (news_id, joined), when each joins the first one in order that joined none.
+
+    ``edges`` are the matches, from the earlier to the later item. The
+    sequential walk is replayed in parallel rounds over them: an undecided
+    item with a kept better neighbour is dropped; one whose better neighbours
+    are all dropped is kept. Each round decides at least the best undecided
+    item, and every round's state is checkpointed so the plan stays short.
+    """
     checkpoint = checkpoint or (lambda df: df.checkpoint())
-    edges = checkpoint(batch_match_edges(pool, settings))
+    edges = checkpoint(edges)
     nodes = edges.select(F.col("early").alias("id")).union(edges.select(F.col("late").alias("id")))
     has_better = edges.select(F.col("late").alias("id")).distinct().withColumn("_b", F.lit(True))
     state = checkpoint(
@@ -254,15 +264,12 @@ def dedup_batch_greedy(pool: DataFrame, settings: Settings, checkpoint=None) ->
         )
     kept = state.where(F.col("status") == "K").select(F.col("id").alias("early"))
     dropped = state.where(F.col("status") == "D").select(F.col("id").alias("late"))
-    first_kept = (
+    return (
         edges.join(kept, "early", "left_semi")
         .join(dropped, "late", "left_semi")
         .groupBy("late")
         .agg(F.min(F.struct("early_ord", "early")).alias("m"))
-        .select(F.col("late").alias("news_id"), F.col("m.early").alias("dropped_for"))
-    )
-    return pool.select("news_id").join(first_kept, "news_id", "left").select(
-        "news_id", F.col("dropped_for").isNull().alias("kept"), "dropped_for"
+        .select(F.col("late").alias("news_id"), F.col("m.early").alias("joined"))
     )
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.config import CATEGORIES, Settings
+from pressroom.functions.editorial import BRAZIL_LINK, STRESS
 from pressroom.functions.times import ts
 
 TextModel = Callable[[pd.Series], pd.Series]
@@ -91,33 +92,17 @@ REJECT_CUES = (
 )
 
 
-# Cues of a company in distress, which makes any deal a restructuring.
-STRESS_CUES = (
-    r"pag(ar|amento de|amento aos) (os )?credores|quitar dividas? (vencid|em atraso)|estresse financeiro"
-    r"|dificuldades? financeiras?|dividas? (vencid|em atraso)|calote|inadimplen"
-)
-
-# Cues of foreign parties: countries and nationalities, by word beginnings.
-FOREIGN_CUES = (
-    r"\b(alema|argentin|australi|belg|britanic|canad|chile|chin(a\b|es)|colombi|core(a|i)|dinamar|espanh"
-    r"|estados unidos|eua\b|finland|frances|franca\b|holand|india|ingl|irland|israel|itali|japao|japones"
-    r"|mexic|norte-american|norueg|peru(\b|an)|portug|reino unido|russ(i|o\b|a\b)|suec|suic|turc|turquia)"
-)
-
-
 def _categories(folded: str) -> list[str]:
     """Categories of the text, first choice first; distress outranks a sale or a capital increase."""
     found = [c for c, cue in CATEGORY_CUES.items() if re.search(cue, folded)]
-    if found and found[0] != "insolvencia" and re.search(STRESS_CUES, folded):
+    if found and found[0] != "insolvencia" and re.search(STRESS, folded):
         found = ["reestruturacao", *(c for c in found if c != "reestruturacao")]
     return found
 
 
 def _out_of_scope(folded: str) -> bool:
-    """No concrete event, or one among foreign parties in a text that never names Brazil."""
-    if re.search(REJECT_CUES, folded):
-        return True
-    return re.search(FOREIGN_CUES, folded) is not None and "brasil" not in folded
+    """No concrete event, or one that states no link with Brazil."""
+    return re.search(REJECT_CUES, folded) is not None or re.search(BRAZIL_LINK, folded) is None
 
 
 def keyword_classifier(texts: pd.Series) -> pd.Series:

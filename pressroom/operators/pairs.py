@@ -221,6 +221,41 @@ def titles_within(left: DataFrame, right: DataFrame, trg_min: float, days: int)
     return scored.select("l_id", "r_id", pair_trg().alias("trg")).where(F.col("trg") >= trg_min)
 
 
+def vectors_within(left: DataFrame, right: DataFrame, settings: Settings, sim_min: float, days: int) -> DataFrame:
+    """Pairs (l_id, r_id, sim) of close vectors whose times are at most ``days`` apart, exactly.
+
+    As :func:`cosine_candidates`, but tiles only meet inside neighbouring time
+    slots, so the work grows with the rows and not with their square.
+    """
+    span = days * 86_400_000_000
+
+    def fitting(side: DataFrame, prefix: str) -> DataFrame:
+        return materialize(side.where(F.col(f"{prefix}_norm") > 0)).withColumn(
+            "slot", F.floor(F.unix_micros(f"{prefix}_at") / F.lit(span))
+        )
+
+    left, right = fitting(left, "l"), fitting(right, "r")
+
+    def tiles(side: DataFrame) -> int:
+        fullest = side.groupBy("slot").count().agg(F.max("count")).first()[0] or 0
+        return max(1, math.ceil(fullest / settings.tile_rows))
+
+    n_left, n_right = tiles(left), tiles(right)
+    tile = F.pmod(F.xxhash64("id"), F.lit(n_left).cast("long")), F.pmod(F.xxhash64("id"), F.lit(n_right).cast("long"))
+    lx = left.select(
+        F.col("l_id").alias("id"), F.col("l_vec").alias("v"), F.size("l_vec").alias("dim"),
+        F.explode(F.array(F.col("slot") - 1, F.col("slot"), F.col("slot") + 1)).alias("slot"),
+    ).select("*", tile[0].alias("lt"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_right - 1))).alias("rt"))
+    rx = right.select(F.col("r_id").alias("id"), F.col("r_vec").alias("v"), F.size("r_vec").alias("dim"), "slot").select(
+        "*", tile[1].alias("rt"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_left - 1))).alias("lt")
+    )
+    keys = ("dim", "slot", "lt", "rt")
+    found = lx.groupBy(*keys).cogroup(rx.groupBy(*keys)).applyInPandas(_block_scores(sim_min, False), "l_id string, r_id string")
+    near = F.abs(F.unix_micros("l_at") - F.unix_micros("r_at")) <= F.lit(span)
+    scored = found.where("l_id <> r_id").join(left.drop("slot"), "l_id").join(right.drop("slot"), "r_id").where(near)
+    return scored.select("l_id", "r_id", pair_sim().alias("sim")).where(F.col("sim") >= sim_min)
+
+
 # ------------------------------------------------------------------ scoring
 
 

@@ -81,3 +81,52 @@ def test_submission_is_logged_once(spark, data_root):
     stamped = {r.news_id for r in t.sitemap_urls.collect() if r.search_console_submitted_at == row[0].ran_at}
     assert stamped == live
     assert sitemap_plan.submit(ctx).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_event_coverage_follows_items_in_order(spark, data_root, folder):
+    rows = JobContext(spark, str(data_root / folder)).tables.raw_news.select(
+        "news_id", "created_at", "headline_original", "source_name", "status").collect()
+    openers, events = [], {}
+    grams = {r.news_id: pyref.trigrams(r.headline_original) for r in rows}
+    for r in sorted(rows, key=lambda r: (r.created_at, r.news_id)):
+        mine = grams[r.news_id]
+        for o in openers:
+            theirs = grams[o.news_id]
+            if r.created_at - o.created_at <= timedelta(days=5) and mine and len(mine & theirs) >= 0.55 * len(mine | theirs):
+                events[o.news_id].append(r)
+                break
+        else:
+            openers.append(r)
+            events[r.news_id] = [r]
+    want = {
+        (e, i[0].headline_original, i[0].source_name, i[0].created_at, max(x.created_at for x in i), len(i),
+         len({x.source_name for x in i} - {None}), any(x.status == "published" for x in i))
+        for e, i in events.items()
+    }
+    assert set(map(tuple, audits.event_coverage(spark, str(data_root / folder)).collect())) == want
+
+
+def test_editorial_rules_show_their_evidence(spark):
+    from pressroom.operators.audits import editorial_rule_audit
+
+    # made-up and well-known kinds of headlines, with what the audit should say of them
+    cases = [
+        ("Schneider compra Cognite por US$ 3,1 bi", "ma", [("no_brazil_link", None)]),
+        ("Acme adquire a Globex por US$ 2 bilhões, em Nova York", "ma", [("no_brazil_link", None)]),
+        ("Banco Central decreta liquidação extrajudicial da Sefer", "insolvencia", []),
+        ("Grupo Dolly é alvo de pedido de falência, dívida de R$ 15,75 bi", "insolvencia", []),
+        ("GPS compra 65% do Grupo Aster por meio de controlada", "ma", []),
+        ("Lupin busca comprador para operação brasileira", "desinvestimento", []),
+        ("Acme vende fábrica no Paraná para pagar credores", "desinvestimento", [("stress_elsewhere", ["pagar credores"])]),
+        ("Acme vende fábrica no Paraná para pagar credores", "reestruturacao", []),
+        ("Beta, em dificuldades financeiras, vende unidade", None, [("no_brazil_link", None), ("stress_elsewhere", ["dificuldades financeiras"])]),
+    ]
+    raw = spark.createDataFrame(
+        [(str(i), "approved", h, None, None, tag) for i, (h, tag, _) in enumerate(cases)] + [("x", "rejected", "x", None, None, None)],
+        "news_id string, status string, headline_original string, summary_original string, raw_content string, primary_tag string",
+    )
+    found = {}
+    for r in editorial_rule_audit(raw).collect():
+        found.setdefault(r.news_id, []).append((r.rule, r.evidence))
+    assert found == {str(i): issues for i, (_, _, issues) in enumerate(cases) if issues}

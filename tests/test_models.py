@@ -30,12 +30,14 @@ def test_stand_ins_ask_for_a_link_to_brazil():
     linked = foreign + " e assume a operação no Brasil"
     assert [_reply(models.keyword_classifier, t)["relevante"] for t in (foreign, linked)] == [False, True]
     assert [_reply(models.rule_verifier, t)["relevante_confirmado"] for t in (foreign, linked)] == [False, True]
-    assert _reply(models.keyword_classifier, "TÍTULO: Alfa compra 65% da Beta")["categoria"] == "ma"
+    # no party needs to be named as foreign
+    assert not _reply(models.keyword_classifier, "TÍTULO: Acme adquire a Globex por US$ 2 bilhões, em Nova York")["relevante"]
+    assert _reply(models.keyword_classifier, "TÍTULO: Alfa compra 65% da brasileira Beta")["categoria"] == "ma"
 
 
 def test_distress_decides_the_category():
     # made-up headlines
-    healthy, stressed = "TÍTULO: Alfa vende fábrica para focar portfólio", "TÍTULO: Alfa vende fábrica para pagar credores"
+    healthy, stressed = "TÍTULO: Alfa vende fábrica na Bahia para focar portfólio", "TÍTULO: Alfa vende fábrica na Bahia para pagar credores"
     assert _reply(models.keyword_classifier, healthy)["categoria"] == "desinvestimento"
     assert _reply(models.keyword_classifier, stressed)["categoria"] == "reestruturacao"
     assert _reply(models.rule_verifier, stressed)["categoria_correta"] == "reestruturacao"
