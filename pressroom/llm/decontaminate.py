@@ -20,7 +20,8 @@ from pressroom.sources.store import ship_package
 # Edits allowed per character of an item.
 EDIT_SHARE = 0.05
 
-# Shorter items must stand in a text as they are, and as whole words: an edit could turn them into another phrase.
+# Characters from which on items may be edited. Shorter ones must stand in a text as they are, and as whole words:
+# an edit could turn them into another phrase.
 SHORTEST_EDITED = 32
 
 # Letters of scripts that write words without spaces between them.
@@ -65,9 +66,10 @@ def closest(pattern: str, text: str) -> tuple[int, int]:
 class Matcher:
     """Searches texts for a bounded list of items."""
 
-    def __init__(self, items: list[tuple[object, str]]):
+    def __init__(self, items: list[tuple[object, str]], shortest_edited: int = SHORTEST_EDITED):
         import ahocorasick
 
+        self.shortest_edited = shortest_edited
         self.items = [(key, normalized(text)) for key, text in items]
         self.pieces = ahocorasick.Automaton()
         sources: dict[str, list[tuple[int, int]]] = {}
@@ -84,7 +86,7 @@ class Matcher:
 
     def budget(self, item: int) -> int:
         size = len(self.items[item][1])
-        return int(EDIT_SHARE * size) if size >= SHORTEST_EDITED else 0
+        return int(EDIT_SHARE * size) if size >= self.shortest_edited else 0
 
     def search(self, text: str | None) -> dict[int, tuple[int, int]]:
         """The items that ``text`` holds: their edits, and where the passage ends in the normalized text."""
@@ -100,7 +102,7 @@ class Matcher:
                     continue
                 tried.add((item, start))
                 pattern, budget = self.items[item][1], self.budget(item)
-                if len(pattern) < SHORTEST_EDITED:
+                if len(pattern) < self.shortest_edited:
                     if not _within_word(text, start) and not _within_word(text, end + 1):
                         found[item] = 0, end + 1
                     continue
@@ -113,7 +115,7 @@ class Matcher:
 
 def _passes(benchmark: DataFrame) -> Iterator[list[tuple[object, str]]]:
     """The items, in lists of about ``PASS_CHARS`` characters at most."""
-    items = benchmark.where("text IS NOT NULL").select("item_id", "text")
+    items = benchmark.where("text IS NOT NULL").select(F.col("item_id").cast("string"), "text")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = 2 * total // PASS_CHARS + 1
     for n in range(passes):
@@ -121,9 +123,10 @@ def _passes(benchmark: DataFrame) -> Iterator[list[tuple[object, str]]]:
         yield [tuple(row) for row in part.distinct().collect()]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, shortest_edited: int = SHORTEST_EDITED) -> DataFrame:
     """One row per document and benchmark item that it holds, with the edits between them.
 
+    Items of fewer than ``shortest_edited`` characters are only found unedited.
     ``passage_end`` counts characters of the normalized text. Documents
     without a match have no row, null and empty texts never match, and a
     repeated document row is reported each time.
@@ -131,13 +134,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     kinds = [docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()]
-    schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, edits int, passage_end long"
+    schema = f"doc_id {kinds[0]}, item_id string, edits int, passage_end long"
     out = None
     for items in _passes(benchmark):
         shared = spark.sparkContext.broadcast(items)
 
         def search(parts: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            matcher = Matcher(shared.value)
+            matcher = Matcher(shared.value, shortest_edited)
             for part in parts:
                 rows = [
                     (row, matcher.items[item][0], edits, end)
@@ -145,11 +148,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     for item, (edits, end) in matcher.search(text.as_py()).items()
                 ]
                 row, item, edits, end = zip(*rows) if rows else ((), (), (), ())
-                kind = {"int": pa.int32(), "bigint": pa.int64(), "string": pa.string()}[kinds[1]]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0).take(pa.array(row, pa.int64())),
-                        pa.array(item, kind),
+                        pa.array(item, pa.string()),
                         pa.array(edits, pa.int32()),
                         pa.array(end, pa.int64()),
                     ],
@@ -157,11 +159,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 )
 
         found = docs.select("doc_id", "text").mapInArrow(search, schema)
+        found = found.withColumn("item_id", F.col("item_id").cast(kinds[1]))
         out = found if out is None else out.unionByName(found)
     return out
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, shortest_edited: int = SHORTEST_EDITED) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     spark = docs.sparkSession
     ship_package(spark)
@@ -170,7 +173,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         shared = spark.sparkContext.broadcast(items)
 
         def keep(parts: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            matcher = Matcher(shared.value)
+            matcher = Matcher(shared.value, shortest_edited)
             for part in parts:
                 yield part.filter(pa.array([not matcher.search(t.as_py()) for t in part.column(column)], pa.bool_()))
 

@@ -91,7 +91,7 @@ def _matches(text: Column, pattern: str) -> Column:
                         at.alias("start"),
                         (at + F.length(v)).alias("end"),
                         v.alias("value"),
-                        F.right(F.get(between, i), F.lit(48)).alias("before"),
+                        F.substring_index(F.get(between, i), " ", -4).alias("before"),
                     ),
                 ),
             ),

@@ -281,10 +281,11 @@ def without_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> D
         .select("kept.doc_id", "kept.text_key", "kept.copies")
         .alias("k")
     )
-    named = docs.withColumn("_text_key", F.xxhash64("text")).alias("d")
-    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d._text_key") == F.col("k.text_key"))
-    found = named.join(kept, same).select("d.*", F.col("k.copies").alias("_copies"))
-    once = found.where("_copies = 1")
-    repeated = found.where("_copies > 1").dropDuplicates(["doc_id", "_text_key"])
+    # the document travels as one value, so its columns may have any name
+    whole = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key")).alias("d")
+    same = F.col("d.id").eqNullSafe(F.col("k.doc_id")) & (F.col("d.key") == F.col("k.text_key"))
+    found = whole.join(kept, same).select("document", "id", "key", "copies")
+    once = found.where("copies = 1").select("document.*")
+    repeated = found.where("copies > 1").dropDuplicates(["id", "key"]).select("document.*")
     wordless = docs.where(~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
-    return once.unionByName(repeated).drop("_text_key", "_copies").unionByName(wordless)
+    return once.unionByName(repeated).unionByName(wordless)

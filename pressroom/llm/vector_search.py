@@ -94,7 +94,8 @@ def nearest(embeddings: DataFrame, queries: Column, k: int = 5, scale: int = 256
     Components x count as floor(scale * x). Ties go to the smaller ``vec_id``.
     Every row but the query's own is a candidate, also one that repeats it.
     Rows without a ``vec_id`` or a vector, and vectors with a component that
-    is null or not finite, take no part.
+    is null or not finite, take no part. A shorter vector counts as ending in
+    zeros, so an empty one has a product of 0 with every other.
     """
     ship_package(embeddings.sparkSession)
     bad = F.exists("embedding", lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
@@ -118,7 +119,7 @@ def nearest(embeddings: DataFrame, queries: Column, k: int = 5, scale: int = 256
         names = ["query_row", "query_id", "vec_id", "score"]
         if not len(vectors) or not len(asking):
             return pd.DataFrame(np.zeros((0, 4), np.int64), columns=names)
-        width = max(vectors["vector"].map(len).max(), asking["vector"].map(len).max())
+        width = max(vectors["vector"].map(len).max(), asking["vector"].map(len).max(), 1)
         postings, ids = Postings(_matrix(vectors["vector"], width)), vectors["vec_id"].to_numpy()
         at = {row: i for i, row in enumerate(vectors["row"].tolist())}
         out = []

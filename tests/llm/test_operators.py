@@ -357,7 +357,7 @@ def test_notices_wrapped_over_lines_get_their_label(spark):
     }
     rows = [(name, "some words before\n" * 50 + notice) for name, notice in notices.items()]
     # the words of a notice, but scattered over a long list
-    rows += [("", "\n".join(word + " filler" * 20 for word in licenses.TEMPLATES["unlicense"].split()))]
+    rows += [("", "\n".join(word + " filler" * 20 for word in dict(licenses.TEMPLATES)["unlicense"].split()))]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
     assert {r.doc_id: r.labels for r in found} == {name: name for name, _ in rows}
 
