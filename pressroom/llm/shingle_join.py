@@ -3,11 +3,14 @@
 Two sets that are similar enough must share a token among the first few under
 any order of all tokens. The join uses many orders:
 
-1. Random orders, in groups of three. Sets that have the same first token
-   under all three orders of a group are candidates; the number of groups
-   makes it certain, up to ``MISS``, that a similar pair meets. Candidates
-   are chained into blocks instead of being listed as pairs.
-2. Inside a block, orders that put rare tokens first. A pair is verified only
+1. Random orders, in groups of four. Sets that have the same first token
+   under all four orders of a group meet; the number of groups makes it
+   certain, up to ``MISS``, that a similar pair does.
+2. All those orders together. Sets that meet are candidates if their first
+   tokens agree under so many orders as a similar pair reaches, again up to
+   ``MISS``. Sets that share no more than a common passage fail here.
+   Candidates are chained into blocks instead of being listed as pairs.
+3. Inside a block, orders that put rare tokens first. A pair is verified only
    if it shares prefix tokens under every one of them.
 
 Verified links are reported as a spanning forest, so a family of thousands of
@@ -30,11 +33,17 @@ from pressroom.llm import batches
 from pressroom.llm.components import components
 from pressroom.sources.store import materialize, ship_package
 
-# Chance that two sets just at the threshold are no candidates.
+# Chance that two sets just at the threshold never meet, and that they meet but are no candidates.
 MISS = 1e-10
 
 # Orders that must agree on the first token.
-ORDERS_TOGETHER = 3
+ORDERS_TOGETHER = 4
+
+# Orders whose first tokens are kept, one byte each, to tell candidates from sets that merely meet.
+SKETCH_ORDERS = 96
+
+# Sets that one tile of a large group holds, and about how many sets one call compares.
+TILE_SETS, SETS_TOGETHER = 2_000, 5_000
 
 # Rare-first orders that filter the pairs of a block.
 PREFIX_ORDERS = 3
@@ -78,17 +87,40 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([runs[:0], *sets]), np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
 
 
-def _first_tokens(tokens: np.ndarray, starts: np.ndarray, groups: int) -> np.ndarray:
-    """For each set, one key for each group of orders, made of the first token under each order."""
+def _first_tokens(tokens: np.ndarray, starts: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, one key for each group of orders, and a sketch of one byte for each order.
+
+    Both are made of the first token under each order.
+    """
     keys = np.zeros((len(starts) - 1, groups), np.uint64)
+    sketch = np.zeros((len(starts) - 1, groups * ORDERS_TOGETHER), np.uint8)
     filled = np.flatnonzero(np.diff(starts))
     if len(filled):
         for g in range(groups):
             key = np.full(len(filled), g, np.uint64)
-            for o in range(ORDERS_TOGETHER):
-                key = _mixed(key + np.minimum.reduceat(tokens * _ODD[g * ORDERS_TOGETHER + o], starts[filled]))
+            for o in range(g * ORDERS_TOGETHER, (g + 1) * ORDERS_TOGETHER):
+                first = np.minimum.reduceat(tokens * _ODD[o], starts[filled])
+                sketch[filled, o] = first.astype(np.uint8)
+                key = _mixed(key + first)
             keys[filled, g] = key
-    return keys
+    return keys, np.ascontiguousarray(sketch[:, :SKETCH_ORDERS])
+
+
+def _groups(percent: int) -> int:
+    """Groups of orders until a similar pair has met, up to ``MISS``."""
+    together = (percent / 100) ** ORDERS_TOGETHER
+    return math.ceil(math.log(MISS) / math.log(1 - together)) if percent < 100 else 1
+
+
+def least_agreement(orders: int, percent: int) -> int:
+    """Orders under which the first tokens of similar sets agree at least, up to ``MISS``."""
+    share, below, least = percent / 100, 0.0, 0
+    while least < orders:
+        below += math.comb(orders, least) * share**least * (1 - share) ** (orders - least)
+        if below > MISS:
+            break
+        least += 1
+    return least
 
 
 def _digests(tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +182,7 @@ def _describe(docs: DataFrame, width: int, groups: int) -> DataFrame:
         for part in parts:
             for a, b in batches.slices(part.column(2)):
                 tokens, starts = shingle_sets(part.column(2).slice(a, b - a), width)
-                keys = _first_tokens(tokens, starts, groups).view(np.int64)
+                keys, sketch = _first_tokens(tokens, starts, groups)
                 offsets = pa.array(np.arange(b - a + 1, dtype=np.int32) * groups)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -158,22 +190,94 @@ def _describe(docs: DataFrame, width: int, groups: int) -> DataFrame:
                         part.column(1).slice(a, b - a),
                         pa.array(np.diff(starts)),
                         *map(pa.array, _digests(tokens, starts)),
-                        pa.ListArray.from_arrays(offsets, pa.array(keys.ravel())),
+                        pa.ListArray.from_arrays(offsets, pa.array(keys.view(np.int64).ravel())),
+                        pa.array(map(bytes, sketch), pa.binary()),
                     ],
-                    names=["doc_id", "text_key", "n_shingles", "digest", "digest2", "keys"],
+                    names=["doc_id", "text_key", "n_shingles", "digest", "digest2", "keys", "sketch"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        describe, f"doc_id {kind}, text_key long, n_shingles long, digest long, digest2 long, keys array<long>"
+        describe, f"doc_id {kind}, text_key long, n_shingles long, digest long, digest2 long, keys array<long>, sketch binary"
     )
 
 
+def _distinct_sets(rows: DataFrame) -> DataFrame:
+    """Each different set once, numbered by ``node``, with its smallest doc_id and one document that has it."""
+    return (
+        rows.where("n_shingles > 0")
+        .groupBy("digest", "digest2")
+        .agg(
+            F.min("doc_id").alias("smallest"),
+            F.min(F.struct("text_key", "doc_id")).alias("sample"),
+            *(F.first(c).alias(c) for c in ("n_shingles", "keys", "sketch")),
+        )
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
+def _in_tile_pairs(rows: DataFrame) -> DataFrame:
+    """Each row once for every pair of tiles, ``one`` and ``two``, that it takes part in.
+
+    ``tiles`` says into how many tiles the group of a row is split. A tile
+    meets every other tile of its group; a single tile meets itself.
+    """
+    return (
+        rows.withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .where("tiles = 1 OR tile <> with")
+        .withColumns({"one": F.least("tile", "with"), "two": F.greatest("tile", "with")})
+        .drop("tile", "with", "tiles")
+    )
+
+
+def _agreeing(keys: np.ndarray, sketches: np.ndarray, least: int) -> np.ndarray:
+    """Pairs of positions that connect all sets of one key whose sketches agree in ``least`` places.
+
+    Equal keys stand together. Most sets agree with the first of their key;
+    only the others are compared with every set of the key.
+    """
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    first = np.repeat(starts, np.diff(np.append(starts, len(keys))))
+    near = (sketches == sketches[first]).sum(axis=1) >= least
+    row = np.arange(len(keys))
+    pairs = [np.stack([first, row], axis=1)[near & (row > first)]]
+    label = np.where(near, first, row)
+    for i in np.flatnonzero(~near).tolist():
+        a = first[i]
+        b = np.searchsorted(starts, a, side="right")
+        b = starts[b] if b < len(starts) else len(keys)
+        met = a + np.flatnonzero((sketches[a:b] == sketches[i]).sum(axis=1) >= least)
+        labels, at = np.unique(label[met], return_index=True)
+        joined = met[at[labels != label[i]]]
+        if len(joined):
+            pairs.append(np.stack([np.full(len(joined), i), joined], axis=1))
+            label[a:b][np.isin(label[a:b], labels)] = label[i]
+    return np.concatenate(pairs)
+
+
+def candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes that connect all sets which share a key and have similar sketches."""
+    keyed = sets.select("node", F.explode("keys").alias("key"))
+    met = materialize(keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"))
+    calls = (met.agg(F.sum("members")).first()[0] or 0) // SETS_TOGETHER + 1
+    meeting = keyed.join(met, "key").withColumn("tiles", F.floor((F.col("members") - 1) / TILE_SETS) + 1).drop("members")
+    placed = _in_tile_pairs(meeting).join(sets.select("node", "sketch"), "node")
+    placed = placed.select("node", "sketch", F.xxhash64("key", "one", "two").alias("place"))
+
+    def connect(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["place", "node"], ignore_index=True)
+        sketches = np.frombuffer(b"".join(part["sketch"]), np.uint8).reshape(len(part), -1)
+        pairs = _agreeing(part["place"].to_numpy(), sketches, least_agreement(sketches.shape[1], percent))
+        node = part["node"].to_numpy()
+        return pd.DataFrame({"a": node[pairs[:, 0]], "b": node[pairs[:, 1]]})
+
+    return placed.groupBy(F.pmod("place", F.lit(calls)).alias("call")).applyInPandas(connect, "a long, b long")
+
+
 def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Verified links between different sets, enough to connect each component."""
-    keyed = sets.select("node", F.explode("keys").alias("key"))
-    met = keyed.groupBy("key").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last")
-    blocks = components(keyed.join(met, "key").where("node > lead").select("node", "lead"))
+    blocks = components(candidates(sets, percent))
     members = blocks.join(sets.select("node", "sample", "n_shingles", "digest", "digest2"), "node")
     tiles = members.groupBy("root").agg(F.floor(F.sum("n_shingles") / TILE_TOKENS + 1).alias("tiles"))
     members = materialize(
@@ -201,15 +305,7 @@ def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFr
         .mapInArrow(sets_again, "digest long, digest2 long, shingles binary")
         .dropDuplicates(["digest", "digest2"])
     )
-    # tile t of a block meets every other tile of it; a block of one tile meets itself
-    tile = F.pmod(F.xxhash64("node"), F.col("tiles"))
-    placed = (
-        members.join(shingles, ["digest", "digest2"])
-        .select("root", "node", "shingles", tile.alias("tile"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("with"), "tiles")
-        .where("tiles = 1 OR tile <> with")
-        .withColumns({"one": F.least("tile", "with"), "two": F.greatest("tile", "with")})
-        .select("root", "one", "two", "node", "shingles")
-    )
+    placed = _in_tile_pairs(members.join(shingles, ["digest", "digest2"]).select("root", "node", "shingles", "tiles"))
 
     def link(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("node", ignore_index=True)
@@ -225,27 +321,15 @@ def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFr
 def _classified(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """doc_id, text_key, n_shingles, root and component_id of every row; the root numbers the component."""
     ship_package(docs.sparkSession)
-    together = (percent / 100) ** ORDERS_TOGETHER
-    groups = math.ceil(math.log(MISS) / math.log(1 - together)) if percent < 100 else 1
-    rows = materialize(_describe(docs, width, groups))
-    sets = materialize(
-        rows.where("n_shingles > 0")
-        .groupBy("digest", "digest2")
-        .agg(
-            F.min("doc_id").alias("smallest"),
-            F.min(F.struct("text_key", "doc_id")).alias("sample"),
-            F.first("n_shingles").alias("n_shingles"),
-            F.first("keys").alias("keys"),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
-    )
+    rows = materialize(_describe(docs, width, _groups(percent)))
+    sets = materialize(_distinct_sets(rows))
     roots = materialize(components(_links(docs, sets, width, percent)))
     joined = sets.select("digest", "digest2", "node", "smallest").join(roots, "node", "left")
     joined = joined.withColumn("root", F.coalesce("root", "node"))
     least = joined.groupBy("root").agg(F.min("smallest").alias("component_id"))
     of_set = joined.join(least, "root").select("digest", "digest2", "root", "component_id")
     return (
-        rows.drop("keys")
+        rows.drop("keys", "sketch")
         .join(of_set, ["digest", "digest2"], "left")
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
         .select("doc_id", "text_key", "n_shingles", "root", "component_id")
