@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressroom.config import Settings
 from pressroom.functions.text import xml_escape
 from pressroom.functions.times import ts, utc_iso_seconds
-from pressroom.operators.ranking import global_position, side_by_side
+from pressroom.operators.ranking import side_by_side
 from pressroom.sources.tables import SCHEMAS
 
 XML_HEAD = (
@@ -17,6 +22,12 @@ XML_HEAD = (
 )
 XML_TAIL = "</urlset>"
 
+# The smallest parts, by hash, that the sitemap splits into; a power of two.
+BUCKETS = 1 << 16
+
+# Entries that are joined before the whole sitemap is hashed.
+PIECE_URLS = 100
+
 LOG_RUN_TYPES = ("sync_on_publish", "reconcile_expired")
 
 
@@ -54,36 +65,70 @@ def _render(group_cols: list[str], entries: DataFrame) -> DataFrame:
     )
 
 
-def build_sitemap(urls: DataFrame, settings: Settings, checkpoint=None) -> DataFrame:
+def _shards(live: DataFrame, size: int) -> DataFrame:
+    """``bucket`` and ``shard`` of every bucket of URLs.
+
+    All URLs make one shard; one with more than ``size`` URLs splits in two by
+    the next bit of the bucket, and so on. A shard keeps its number until it
+    splits itself. There are at most ``BUCKETS`` rows.
+    """
+    counts = live.groupBy("bucket").agg(F.count(F.lit(1)).alias("urls"))
+    levels = F.sequence(F.lit(0), F.lit(BUCKETS.bit_length() - 1))
+    parts = counts.withColumn("level", F.explode(levels)).withColumn("parts", F.expr("shiftleft(1, level)"))
+    parts = parts.withColumn("shard", (F.col("parts") - 1 + F.pmod("bucket", "parts")).cast("int"))
+    small = parts.groupBy("shard").agg(F.sum("urls").alias("urls")).where(
+        (F.col("urls") <= size) | (F.col("shard") >= BUCKETS - 1)
+    )
+    # shards of a split have higher numbers than the shard they come from
+    return parts.join(small.select("shard"), "shard").groupBy("bucket").agg(F.min("shard").alias("shard"))
+
+
+def build_sitemap(urls: DataFrame, settings: Settings) -> DataFrame:
     """The sitemap in shards of at most ``sitemap_shard_size`` URLs.
 
-    URLs are numbered in URL order and cut into consecutive shards, so the
-    shards depend only on the set of URLs, never on row order.
+    A hash of the URL decides its shard, so the shards do not depend on row
+    order, and a new URL changes one shard alone; when that shard is full, it
+    splits in two. Shard numbers have gaps after a split. Only URLs that share
+    one of the ``BUCKETS`` smallest parts, as copies of one URL do, never split.
     """
     live = indexable_urls(urls, settings).withColumn("entry", _entry())
-    numbered = global_position(live, [F.col("url").asc(), F.col("news_id").asc()], "_pos", checkpoint)
-    sharded = numbered.withColumn(
-        "shard", F.floor((F.col("_pos") - 1) / settings.sitemap_shard_size).cast("int")
-    )
+    live = live.withColumn("bucket", F.pmod(F.xxhash64("url"), F.lit(BUCKETS)).cast("int"))
+    sharded = live.join(F.broadcast(_shards(live, settings.sitemap_shard_size)), "bucket")
     return _render(["shard"], sharded).select("shard", "url_count", "xml", "xml_hash")
 
 
-def sitemap_document(urls: DataFrame, settings: Settings) -> DataFrame:
-    """The whole sitemap as one document: one row (url_count 0 when empty).
+def sitemap_hash(urls: DataFrame, settings: Settings) -> DataFrame:
+    """``new_hash``: the hash of the whole sitemap as one document, which is never built.
 
-    The sitemap lists only live articles (their lifetime is 30 days), so its
-    size is bounded by the publication rate, not by the history.
+    Tasks sort the entries by range and join neighbours to pieces; one task
+    then hashes the pieces in order as they stream by, in constant memory.
     """
-    live = indexable_urls(urls, settings).withColumn("entry", _entry()).withColumn("_g", F.lit(0))
-    doc = _render(["_g"], live)
-    empty = urls.sparkSession.range(1).select(F.lit(0).alias("_g"))
-    out = empty.join(doc, "_g", "left")
-    xml = F.coalesce(F.col("xml"), F.lit(XML_HEAD + XML_TAIL))
-    return out.select(
-        F.coalesce(F.col("url_count"), F.lit(0)).alias("url_count"),
-        xml.alias("xml"),
-        F.sha2(xml, 256).alias("xml_hash"),
+    live = indexable_urls(urls, settings).select("url", _entry().alias("entry")).where(F.col("entry").isNotNull())
+    ordered = live.repartitionByRange("url").sortWithinPartitions("url", "entry")
+
+    def join_neighbours(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        done = 0
+        for part in parts:
+            piece = done + np.arange(len(part)) // PIECE_URLS
+            joined = part.groupby(["range", piece])["entry"].agg("".join)
+            yield joined.rename_axis(["range", "piece"]).reset_index()
+            done += len(joined)
+
+    def digest(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        whole = hashlib.sha256(XML_HEAD.encode())
+        for part in parts:
+            for entries in part["entry"]:
+                whole.update(entries.encode())
+        whole.update(XML_TAIL.encode())
+        yield pd.DataFrame({"new_hash": [whole.hexdigest()]})
+
+    pieces = ordered.select(F.spark_partition_id().alias("range"), "entry").mapInPandas(
+        join_neighbours, "range int, piece long, entry string"
     )
+    hashed = pieces.repartition(1).sortWithinPartitions("range", "piece").mapInPandas(digest, "new_hash string")
+    # an empty sitemap may have no task to hash it
+    empty = hashlib.sha256((XML_HEAD + XML_TAIL).encode()).hexdigest()
+    return hashed.agg(F.coalesce(F.max("new_hash"), F.lit(empty)).alias("new_hash"))
 
 
 def last_committed(log: DataFrame) -> DataFrame:
@@ -103,7 +148,7 @@ def last_committed(log: DataFrame) -> DataFrame:
 def detect_changes(urls: DataFrame, log: DataFrame, robots_hash_new: str | None,
                    settings: Settings) -> DataFrame:
     """Whether the rebuilt sitemap and robots file differ from the last committed ones."""
-    doc = sitemap_document(urls, settings).select(F.col("xml_hash").alias("new_hash"))
+    doc = sitemap_hash(urls, settings)
     last = last_committed(log)
     robots = F.lit(robots_hash_new).cast("string")
     joined = side_by_side(doc, last)

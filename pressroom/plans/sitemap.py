@@ -23,7 +23,7 @@ def indexable_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_sitemap(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sitemap XML in shards with counts and hashes."""
     ctx = JobContext(spark, base_dir)
-    return sitemap.build_sitemap(ctx.tables.sitemap_urls, ctx.settings, ctx.checkpoint)
+    return sitemap.build_sitemap(ctx.tables.sitemap_urls, ctx.settings)
 
 
 def detect_changes(spark: SparkSession, base_dir: str, robots_hash_new: str | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ def rebuild_and_log(ctx: JobContext, run_type: str, robots_hash_new: str | None)
                         robots_hash_new, s)
     )
     if row.where(F.col("committed")).limit(1).count() > 0:
-        ctx.commit("sitemap_files", sitemap.build_sitemap(t.sitemap_urls, s, ctx.checkpoint))
+        ctx.commit("sitemap_files", sitemap.build_sitemap(t.sitemap_urls, s))
         stamp_live(ctx, "sitemap_included_at")
     ctx.append("sitemap_log", row)
     return row

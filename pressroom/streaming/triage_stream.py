@@ -1,13 +1,13 @@
 """Triage decisions applied continuously as model replies arrive.
 
-The stream keeps the reply in force per (news_id, stage) with Spark's
-stateful streaming aggregation: the state store holds the highest
-(attempt, received_at, response_id) reply of every key, and in update mode
-each micro-batch emits only the keys whose reply changed. ``foreachBatch``
-writes those replies as the batch's change set and the decisions of the
-items they touch as the batch's raw_news patch. The maximum per key is
-associative and idempotent, so any arrival order, batch split or replay
-ends with the decisions of the batch triage over the whole reply table.
+The stream keeps the replies in force of every item with Spark's stateful
+streaming aggregation: the state store holds, for each stage of triage, the
+reply with the highest (attempt, received_at, response_id). In update mode a
+micro-batch emits all replies of the items it changed, so ``foreachBatch``
+decides these items without reading anything back, and writes the decisions
+as the batch's patch. The maximum is associative and idempotent, so any
+arrival order, batch split or replay ends with the decisions of the batch
+triage over the whole reply table.
 """
 
 from __future__ import annotations
@@ -17,30 +17,32 @@ from pyspark.sql import functions as F
 
 from pressroom.operators import triage
 from pressroom.plans.context import JobContext
+from pressroom.sources.store import materialize
 from pressroom.sources.tables import SCHEMAS, stream_path
 from pressroom.streaming import progress
 from pressroom.streaming.ingest_stream import ROCKSDB
 
+STAGES = ("triagem", "verifica")
+
 REPLY_COLUMNS = [f.name for f in SCHEMAS["llm_responses"].fields]
 
 
-def in_force(batch_or_changes: DataFrame) -> DataFrame:
-    """Rows of the reply in force per (news_id, stage) from emitted aggregates."""
-    return batch_or_changes.select("news_id", "stage", "_r.*").select(*REPLY_COLUMNS)
+def replies_in_force(items: DataFrame) -> DataFrame:
+    """One row per reply from the emitted state: a column for each stage of an item."""
+    stages = F.explode(F.array(*(F.struct(F.lit(s).alias("stage"), F.col(s).alias("reply")) for s in STAGES)))
+    rows = items.select("news_id", stages.alias("s")).where(F.col("s.reply").isNotNull())
+    return rows.select("news_id", "s.stage", "s.reply.*").select(*REPLY_COLUMNS)
 
 
-def current_replies(spark: SparkSession, changes_root: str) -> DataFrame:
-    """The reply in force per key over all change sets (empty before the first)."""
-    changes = progress.all_changes(spark, changes_root)
-    if changes is None:
-        return spark.createDataFrame([], SCHEMAS["llm_responses"])
-    best = changes.groupBy("news_id", "stage").agg(
-        F.max(F.struct("attempt", "received_at", "response_id")).alias("_best")
-    )
-    keyed = changes.join(best, ["news_id", "stage"])
-    return keyed.where(F.struct("attempt", "received_at", "response_id") == F.col("_best")).select(
-        *REPLY_COLUMNS
-    ).dropDuplicates(["news_id", "stage"])
+def latest_decisions(spark: SparkSession, patch_root: str, raw: DataFrame) -> DataFrame:
+    """The last decision on every awaiting item; items without any reply go on waiting."""
+    items = triage.awaiting(raw)
+    patches = progress.all_changes(spark, patch_root)
+    if patches is None:
+        return triage.undecided(items)
+    last = patches.groupBy("news_id").agg(F.max("batch_id").alias("batch_id"))
+    decided = patches.join(last, ["news_id", "batch_id"]).drop("batch_id").join(items, "news_id", "left_semi")
+    return decided.unionByName(triage.undecided(items.join(last, "news_id", "left_anti")))
 
 
 def triage_stream(spark: SparkSession, base_dir: str, source: str | None = None,
@@ -48,42 +50,38 @@ def triage_stream(spark: SparkSession, base_dir: str, source: str | None = None,
     """Runs the stream over the available replies; returns the decisions of the awaiting items.
 
     Progress lives in the shared folder (``pressroom.stream.root`` when set):
-    the stream checkpoint with its state store, one change set of replies and
-    one raw_news patch per micro-batch. A rerun over the same tables folder resumes.
+    the stream checkpoint with its state store and one patch of decisions per
+    micro-batch. A rerun over the same tables folder resumes. A reply answers a
+    request about an item, so the item is in raw_news before its replies come.
     """
     ctx = JobContext(spark, base_dir)
     t, s = ctx.tables, ctx.settings
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    root = progress.stream_root(spark, ctx.writer.root, "triage", base_dir)
-    changes_root, patch_root = f"{root}/replies", f"{root}/raw_news_patch"
+    root = progress.stream_root(spark, ctx.writer.root, "triage_items", base_dir)
+    patch_root = f"{root}/raw_news_patch"
 
     replies = (
         spark.readStream.schema(SCHEMAS["llm_responses"])
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(source or stream_path(base_dir, "llm_responses"))
     )
-    winners = replies.groupBy("news_id", "stage").agg(
-        F.max(F.struct("attempt", "received_at", "response_id", "model", "response")).alias("_r")
+    order = ("attempt", "received_at", "response_id", "model", "response")
+    in_force = replies.where(F.col("stage").isin(*STAGES)).groupBy("news_id").agg(
+        *(F.max(F.when(F.col("stage") == stage, F.struct(*order))).alias(stage) for stage in STAGES)
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        changed = in_force(batch.withColumn("_r", F.struct(
-            F.col("_r.response_id").alias("response_id"), F.col("_r.model").alias("model"),
-            F.col("_r.attempt").alias("attempt"), F.col("_r.received_at").alias("received_at"),
-            F.col("_r.response").alias("response"))))
-        progress.write_state(changed, changes_root, batch_id)
-        touched = changed.select("news_id").distinct()
-        replies_now = current_replies(spark, changes_root).join(touched, "news_id", "left_semi")
-        decisions = triage.triage_decisions(t.raw_news.join(touched, "news_id", "left_semi"),
-                                            replies_now, t.sieve_terms, s)
-        progress.write_state(decisions, patch_root, batch_id)
+        changed = materialize(replies_in_force(batch))
+        items = t.raw_news.join(changed.select("news_id"), "news_id", "left_semi")
+        decisions = triage.triage_decisions(items, changed, t.sieve_terms, s)
+        progress.write_state(decisions.withColumn("batch_id", F.lit(batch_id).cast("long")), patch_root, batch_id)
 
     query = (
-        winners.writeStream.outputMode("update")
+        in_force.writeStream.outputMode("update")
         .foreachBatch(each)
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return triage.triage_decisions(t.raw_news, current_replies(spark, changes_root), t.sieve_terms, s)
+    return latest_decisions(spark, patch_root, t.raw_news)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
 
 from pyspark.sql import functions as F
 
@@ -54,7 +56,32 @@ def test_same_urls_in_another_order_hash_the_same(spark):
     assert "&amp;y" in ha[0][2]
     small = Settings(sitemap_shard_size=7)
     shards = sitemap.build_sitemap(a, small).collect()
-    assert sorted(r.url_count for r in shards) == [6, 7, 7]
+    assert max(r.url_count for r in shards) <= 7 and sum(r.url_count for r in shards) == 20
+    assert sorted(re.findall("<loc>[^<]*", "".join(r.xml for r in shards))) == re.findall("<loc>[^<]*", ha[0][2])
+
+
+def test_a_new_url_changes_one_shard(spark):
+    small = Settings(sitemap_shard_size=7)
+    rows = [(f"n{i}", f"https://portal.example/noticias/ma/y-{i}", "published", True,
+             AS_OF + dt.timedelta(days=1), AS_OF) for i in range(41)]
+    schema = ("news_id string, url string, status string, is_indexable boolean, expires_at timestamp, "
+              "lastmod timestamp")
+    before, after = ({r.shard: r.xml_hash for r in sitemap.build_sitemap(spark.createDataFrame(part, schema), small).collect()}
+                     for part in (rows[:40], rows))
+    # the shard that takes the URL changes, or it splits and is gone
+    assert len(before.items() - after.items()) == 1
+
+
+def test_the_hash_of_the_whole_sitemap_needs_no_document(spark, monkeypatch):
+    monkeypatch.setattr(sitemap, "PIECE_URLS", 3)
+    rows = [(f"n{i}", f"https://portal.example/é-{i % 45}", "published", True,
+             AS_OF + dt.timedelta(days=1), AS_OF - dt.timedelta(hours=i)) for i in range(50)]
+    schema = ("news_id string, url string, status string, is_indexable boolean, expires_at timestamp, "
+              "lastmod timestamp")
+    for urls in (spark.createDataFrame(rows, schema).repartition(6), spark.createDataFrame([], schema)):
+        whole = [r.xml_hash for r in sitemap.build_sitemap(urls, Settings()).collect()]
+        empty = hashlib.sha256((sitemap.XML_HEAD + sitemap.XML_TAIL).encode()).hexdigest()
+        assert sitemap.sitemap_hash(urls, Settings()).first().new_hash == (whole or [empty])[0]
 
 
 def test_expire_run_then_reconcile_converges(spark, data_root):
