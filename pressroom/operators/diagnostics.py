@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ from pressroom.functions.replies import (
 )
 from pressroom.functions.times import ts
 from pressroom.operators.pairs import all_pairs, pair_side
-from pressroom.operators.ranking import global_position, side_by_side
+from pressroom.operators.ranking import side_by_side
 from pressroom.operators.sizing import restrict_to
 
 
@@ -73,30 +77,42 @@ def recent_pairs(published: DataFrame, settings: Settings) -> DataFrame:
     return all_pairs(side)
 
 
-def exact_percentiles(values: DataFrame, col: str, fractions: dict[str, float],
-                      checkpoint=None) -> DataFrame:
-    """Continuous (interpolating) percentiles computed exactly without one-task buffers.
+# Bins for each unit of a score.
+SCORE_BINS = 10_000
+
 
-    Values are sorted by a range-partitioned sort and numbered; only the order
-    statistics around each fraction are read back. One row, nulls when empty.
+def exact_distribution(scores: DataFrame, col: str, fractions: dict[str, float]) -> DataFrame:
+    """Mean (``media``), maximum (``maximo``) and exact interpolating percentiles of scores from -1 to 1.
+
+    One pass counts the scores of each bin; a second one counts equal scores in
+    the few bins that hold a percentile. Scores are neither stored nor sorted
+    as a whole, and a score that very many rows have is one row here. The bins,
+    at most two for each unit of ``SCORE_BINS``, are read back. One row, nulls
+    when there are no scores.
     """
-    v = values.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
-    numbered = global_position(v, [F.col("v").asc()], "pos", checkpoint)
-    n = numbered.agg(F.count(F.lit(1)).alias("n"))
-    out = n
-    for name, p in fractions.items():
-        rank = (F.col("n") - 1) * F.lit(p) + 1
-        lo_pos, hi_pos = F.floor(rank), F.ceil(rank)
-        need = numbered.join(F.broadcast(n), how="inner").where(
-            (F.col("pos") == lo_pos) | (F.col("pos") == hi_pos)
-        )
-        picked = need.agg(
-            F.max(F.when(F.col("pos") == lo_pos, F.col("v"))).alias("lo"),
-            F.max(F.when(F.col("pos") == hi_pos, F.col("v"))).alias("hi"),
-            F.first(rank - lo_pos).alias("frac"),
-        ).select((F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("frac")).alias(name))
-        out = side_by_side(out, picked)
-    return out.drop("n")
+    v = scores.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
+    v = v.withColumn("bin", F.floor(F.col("v") * SCORE_BINS))
+    bins = v.groupBy("bin").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("v").alias("total"), F.max("v").alias("top")
+    ).orderBy("bin").collect()
+    row: dict[str, float | None] = dict.fromkeys(("media", "maximo", *fractions))
+    if bins:
+        ends = list(accumulate(r.n for r in bins))
+        ranks = {name: (ends[-1] - 1) * p for name, p in fractions.items()}
+        wanted = {place for rank in ranks.values() for place in (math.floor(rank), math.ceil(rank))}
+        held = [(bins[i].bin, place - (ends[i] - bins[i].n), place)
+                for place in sorted(wanted) for i in (bisect_right(ends, place),)]
+        places = v.sparkSession.createDataFrame(held, "bin long, nth long, place long")
+        counts = v.where(F.col("bin").isin(sorted({h[0] for h in held}))).groupBy("bin", "v").agg(
+            F.count(F.lit(1)).alias("n")
+        ).withColumn("upto", F.sum("n").over(Window.partitionBy("bin").orderBy("v")))
+        found = counts.join(F.broadcast(places), "bin").where("nth >= upto - n AND nth < upto")
+        at = {r.place: r.v for r in found.select("place", "v").collect()}
+        row |= {"media": sum(r.total for r in bins) / ends[-1], "maximo": bins[-1].top}
+        for name, rank in ranks.items():
+            low, high = at[math.floor(rank)], at[math.ceil(rank)]
+            row[name] = low + (high - low) * (rank - math.floor(rank))
+    return v.sparkSession.createDataFrame([tuple(row.values())], ", ".join(f"{c} double" for c in row))
 
 
 def round3(c: Column) -> Column:
@@ -104,22 +120,14 @@ def round3(c: Column) -> Column:
     return F.round(c.cast("decimal(38,18)"), 3).cast("double")
 
 
-def cosine_distribution(published: DataFrame, settings: Settings, checkpoint=None) -> DataFrame:
-    pairs = recent_pairs(published, settings).where(F.col("sim").isNotNull())
-    pairs = checkpoint(pairs) if checkpoint else pairs
-    stats = pairs.agg(F.avg("sim").alias("media"), F.max("sim").alias("maximo"))
-    pct = exact_percentiles(pairs, "sim", {"p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99},
-                            checkpoint)
-    row = side_by_side(stats, pct)
+def cosine_distribution(published: DataFrame, settings: Settings) -> DataFrame:
+    row = exact_distribution(recent_pairs(published, settings), "sim",
+                             {"p50": 0.5, "p90": 0.9, "p95": 0.95, "p99": 0.99})
     return row.select(*[round3(F.col(c)).alias(c) for c in ("media", "p50", "p90", "p95", "p99", "maximo")])
 
 
-def trigram_distribution(published: DataFrame, settings: Settings, checkpoint=None) -> DataFrame:
-    pairs = recent_pairs(published, settings)
-    pairs = checkpoint(pairs) if checkpoint else pairs
-    stats = pairs.agg(F.max("trg").alias("maximo"))
-    pct = exact_percentiles(pairs, "trg", {"p90": 0.9, "p99": 0.99}, checkpoint)
-    row = side_by_side(pct, stats)
+def trigram_distribution(published: DataFrame, settings: Settings) -> DataFrame:
+    row = exact_distribution(recent_pairs(published, settings), "trg", {"p90": 0.9, "p99": 0.99})
     return row.select(*[round3(F.col(c)).alias(c) for c in ("p90", "p99", "maximo")])
 
 
