@@ -78,6 +78,7 @@ class Settings:
     materiality_weight: float = 0.4
     fallback_score: float = 50.0
     edition_zone: str = "America/Sao_Paulo"
+    edition_hour: int = 7
     # lifecycle and sitemap
     lifetime_days: int = 30
     base_url: str = "https://portal.example"

@@ -23,6 +23,11 @@ def wall_clock(col: Column, zone: str) -> Column:
     return F.convert_timezone(F.current_timezone(), F.lit(zone), col.cast("timestamp_ntz"))
 
 
+def instant(wall: Column, zone: str) -> Column:
+    """The instant at which clocks in ``zone`` show a zone-free date-time."""
+    return F.convert_timezone(F.lit(zone), F.current_timezone(), wall).cast("timestamp")
+
+
 def local_date(col: Column, zone: str) -> Column:
     return F.to_date(wall_clock(col, zone))
 

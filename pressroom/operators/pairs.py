@@ -256,6 +256,20 @@ def vectors_within(left: DataFrame, right: DataFrame, settings: Settings, sim_mi
     return scored.select("l_id", "r_id", pair_sim().alias("sim")).where(F.col("sim") >= sim_min)
 
 
+def matches_within(df: DataFrame, title_col: str, at_col: str, settings: Settings) -> DataFrame:
+    """Pairs (l_id, r_id) of rows that tell the same and are at most the dedup window apart.
+
+    They match by vector or by headline, as in the dedup of the day's pool.
+    Each pair comes both ways round, and twice if it matches by both.
+    """
+    left = pair_side(df, "l", "news_id", "embedding", title_col, at_col).withColumnRenamed(f"l_{at_col}", "l_at")
+    right = left.select([F.col(c).alias("r_" + c[2:]) for c in left.columns])
+    days = settings.dedup_window_days
+    titles = titles_within(left.select("l_id", "l_tri", "l_at"), right.select("r_id", "r_tri", "r_at"), settings.trgm_high, days)
+    vectors = vectors_within(left.drop("l_tri"), right.drop("r_tri"), settings, settings.sim_high, days)
+    return titles.select("l_id", "r_id").unionByName(vectors.select("l_id", "r_id"))
+
+
 # ------------------------------------------------------------------ scoring
 
 

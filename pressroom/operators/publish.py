@@ -81,12 +81,17 @@ def select_top(items: DataFrame, tiers: DataFrame, settings: Settings) -> DataFr
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*edition_order())))
 
 
-def daily_top3_replay(raw: DataFrame, tiers: DataFrame, settings: Settings) -> DataFrame:
-    """The gate-and-top-k choice replayed for every edition date (São Paulo calendar)."""
-    items = raw.where(
+def past_contenders(raw: DataFrame, settings: Settings) -> DataFrame:
+    """Items above the gate that are or were in the running for an edition."""
+    return raw.where(
         F.col("status").isin("approved", "published")
         | F.col("qa_flags").startswith("rejected_nao_top3")
     ).where(clears_gate(settings))
+
+
+def daily_top3_replay(raw: DataFrame, tiers: DataFrame, settings: Settings) -> DataFrame:
+    """The gate-and-top-k choice replayed for every edition date (São Paulo calendar)."""
+    items = past_contenders(raw, settings)
     dated = with_source_tier(items, tiers).withColumn(
         "edition_date", local_date(F.col("created_at"), settings.edition_zone)
     )
