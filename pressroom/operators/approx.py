@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from pressroom.config import Settings
-from pressroom.operators.pairs import score_candidates, title_candidates
+from pressroom.operators.pairs import score_candidates, title_matches
 
 SEED = 20_260_304
 
@@ -69,7 +69,7 @@ def approx_similar_pairs(left: DataFrame, right: DataFrame, settings: Settings,
                          trg_min: float, bands: int = 100, bits: int = 10) -> DataFrame:
     """Qualifying pairs among hashed cosine candidates and all title candidates."""
     cands = _cosine_candidates(left, right, bands, bits).unionByName(
-        title_candidates(left, right, settings, trg_min)
+        title_matches(left, right, settings, trg_min)
     )
     return score_candidates(cands, left, right, sim_min, trg_min)
 

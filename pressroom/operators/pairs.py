@@ -14,6 +14,7 @@ with the column expressions of :mod:`pressroom.functions.similarity`:
   ordered rarest first; two sets with Jaccard >= t share a trigram among the
   first ``|x| - ceil(t |x|) + 1`` of each, so an equi-join on those prefix
   trigrams finds every title match, while rare trigrams keep it selective.
+  Repeated headlines take part once.
 
 Norms and trigram sets are computed once per row, and long text never
 enters a join.
@@ -196,6 +197,41 @@ def title_candidates(left: DataFrame, right: DataFrame, settings: Settings, trg_
     return pairs
 
 
+def _headline_key(prefix: str) -> Column:
+    """The same for all headlines with the same trigrams."""
+    return F.md5(F.concat_ws(",", F.col(f"{prefix}_tri").cast("array<string>")))
+
+
+def _headlines(side: DataFrame, prefix: str) -> DataFrame:
+    """Every headline of a side once, under its key as ``_id``."""
+    keyed = side.where(F.size(f"{prefix}_tri") > 0).select(_headline_key(prefix).alias(f"{prefix}_id"), f"{prefix}_tri")
+    return keyed.groupBy(f"{prefix}_id").agg(F.first(f"{prefix}_tri").alias(f"{prefix}_tri"))
+
+
+def title_matches(left: DataFrame, right: DataFrame, settings: Settings, trg_min: float,
+                  self_join: bool = False) -> DataFrame:
+    """Pairs (l_id, r_id) whose trigram similarity reaches ``trg_min``, exactly.
+
+    Headlines that many rows repeat are compared once; each match then stands
+    for the rows that have the two headlines. In a self join each unordered
+    pair comes once, oriented ``l_id < r_id``.
+    """
+    lh = _headlines(left, "l")
+    rh = lh.withColumnsRenamed({"l_id": "r_id", "l_tri": "r_tri"}) if self_join else _headlines(right, "r")
+    alike = title_candidates(lh, rh, settings, trg_min, self_join).distinct()
+    alike = alike.join(lh, "l_id").join(rh, "r_id").where(pair_trg() >= trg_min)
+    alike = alike.select(F.col("l_id").alias("l_key"), F.col("r_id").alias("r_key"))
+    if self_join:
+        alike = alike.unionByName(lh.select(F.col("l_id").alias("l_key"), F.col("l_id").alias("r_key")))
+    pairs = alike.join(left.select("l_id", _headline_key("l").alias("l_key")), "l_key").join(
+        right.select("r_id", _headline_key("r").alias("r_key")), "r_key"
+    )
+    if self_join:
+        once = (F.col("l_key") != F.col("r_key")) | (F.col("l_id") < F.col("r_id"))
+        return pairs.where(once).select(F.least("l_id", "r_id").alias("l_id"), F.greatest("l_id", "r_id").alias("r_id"))
+    return pairs.select("l_id", "r_id")
+
+
 def titles_within(left: DataFrame, right: DataFrame, trg_min: float, days: int) -> DataFrame:
     """Pairs (l_id, r_id, trg) of similar titles whose times are at most ``days`` apart, exactly.
 
@@ -301,37 +337,79 @@ def similar_pairs(left: DataFrame, right: DataFrame, settings: Settings, sim_min
         right = materialize(right)
     n_left = left.count()
     n_right = n_left if ordered else right.count()
-    titles = title_candidates(left, right, settings, trg_min, self_join=ordered).distinct()
-    # title candidates are checked on trigrams alone before full scoring
-    title_hits = (
-        titles.join(left.select("l_id", "l_tri"), "l_id")
-        .join(right.select("r_id", "r_tri"), "r_id")
-        .where(pair_trg() >= trg_min)
-        .select("l_id", "r_id")
-    )
     cands = cosine_candidates(left, right, settings, sim_min, self_join=ordered,
                               sizes=(n_left, n_right)).unionByName(
-        title_hits
+        title_matches(left, right, settings, trg_min, self_join=ordered)
     )
     return score_candidates(cands, left, right, sim_min, trg_min)
 
 
+# Rows in a tile of the all-pairs work: a task holds the scores of two tiles, their square.
+_PAIR_TILE = 1000
+# Trigrams compared at once (bounds the incidence matrices).
+_PAIR_TRIGRAMS = 4096
+
+
+def _tile_cosines(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    """Cosine of every row of one tile with every row of another; NaN where there is none."""
+    out = np.full((len(left), len(right)), np.nan)
+    for dim in set(left["dim"]) & set(right["dim"]):
+        li = np.flatnonzero((left["dim"] == dim) & (left["norm"] > 0))
+        ri = np.flatnonzero((right["dim"] == dim) & (right["norm"] > 0))
+        if dim > 0 and len(li) and len(ri):
+            dots = np.vstack(left["vec"].to_numpy()[li]) @ np.vstack(right["vec"].to_numpy()[ri]).T
+            out[np.ix_(li, ri)] = dots / np.outer(left["norm"].to_numpy()[li], right["norm"].to_numpy()[ri])
+    return out
+
+
+def _tile_trigrams(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    """Trigram similarity of every row of one tile with every row of another."""
+    sizes = [side["tri"].map(len).to_numpy() for side in (left, right)]
+    grams, codes = np.unique(np.concatenate([*left["tri"], *right["tri"]]), return_inverse=True)
+    rows = np.repeat(np.arange(len(left) + len(right)), np.concatenate(sizes))
+    shared = np.zeros((len(left), len(right)))
+    for start in range(0, len(grams), _PAIR_TRIGRAMS):
+        here = (codes >= start) & (codes < start + _PAIR_TRIGRAMS)
+        has = np.zeros((len(left) + len(right), min(_PAIR_TRIGRAMS, len(grams) - start)), dtype=np.float32)
+        has[rows[here], codes[here] - start] = 1
+        shared += has[:len(left)] @ has[len(left):].T
+    either = np.add.outer(*sizes) - shared
+    return np.divide(shared, either, out=np.zeros_like(shared), where=either > 0)
+
+
+def _tile_pairs(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """The scored pairs of two tiles, or of one with itself, each once."""
+    if left.empty or right.empty:
+        return pd.DataFrame({"a_id": [], "b_id": [], "sim": [], "trg": []}).astype({"a_id": object, "b_id": object})
+    same_tile = left["lt"].iloc[0] == right["rt"].iloc[0]
+    # in order of id, so that the same tiles give the same scores to the last bit
+    left, right = (side.sort_values("id", ignore_index=True) for side in (left, right))
+    ids, place = np.unique(np.concatenate([left["id"], right["id"]]), return_inverse=True)
+    lp, rp = place[:len(left)], place[len(left):]
+    li, ri = np.nonzero(np.less.outer(lp, rp) if same_tile else np.not_equal.outer(lp, rp))
+    return pd.DataFrame({
+        "a_id": ids[np.minimum(lp[li], rp[ri])],
+        "b_id": ids[np.maximum(lp[li], rp[ri])],
+        "sim": _tile_cosines(left, right)[li, ri],
+        "trg": _tile_trigrams(left, right)[li, ri],
+    })
+
+
 def all_pairs(side: DataFrame) -> DataFrame:
     """Every unordered pair of a self join, scored: the calibration workload.
 
     The output is quadratic by definition; the rows come from a window whose
-    size is bounded by the publication rate, and only ids, vectors and
-    trigram sets enter the join.
+    size is bounded by the publication rate. Rows are hashed into tiles, and
+    each pair of tiles is one group, scored as two matrix products.
     """
-    side = materialize(side)
-    left = side.select([F.col(c).alias("l_" + c.split("_", 1)[1]) for c in side.columns]).repartition(
-        side.sparkSession.sparkContext.defaultParallelism
-    )
-    right = side.select([F.col(c).alias("r_" + c.split("_", 1)[1]) for c in side.columns])
-    joined = left.join(right, F.col("l_id") < F.col("r_id"), "inner")
-    return joined.select(
-        F.col("l_id").alias("a_id"),
-        F.col("r_id").alias("b_id"),
-        pair_sim().alias("sim"),
-        pair_trg().alias("trg"),
+    side = materialize(side.select(*[F.col(c).alias(c.split("_", 1)[1]) for c in side.columns]))
+    cores = side.sparkSession.sparkContext.defaultParallelism
+    rows = side.count()
+    tiles = max(1, math.ceil(rows / _PAIR_TILE), min(rows // 256, math.isqrt(cores) + 1))
+    side = side.withColumn("dim", F.coalesce(F.size("vec"), F.lit(-1)))
+    tile = F.pmod(F.xxhash64("id"), F.lit(tiles)).cast("int")
+    left = side.withColumn("lt", tile).withColumn("rt", F.explode(F.sequence("lt", F.lit(tiles - 1))))
+    right = side.withColumn("rt", tile).withColumn("lt", F.explode(F.sequence(F.lit(0), "rt")))
+    return left.groupBy("lt", "rt").cogroup(right.groupBy("lt", "rt")).applyInPandas(
+        _tile_pairs, "a_id string, b_id string, sim double, trg double"
     )
