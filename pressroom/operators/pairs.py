@@ -402,14 +402,20 @@ def all_pairs(side: DataFrame) -> DataFrame:
     size is bounded by the publication rate. Rows are hashed into tiles, and
     each pair of tiles is one group, scored as two matrix products.
     """
-    side = materialize(side.select(*[F.col(c).alias(c.split("_", 1)[1]) for c in side.columns]))
+    side = materialize(side)
     cores = side.sparkSession.sparkContext.defaultParallelism
     rows = side.count()
     tiles = max(1, math.ceil(rows / _PAIR_TILE), min(rows // 256, math.isqrt(cores) + 1))
-    side = side.withColumn("dim", F.coalesce(F.size("vec"), F.lit(-1)))
-    tile = F.pmod(F.xxhash64("id"), F.lit(tiles)).cast("int")
-    left = side.withColumn("lt", tile).withColumn("rt", F.explode(F.sequence("lt", F.lit(tiles - 1))))
-    right = side.withColumn("rt", tile).withColumn("lt", F.explode(F.sequence(F.lit(0), "rt")))
+
+    def rows_of(tile: str) -> DataFrame:
+        # each side names its own columns: two sides with the very same ones are mixed up when unused ones are pruned
+        named = side.select(*[F.col(c).alias(c.split("_", 1)[1]) for c in side.columns])
+        return named.select(
+            "*", F.coalesce(F.size("vec"), F.lit(-1)).alias("dim"), F.pmod(F.xxhash64("id"), F.lit(tiles)).cast("int").alias(tile)
+        )
+
+    left = rows_of("lt").withColumn("rt", F.explode(F.sequence("lt", F.lit(tiles - 1))))
+    right = rows_of("rt").withColumn("lt", F.explode(F.sequence(F.lit(0), "rt")))
     return left.groupBy("lt", "rt").cogroup(right.groupBy("lt", "rt")).applyInPandas(
         _tile_pairs, "a_id string, b_id string, sim double, trg double"
     )

@@ -33,7 +33,11 @@ def test_repeated_headlines_keep_every_pair(spark):
 def test_many_tiles_score_every_pair_once(spark, data_root, folder, monkeypatch):
     monkeypatch.setattr(pairs, "_PAIR_TILE", 9)
     base = data_root / folder
-    assert_same(reports.recent_pairs(spark, str(base)), duckdb_over(base), reports.RECENT_PAIRS_SQL)
+    con = duckdb_over(base)
+    assert_same(reports.recent_pairs(spark, str(base)), con, reports.RECENT_PAIRS_SQL)
+    # each of these reads only one of the scores
+    assert_same(reports.cosine_distribution(spark, str(base)), con, reports.COSINE_DISTRIBUTION_SQL)
+    assert_same(reports.trigram_distribution(spark, str(base)), con, reports.TRIGRAM_DISTRIBUTION_SQL)
 
 
 def test_trigrams_compared_in_portions(monkeypatch):
