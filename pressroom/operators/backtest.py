@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from pressroom.config import Settings
 from pressroom.functions.times import instant, wall_clock
-from pressroom.operators.dedup import greedy_walk, latest_vectors
-from pressroom.operators.pairs import matches_within
+from pressroom.operators.dedup import latest_vectors
 from pressroom.operators.publish import edition_order, past_contenders, with_source_tier
 from pressroom.operators.ranking import top_k_per_group
 from pressroom.operators.sizing import restrict_to
+from pressroom.operators.stories import alike_keys, around, first_come, places, slot_of, window_span
+from pressroom.sources.store import materialize
 
 
 def first_run_since(at: Column, settings: Settings) -> Column:
@@ -25,7 +26,7 @@ def first_run_since(at: Column, settings: Settings) -> Column:
 
 
 def edition_backtest(raw: DataFrame, item_embeddings: DataFrame, tiers: DataFrame, published: DataFrame,
-                     settings: Settings, checkpoint=None) -> DataFrame:
+                     settings: Settings, checkpoint=materialize) -> DataFrame:
     """What every past run would choose, each avoiding what the runs of the dedup window before it chose.
 
     An item competes in the first run after it came in. A run drops the
@@ -38,35 +39,28 @@ def edition_backtest(raw: DataFrame, item_embeddings: DataFrame, tiers: DataFram
     nothing changes: after n rounds at least the first n runs are settled, and
     in practice as many rounds do as stories return in a row.
     """
-    checkpoint = checkpoint or (lambda df: df.checkpoint())
     items = with_source_tier(past_contenders(raw, settings), tiers).select(
         "news_id", "relevance_score", "tier", "created_at", "headline_original",
         first_run_since(F.col("created_at"), settings).alias("run_at"),
     )
     items = checkpoint(items.join(latest_vectors(restrict_to(item_embeddings, items)), "news_id", "left"))
-    ranked = items.select("news_id", "run_at", F.struct(-F.col("relevance_score"), "created_at", "news_id").alias("ord"))
-    matches = checkpoint(
-        matches_within(items, "headline_original", "run_at", settings).distinct()
-        .join(ranked.select(F.col("news_id").alias("l_id"), F.col("run_at").alias("l_run"), F.col("ord").alias("early_ord")), "l_id")
-        .join(ranked.select(F.col("news_id").alias("r_id"), F.col("run_at").alias("r_run"), F.col("ord").alias("late_ord")), "r_id")
-        .withColumnsRenamed({"l_id": "early", "r_id": "late"})
-    )
-    same_run = matches.where("l_run = r_run AND early_ord < late_ord").select("early", "early_ord", "late", "late_ord")
-    repeated = greedy_walk(same_run, checkpoint)
-    left = checkpoint(items.drop("headline_original", "embedding").join(repeated, "news_id", "left_anti"))
-    returning = checkpoint(
-        matches.where("l_run < r_run").select("early", "late")
-        .join(left.select(F.col("news_id").alias("early")), "early", "left_semi")
-        .join(left.select(F.col("news_id").alias("late")), "late", "left_semi")
-    )
+    span = window_span(settings)
+    run, slot = F.col("run_at"), slot_of(F.col("run_at"), span)
+    alike = alike_keys(items, "headline_original", settings, slot)
+    order = F.struct((-F.col("relevance_score")).alias("neg_score"), "created_at", "news_id")
+    repeated = first_come(places(items, "headline_original", order, slot=F.unix_micros(run)), alike, checkpoint=checkpoint)
+    left = checkpoint(items.join(repeated, "news_id", "left_anti"))
+    told = checkpoint(places(left, "headline_original", F.struct("news_id"), run, slot).select("ord.news_id", "at", "slot", "key"))
+    left = left.drop("headline_original", "embedding")
 
     def choose(candidates: DataFrame) -> DataFrame:
         return checkpoint(top_k_per_group(candidates, ["run_at"], edition_order(), settings.top_k))
 
     chosen = choose(left)
     while True:
-        told = returning.join(chosen.select(F.col("news_id").alias("early")), "early", "left_semi")
-        again = choose(left.join(told.select(F.col("late").alias("news_id")), "news_id", "left_anti"))
+        recent = around(told.join(chosen, "news_id", "left_semi"), alike, span).select("key", "slot", F.col("at").alias("before"))
+        returning = told.join(recent.distinct(), ["key", "slot"]).where(f"before < at AND before >= at - {span}")
+        again = choose(left.join(returning, "news_id", "left_anti"))
         # a run that changes its mind either takes an item it did not take before or takes fewer
         same = again.join(chosen, "news_id", "left_semi").count()
         if same == again.count() == chosen.count():
