@@ -32,7 +32,7 @@ def test_keys_are_compared_instead_of_copies(items):
     assert stories.alike_keys(items, "title", Settings()).count() == 12
 
 
-@pytest.mark.parametrize("rule", [dedup.dedup_batch_dominated])
+@pytest.mark.parametrize("rule", [dedup.dedup_batch_dominated, dedup.dedup_batch_greedy])
 def test_copies_in_the_pool_are_dropped_for_the_best(items, rule):
     got = rule(items.withColumnsRenamed({"title": "headline_original", "at": "created_at"}), Settings()).collect()
     first = {"s0": "s0-000", "s1": "s0-000", "s2": "s2-000", "s3": "s2-000"}
