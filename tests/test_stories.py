@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressroom.config import Settings
-from pressroom.operators import dedup, stories
+from pressroom.operators import audits, dedup, stories
 
 START = datetime(2026, 3, 1, tzinfo=timezone.utc)
 COPIES = 40
@@ -40,3 +40,15 @@ def test_copies_in_the_pool_are_dropped_for_the_best(items, rule):
         r.news_id: None if r.news_id == first[r.news_id[:2]] else first[r.news_id[:2]] for r in got
     }
     assert len(got) == 4 * COPIES
+
+
+def test_published_copies_name_the_first_inside_the_window(items):
+    # one more copy exactly five days after the eleventh, and one a microsecond later than that
+    late = items.where("news_id = 's0-010'").select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("more"))
+    late = late.select(F.concat(F.lit("late-"), "more").alias("news_id"), "title", "embedding", "relevance_score",
+                       F.timestamp_micros(F.unix_micros("at") + 5 * 86_400_000_000 + F.col("more")).alias("at"), "status")
+    published = items.union(late).withColumnsRenamed({"title": "headline_final", "at": "published_at"})
+    raw = published.select("news_id", F.lit(True).alias("_segue"), "relevance_score")
+    got = {r.news_id: r.other_id for r in audits.publication_audit(published, raw, Settings()).where("rule = 'duplicate'").collect()}
+    assert (got["late-0"], got["late-1"], got["s1-005"], got["s3-000"]) == ("s0-010", "s0-011", "s0-000", "s2-000")
+    assert len(got) == 4 * COPIES + 2 - 2
