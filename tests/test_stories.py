@@ -52,3 +52,11 @@ def test_published_copies_name_the_first_inside_the_window(items):
     got = {r.news_id: r.other_id for r in audits.publication_audit(published, raw, Settings()).where("rule = 'duplicate'").collect()}
     assert (got["late-0"], got["late-1"], got["s1-005"], got["s3-000"]) == ("s0-010", "s0-011", "s0-000", "s2-000")
     assert len(got) == 4 * COPIES + 2 - 2
+
+
+def test_an_event_that_everybody_reports_is_one_event(items):
+    raw = items.withColumnsRenamed({"title": "headline_original", "at": "created_at"}).withColumn("source_name", F.col("news_id"))
+    got = audits.event_coverage(raw, Settings()).collect()
+    assert sorted((r.event_id, r["items"], r.sources) for r in got) == [
+        ("s0-000", 2 * COPIES, 2 * COPIES), ("s2-000", COPIES, COPIES), ("s3-000", COPIES, COPIES)
+    ]
