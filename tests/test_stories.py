@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressroom.config import Settings
-from pressroom.operators import audits, dedup, stories
+from pressroom.operators import audits, dedup, pairs, stories
 
 START = datetime(2026, 3, 1, tzinfo=timezone.utc)
 COPIES = 40
@@ -60,3 +60,15 @@ def test_an_event_that_everybody_reports_is_one_event(items):
     assert sorted((r.event_id, r["items"], r.sources) for r in got) == [
         ("s0-000", 2 * COPIES, 2 * COPIES), ("s2-000", COPIES, COPIES), ("s3-000", COPIES, COPIES)
     ]
+
+
+def test_copies_share_one_search_for_published_articles(items, monkeypatch):
+    met = []
+    score = pairs.score_candidates
+    monkeypatch.setattr(pairs, "score_candidates", lambda c, *rest: met.append(c.distinct().count()) or score(c, *rest))
+    pool = items.withColumnRenamed("title", "headline_original")
+    published = items.select("news_id", F.col("title").alias("headline_final"), "embedding", F.lit("published").alias("publication_status"),
+                             F.col("at").alias("published_at"), F.lit(None).cast("string").alias("summary_short"))
+    got = {r.news_id: r.dup_news_id for r in dedup.find_duplicates(pool, published, Settings()).collect()}
+    assert got == {f"s{s}-{c:03}": f"s{s}-000" for s in range(4) for c in range(COPIES)}
+    assert max(met) <= 8
