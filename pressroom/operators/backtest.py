@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from pressroom.operators.dedup import latest_vectors
 from pressroom.operators.publish import edition_order, past_contenders, with_source_tier
 from pressroom.operators.ranking import top_k_per_group
 from pressroom.operators.sizing import restrict_to
-from pressroom.operators.stories import alike_keys, around, first_come, places, slot_of, window_span
+from pressroom.operators.stories import window_span
+from pressroom.operators.walk import first_alike, first_come, in_order
 from pressroom.sources.store import materialize
 
 
@@ -45,12 +48,16 @@ def edition_backtest(raw: DataFrame, item_embeddings: DataFrame, tiers: DataFram
     )
     items = checkpoint(items.join(latest_vectors(restrict_to(item_embeddings, items)), "news_id", "left"))
     span = window_span(settings)
-    run, slot = F.col("run_at"), slot_of(F.col("run_at"), span)
-    alike = alike_keys(items, "headline_original", settings, slot)
-    order = F.struct((-F.col("relevance_score")).alias("neg_score"), "created_at", "news_id")
-    repeated = first_come(places(items, "headline_original", order, slot=F.unix_micros(run)), alike, checkpoint=checkpoint)
-    left = checkpoint(items.join(repeated, "news_id", "left_anti"))
-    told = checkpoint(places(left, "headline_original", F.struct("news_id"), run, slot).select("ord.news_id", "at", "slot", "key"))
+    order = [F.col("run_at"), -F.col("relevance_score"), F.col("created_at"), F.col("news_id")]
+    told = in_order(items, "headline_original", order, F.col("run_at"), checkpoint=checkpoint)
+    repeated = checkpoint(first_come(told, settings, 0, checkpoint))
+    left = items.join(repeated, "news_id", "left_anti")
+    told = checkpoint(told.join(repeated, "news_id", "left_anti"))
+
+    def run_before(item: pd.DataFrame, other: pd.DataFrame) -> np.ndarray:
+        apart = np.subtract.outer(item["time"].to_numpy(), other["time"].to_numpy())
+        return (apart > 0) & (apart <= span)
+
     left = left.drop("headline_original", "embedding")
 
     def choose(candidates: DataFrame) -> DataFrame:
@@ -58,9 +65,8 @@ def edition_backtest(raw: DataFrame, item_embeddings: DataFrame, tiers: DataFram
 
     chosen = choose(left)
     while True:
-        recent = around(told.join(chosen, "news_id", "left_semi"), alike, span).select("key", "slot", F.col("at").alias("before"))
-        returning = told.join(recent.distinct(), ["key", "slot"]).where(f"before < at AND before >= at - {span}")
-        again = choose(left.join(returning, "news_id", "left_anti"))
+        returning = first_alike(told, told.join(chosen, "news_id", "left_semi"), settings, run_before)
+        again = choose(left.join(told.join(returning, "pos").select("news_id"), "news_id", "left_anti"))
         # a run that changes its mind either takes an item it did not take before or takes fewer
         same = again.join(chosen, "news_id", "left_semi").count()
         if same == again.count() == chosen.count():

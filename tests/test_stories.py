@@ -72,3 +72,56 @@ def test_copies_share_one_search_for_published_articles(items, monkeypatch):
     got = {r.news_id: r.dup_news_id for r in dedup.find_duplicates(pool, published, Settings()).collect()}
     assert got == {f"s{s}-{c:03}": f"s{s}-000" for s in range(4) for c in range(COPIES)}
     assert max(met) <= 8
+
+
+PATTERN = 60
+
+
+@pytest.fixture(scope="module")
+def pattern(spark):
+    """Made-up headlines that differ in a short name only, so that all of them are alike."""
+    rows = [(f"p{i:02}", f"Banco {chr(97 + i % 26)}{i} anuncia novo presidente executivo", None, 90.0 - i, START + timedelta(minutes=i),
+             "published", "rejected_keyword" if i % 2 else None, f"source {i}") for i in range(PATTERN)]
+    return spark.createDataFrame(rows, "news_id string, title string, embedding array<float>, relevance_score double, at timestamp, "
+                                       "status string, qa_flags string, source_name string").cache()
+
+
+@pytest.mark.parametrize("rule", ["greedy", "events", "audit", "sieve"])
+def test_headlines_of_one_pattern_are_not_listed_in_pairs(spark, pattern, monkeypatch, rule):
+    stored = []
+    checkpoint = type(pattern).checkpoint
+    monkeypatch.setattr(type(pattern), "checkpoint", lambda df, *a, **k: stored.append(df.count()) or checkpoint(df, *a, **k))
+    raw = pattern.withColumnsRenamed({"title": "headline_original", "at": "created_at"})
+    if rule == "greedy":
+        got = dedup.dedup_batch_greedy(raw, Settings())
+        assert {r.dropped_for for r in got.collect()} == {None, "p00"}
+    elif rule == "events":
+        assert [(r.event_id, r["items"]) for r in audits.event_coverage(raw, Settings()).collect()] == [("p00", PATTERN)]
+    elif rule == "audit":
+        articles = pattern.withColumnsRenamed({"title": "headline_final", "at": "published_at"})
+        items = articles.select("news_id", F.lit(True).alias("_segue"), "relevance_score")
+        got = audits.publication_audit(articles, items, Settings()).where("rule = 'duplicate'").collect()
+        assert (len(got), {r.other_id for r in got}) == (PATTERN - 1, {"p00"})
+    else:
+        terms = spark.createDataFrame([("presidente", "blocked")], "term string, list string")
+        raw = raw.withColumn("summary_original", F.lit(None).cast("string"))
+        got = audits.sieve_term_audit(raw, terms, Settings()).first()
+        assert (got.hits, got.sole_hits, got.contradicted) == (PATTERN // 2,) * 3
+    assert max(stored) <= 2 * PATTERN
+
+
+@pytest.mark.parametrize("search", [dedup.find_duplicates, dedup.find_duplicates_approx])
+def test_only_the_closest_articles_are_scored(pattern, monkeypatch, search):
+    from pressroom.operators import approx
+
+    met = []
+    score = pairs.score_candidates
+    for module in (pairs, approx):
+        monkeypatch.setattr(module, "score_candidates", lambda c, *rest: met.append(c.distinct().count()) or score(c, *rest))
+    pool = pattern.withColumnRenamed("title", "headline_original")
+    vector = F.array(F.lit(1.0).cast("float"))
+    published = pattern.select("news_id", F.col("title").alias("headline_final"), vector.alias("embedding"), F.lit(None).cast("string").alias("summary_short"),
+                               F.lit("published").alias("publication_status"), F.col("at").alias("published_at"))
+    got = {r.news_id: r.dup_news_id for r in search(pool, published, Settings()).collect()}
+    assert got == {f"p{i:02}": f"p{i:02}" for i in range(PATTERN)}
+    assert met == [PATTERN]
