@@ -13,8 +13,8 @@ with the column expressions of :mod:`pressroom.functions.similarity`:
   Repeated headlines take part once.
 
 Where only the best match of each row is asked for, no pairs are listed:
-tiles of rows are scored against each other, and each row leaves its tile with
-its closest matches (:func:`closest_pairs`).
+tiles of rows are scored against each other (:func:`across_tiles`), and each row
+keeps its closest matches (:func:`closest_pairs`).
 
 Norms and trigram sets are computed once per row, and long text never
 enters a join.
@@ -26,7 +26,9 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressroom.config import Settings
@@ -216,8 +218,8 @@ def closest_pairs(left: DataFrame, right: DataFrame, sim_min: float, trg_min: fl
     """Pairs (l_id, r_id) that can be the best qualifying one of their left row, from every pair of tiles.
 
     Many headlines follow the same pattern, so the pairs that qualify grow with
-    the product of both sides. Each left row keeps only its closest ones of a
-    tile. ``met`` may narrow down which pairs can qualify by their cosine: it
+    the product of both sides. Each left row keeps only its closest ones.
+    ``met`` may narrow down which pairs can qualify by their cosine: it
     gets the vectors of two tiles and returns a matrix of booleans.
     """
 
@@ -228,18 +230,20 @@ def closest_pairs(left: DataFrame, right: DataFrame, sim_min: float, trg_min: fl
     def kernel(lt: pd.DataFrame, rt: pd.DataFrame) -> pd.DataFrame:
         # in order of id: of equal title scores the first one wins
         rt = rt.sort_values("id", ignore_index=True)
-        found = [pd.DataFrame({"l_id": pd.Series([], dtype=object), "r_id": pd.Series([], dtype=object)})]
-        for start in range(0, len(lt) if len(rt) else 0, TILE_STEP):
-            part = lt.iloc[start:start + TILE_STEP]
-            li, ri = _closest(part, rt, sim_min, trg_min, met)
-            found.append(pd.DataFrame({"l_id": part["id"].to_numpy()[li], "r_id": rt["id"].to_numpy()[ri]}))
-        return pd.concat(found, ignore_index=True)
+        found = []
+        for start in range(0, len(rt), TILE_STEP):
+            part = rt.iloc[start:start + TILE_STEP]
+            li, ri, score = _closest(lt, part, sim_min, trg_min, met)
+            found.append(pd.DataFrame({"l_id": lt["id"].to_numpy()[li], "r_id": part["id"].to_numpy()[ri], "score": score}))
+        pairs = pd.concat(found, ignore_index=True)
+        return pairs[pairs["score"] >= pairs.groupby("l_id")["score"].transform("max") - 2 * _COSINE_MARGIN]
 
-    lx, rx = tile_up(rows_of(left, "l"), rows_of(right, "r"), "id")
-    return lx.groupBy("lt", "rt").cogroup(rx.groupBy("lt", "rt")).applyInPandas(kernel, "l_id string, r_id string")
+    found = across_tiles(rows_of(left, "l"), rows_of(right, "r"), "id", kernel, "l_id string, r_id string, score double")
+    best = F.max("score").over(Window.partitionBy("l_id"))
+    return found.withColumn("best", best).where(F.col("score") >= F.col("best") - 2 * _COSINE_MARGIN).select("l_id", "r_id")
 
 
-def _closest(left: pd.DataFrame, right: pd.DataFrame, sim_min: float, trg_min: float, met) -> tuple[np.ndarray, np.ndarray]:
+def _closest(left: pd.DataFrame, right: pd.DataFrame, sim_min: float, trg_min: float, met) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     trg, sim = _tile_trigrams(left, right), _exact_cosines(left, right, sim_min)
     close = sim >= sim_min
     if met is not None:
@@ -252,12 +256,61 @@ def _closest(left: pd.DataFrame, right: pd.DataFrame, sim_min: float, trg_min: f
     by_title = np.where(tied & ~by_vector, trg, -1.0)
     first = by_title.argmax(axis=1)
     rows = np.flatnonzero(by_title[np.arange(len(left)), first] > 0)
-    return np.concatenate([li, rows]), np.concatenate([ri, first[rows]])
+    li, ri = np.concatenate([li, rows]), np.concatenate([ri, first[rows]])
+    return li, ri, score[li, ri]
 
 
-# Most rows in a tile, and how many of them are scored at once.
-TILE_ROWS = 4096
-TILE_STEP = 1024
+# Most rows in a tile, and how many of either side are scored at once.
+TILE_ROWS = 16_384
+TILE_STEP = 2048
+
+
+def across_tiles(left: DataFrame, right: DataFrame, key: str, kernel, schema: str, span: str | None = None,
+                 before: int = 0, after: int = 0) -> DataFrame:
+    """What ``kernel`` finds between the rows of both sides, given as pairs of pandas frames.
+
+    Each side is dealt into tiles once, and a tile is stored as a single value.
+    Tasks read the two tiles that they compare, so no row is copied for the
+    tiles it meets. With ``span``, the name of a number, tiles hold rows that
+    are near in it, and meet only if some right row can be at most ``before``
+    below or ``after`` above a left one.
+    """
+    rows = left.count()
+    n_right = max(1, math.ceil(right.count() / TILE_ROWS))
+    # smaller tiles where there would be fewer pairs of them than cores
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    n_left = max(1, math.ceil(rows / TILE_ROWS), min(rows // 256, math.ceil(cores / n_right)))
+
+    def tiles(side: DataFrame, n: int, name: str, meets: int) -> DataFrame:
+        def pack(batches):
+            rows = [b for b in batches if b.num_rows]
+            if rows:
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, rows[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    for batch in rows:
+                        out.write_batch(batch)
+                at = pc.min_max(pa.chunked_array([b.column(span) for b in rows])).as_py() if span else {"min": 0, "max": 0}
+                yield pa.RecordBatch.from_pydict({
+                    name: pa.array([sink.getvalue().to_pybytes()], pa.binary()),
+                    f"{name}_from": pa.array([at["min"]], pa.int64()), f"{name}_to": pa.array([at["max"]], pa.int64()),
+                })
+
+        dealt = side.repartitionByRange(n, span, key) if span else side.repartition(n, key)
+        packed = dealt.coalesce(n).mapInArrow(pack, f"{name} binary, {name}_from long, {name}_to long")
+        return materialize(packed) if meets > 1 else packed
+
+    def meet(frames):
+        for frame in frames:
+            for one, other in zip(frame["l"], frame["r"]):
+                lt, rt = (pa.ipc.open_stream(rows).read_all().to_pandas() for rows in (one, other))
+                lt = lt.sort_values(span or key, ignore_index=True)
+                for start in range(0, len(lt), TILE_STEP):
+                    yield kernel(lt.iloc[start:start + TILE_STEP], rt)
+
+    pairs = tiles(left, n_left, "l", n_right).hint("shuffle_replicate_nl").crossJoin(tiles(right, n_right, "r", n_left))
+    if span:
+        pairs = pairs.where((F.col("r_to") >= F.col("l_from") - before) & (F.col("r_from") <= F.col("l_to") + after))
+    return pairs.select("l", "r").mapInPandas(meet, schema)
 
 
 def tile_up(left: DataFrame, right: DataFrame, key: str, *by: str) -> tuple[DataFrame, DataFrame]:

@@ -46,3 +46,16 @@ def test_trigrams_compared_in_portions(monkeypatch):
     side = pd.DataFrame({"tri": [[codes[g] for g in sorted(pyref.trigrams(h))] for h in HEADLINES]})
     got = pairs._tile_trigrams(side, side.iloc[:4])
     assert got.tolist() == [[pyref.trigram_sim(a, b) for b in HEADLINES[:4]] for a in HEADLINES]
+
+
+def test_each_row_is_dealt_to_one_tile(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "TILE_ROWS", 10)
+    dealt = []
+    pack = type(spark.range(0)).mapInArrow
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", lambda df, *a, **k: dealt.append(df.count()) or pack(df, *a, **k))
+    # made-up headlines of one pattern, so that all of them are alike
+    df = spark.createDataFrame([(f"n{i:02}", f"Banco {chr(97 + i % 26)}{i} anuncia novo presidente") for i in range(45)], "id string, title string")
+    left, right = (pairs.pair_side(df, side, "id", None, "title") for side in "lr")
+    found = pairs.closest_pairs(left, right, 0.62, 0.55)
+    assert sorted((r.l_id, r.r_id) for r in found.collect()) == [(f"n{i:02}", f"n{i:02}") for i in range(45)]
+    assert dealt == [45, 45]
