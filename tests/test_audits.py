@@ -7,10 +7,13 @@ from datetime import timedelta
 
 import pytest
 
+from pressroom.operators import pairs
 from pressroom.plans import audits
 from pressroom.plans import sitemap as sitemap_plan
 from pressroom.plans.context import JobContext
 from tests import pyref
+from tests.compare import assert_same
+from tests.conftest import duckdb_over
 
 
 def _plain_audit(raw, terms):
@@ -130,3 +133,10 @@ def test_editorial_rules_show_their_evidence(spark):
     for r in editorial_rule_audit(raw).collect():
         found.setdefault(r.news_id, []).append((r.rule, r.evidence))
     assert found == {str(i): issues for i, (_, _, issues) in enumerate(cases) if issues}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_earlier_articles_are_found_in_other_tiles(spark, data_root, folder, monkeypatch):
+    monkeypatch.setattr(pairs, "TILE_ROWS", 20)
+    base = data_root / folder
+    assert_same(audits.publication_audit(spark, str(base)), duckdb_over(base), audits.PUBLICATION_AUDIT_SQL)
