@@ -219,8 +219,8 @@ def closest_pairs(left: DataFrame, right: DataFrame, sim_min: float, trg_min: fl
 
     Many headlines follow the same pattern, so the pairs that qualify grow with
     the product of both sides. Each left row keeps only its closest ones.
-    ``met`` may narrow down which pairs can qualify by their cosine: it
-    gets the vectors of two tiles and returns a matrix of booleans.
+    ``met`` may narrow down which pairs can qualify by their cosine: it gets the
+    vectors of two tiles and the places of pairs, and returns a boolean for each.
     """
 
     def rows_of(side: DataFrame, prefix: str) -> DataFrame:
@@ -244,10 +244,12 @@ def closest_pairs(left: DataFrame, right: DataFrame, sim_min: float, trg_min: fl
 
 
 def _closest(left: pd.DataFrame, right: pd.DataFrame, sim_min: float, trg_min: float, met) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    trg, sim = _tile_trigrams(left, right), _exact_cosines(left, right, sim_min)
+    # a title score below both thresholds never decides
+    trg, sim = _title_scores(left, right, min(sim_min, trg_min)), _exact_cosines(left, right, sim_min)
     close = sim >= sim_min
     if met is not None:
-        close &= met(left["vec"], right["vec"])
+        li, ri = np.nonzero(close)
+        close[li, ri] = met(left["vec"], right["vec"], li, ri)
     score = np.where(close | (trg >= trg_min), np.fmax(sim, trg), -1.0)
     best = np.maximum(score.max(axis=1, keepdims=True), 0.0) - _COSINE_MARGIN
     tied = (score >= best) & (score > 0)
@@ -275,30 +277,39 @@ def across_tiles(left: DataFrame, right: DataFrame, key: str, kernel, schema: st
     are near in it, and meet only if some right row can be at most ``before``
     below or ``after`` above a left one.
     """
-    rows = left.count()
-    n_right = max(1, math.ceil(right.count() / TILE_ROWS))
+    dealt = materialize(deal(right, math.ceil(right.count() / TILE_ROWS), key, span))
+    return meet_tiles(left, dealt, key, kernel, schema, span, before, after)
+
+
+def deal(side: DataFrame, n: int, key: str, span: str | None = None) -> DataFrame:
+    """The rows of a side in ``n`` tiles (tile, low, high), the last two being the range of ``span``."""
+
+    def pack(batches):
+        rows = [b for b in batches if b.num_rows]
+        if rows:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                for batch in rows:
+                    out.write_batch(batch)
+            at = pc.min_max(pa.chunked_array([b.column(span) for b in rows])).as_py() if span else {"min": 0, "max": 0}
+            yield pa.RecordBatch.from_pydict({
+                "tile": pa.array([sink.getvalue().to_pybytes()], pa.binary()),
+                "low": pa.array([at["min"]], pa.int64()), "high": pa.array([at["max"]], pa.int64()),
+            })
+
+    n = max(1, n)
+    dealt = side.repartitionByRange(n, span, key) if span and n > 1 else side.repartition(n, key)
+    return dealt.coalesce(n).mapInArrow(pack, "tile binary, low long, high long")
+
+
+def meet_tiles(left: DataFrame, dealt: DataFrame, key: str, kernel, schema: str, span: str | None = None,
+               before: int = 0, after: int = 0) -> DataFrame:
+    """As :func:`across_tiles`, with a right side that is already stored in tiles."""
+    rows, n_right = left.count(), max(1, dealt.count())
     # smaller tiles where there would be fewer pairs of them than cores
     cores = left.sparkSession.sparkContext.defaultParallelism
     n_left = max(1, math.ceil(rows / TILE_ROWS), min(rows // 256, math.ceil(cores / n_right)))
 
-    def tiles(side: DataFrame, n: int, name: str, meets: int) -> DataFrame:
-        def pack(batches):
-            rows = [b for b in batches if b.num_rows]
-            if rows:
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, rows[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                    for batch in rows:
-                        out.write_batch(batch)
-                at = pc.min_max(pa.chunked_array([b.column(span) for b in rows])).as_py() if span else {"min": 0, "max": 0}
-                yield pa.RecordBatch.from_pydict({
-                    name: pa.array([sink.getvalue().to_pybytes()], pa.binary()),
-                    f"{name}_from": pa.array([at["min"]], pa.int64()), f"{name}_to": pa.array([at["max"]], pa.int64()),
-                })
-
-        dealt = side.repartitionByRange(n, span, key) if span else side.repartition(n, key)
-        packed = dealt.coalesce(n).mapInArrow(pack, f"{name} binary, {name}_from long, {name}_to long")
-        return materialize(packed) if meets > 1 else packed
-
     def meet(frames):
         for frame in frames:
             for one, other in zip(frame["l"], frame["r"]):
@@ -307,9 +318,11 @@ def across_tiles(left: DataFrame, right: DataFrame, key: str, kernel, schema: st
                 for start in range(0, len(lt), TILE_STEP):
                     yield kernel(lt.iloc[start:start + TILE_STEP], rt)
 
-    pairs = tiles(left, n_left, "l", n_right).hint("shuffle_replicate_nl").crossJoin(tiles(right, n_right, "r", n_left))
+    tiles = deal(left, n_left, key, span)
+    lt, rt = ((materialize(tiles) if n_right > 1 else tiles).toDF("l", "l_low", "l_high"), dealt.toDF("r", "r_low", "r_high"))
+    pairs = lt.hint("shuffle_replicate_nl").crossJoin(rt)
     if span:
-        pairs = pairs.where((F.col("r_to") >= F.col("l_from") - before) & (F.col("r_from") <= F.col("l_to") + after))
+        pairs = pairs.where((F.col("r_high") >= F.col("l_low") - before) & (F.col("r_low") <= F.col("l_high") + after))
     return pairs.select("l", "r").mapInPandas(meet, schema)
 
 
@@ -326,8 +339,57 @@ def _exact_cosines(left: pd.DataFrame, right: pd.DataFrame, sim_min: float) -> n
 
 def tile_matches(left: pd.DataFrame, right: pd.DataFrame, sim_min: float, trg_min: float) -> np.ndarray:
     """Which rows of two tiles have similar headlines or close vectors."""
-    alike = _tile_trigrams(left, right) >= trg_min
-    return alike | (_exact_cosines(left, right, sim_min) >= sim_min)
+    alike = _title_scores(left, right, trg_min) >= trg_min
+    if set(left["dim"]) & set(right["dim"]) - {-1, 0}:
+        alike |= _exact_cosines(left, right, sim_min) >= sim_min
+    return alike
+
+
+# Trigrams are counted in so many buckets to tell which headlines may be similar.
+_BUCKETS = 256
+# Pairs of headlines whose trigrams are compared at once.
+_TITLE_PAIRS = 100_000
+
+
+def _title_scores(left: pd.DataFrame, right: pd.DataFrame, at_least: float) -> np.ndarray:
+    """As :func:`_tile_trigrams` for pairs that reach ``at_least``; others may get 0.
+
+    Two headlines share at most the product of their counts in each bucket.
+    Only pairs that could share enough by that are compared trigram by trigram.
+    """
+    out = np.zeros((len(left), len(right)))
+    sizes = [side["tri"].map(len).to_numpy(dtype=np.int64) for side in (left, right)]
+    if not (sizes[0].any() and sizes[1].any()):
+        return out
+    grams = [np.concatenate(side["tri"].to_list()).astype(np.int64) for side in (left, right)]
+    rows = [np.repeat(np.arange(len(n)), n) for n in sizes]
+
+    def counts(row: np.ndarray, gram: np.ndarray, n: int) -> np.ndarray:
+        mixed = (gram.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+        bucket = (mixed % np.uint64(_BUCKETS)).astype(np.int64)
+        return np.bincount(row * _BUCKETS + bucket, minlength=n * _BUCKETS).reshape(n, _BUCKETS).astype(np.float32)
+
+    most = counts(rows[0], grams[0], len(left)) @ counts(rows[1], grams[1], len(right)).T
+    # a similarity of t takes t / (1 + t) of both sizes together
+    share = max(at_least, 0) / (1 + max(at_least, 0))
+    needed = [np.where(n > 0, share * n - 0.01, np.inf).astype(np.float32) for n in sizes]
+    li, ri = np.nonzero(most >= np.add.outer(*needed))
+
+    known = np.unique(grams[0])
+    has = np.zeros((len(left), len(known) + 1), dtype=bool)
+    has[rows[0], np.searchsorted(known, grams[0])] = True
+    place = np.searchsorted(known, grams[1])
+    # trigrams of the right side only stand in the last column, which is empty
+    place[known[np.minimum(place, len(known) - 1)] != grams[1]] = len(known)
+    begin = np.cumsum(sizes[1]) - sizes[1]
+    for start in range(0, len(li), _TITLE_PAIRS):
+        one, other = li[start:start + _TITLE_PAIRS], ri[start:start + _TITLE_PAIRS]
+        n = sizes[1][other]
+        first = np.cumsum(n) - n
+        at = np.arange(n.sum()) + np.repeat(begin[other] - first, n)
+        shared = np.add.reduceat(has[np.repeat(one, n), place[at]], first, dtype=np.int64)
+        out[one, other] = shared / (sizes[0][one] + n - shared)
+    return out
 
 
 # Rows in a tile of the all-pairs work: a task holds the scores of two tiles, their square.

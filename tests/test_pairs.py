@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from pressroom.config import Settings
-from pressroom.operators import pairs
+from pressroom.operators import approx, pairs
 from pressroom.plans import reports
 from tests import pyref
 from tests.compare import assert_same
@@ -48,6 +49,27 @@ def test_trigrams_compared_in_portions(monkeypatch):
     assert got.tolist() == [[pyref.trigram_sim(a, b) for b in HEADLINES[:4]] for a in HEADLINES]
 
 
+def test_headlines_that_share_few_trigrams_score_nothing(monkeypatch):
+    monkeypatch.setattr(pairs, "_BUCKETS", 8)
+    monkeypatch.setattr(pairs, "_TITLE_PAIRS", 3)
+    codes = {g: i for i, g in enumerate(sorted({g for h in HEADLINES for g in pyref.trigrams(h)}))}
+    side = pd.DataFrame({"tri": [[codes[g] for g in sorted(pyref.trigrams(h))] for h in HEADLINES]})
+    exact = [[pyref.trigram_sim(a, b) for b in HEADLINES[:7]] for a in HEADLINES]
+    assert pairs._title_scores(side, side.iloc[:7], 0).tolist() == exact
+    got = pairs._title_scores(side, side.iloc[:7], 0.55).tolist()
+    assert [[g if e >= 0.55 else 0 for g, e in zip(*rows)] for rows in zip(got, exact)] == [[e if e >= 0.55 else 0 for e in row] for row in exact]
+    assert pairs._title_scores(side, side.iloc[6:8], 0.55).tolist() == [[0, 0]] * len(HEADLINES)
+
+
+def test_only_vectors_in_close_pairs_are_hashed(monkeypatch):
+    hashed = []
+    keys = approx._band_keys
+    monkeypatch.setattr(approx, "_band_keys", lambda v, *a: hashed.append(len(v)) or keys(v, *a))
+    vectors = pd.Series([[1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [-1.0, 0.0, 0.0], [0.0, 0.0, 1.0]])
+    met = approx.shares_band(4, 6)(vectors, vectors, np.array([0, 0]), np.array([0, 2]))
+    assert (met.tolist(), hashed) == ([True, False], [1, 2])
+
+
 def test_each_row_is_dealt_to_one_tile(spark, monkeypatch):
     monkeypatch.setattr(pairs, "TILE_ROWS", 10)
     dealt = []
