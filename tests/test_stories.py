@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pressroom.config import Settings
-from pressroom.operators import audits, dedup, pairs, stories
+from pressroom.operators import audits, dedup, pairs, stories, walk
 
 START = datetime(2026, 3, 1, tzinfo=timezone.utc)
 COPIES = 40
@@ -125,3 +125,15 @@ def test_only_the_closest_articles_are_scored(pattern, monkeypatch, search):
     got = {r.news_id: r.dup_news_id for r in search(pool, published, Settings()).collect()}
     assert got == {f"p{i:02}": f"p{i:02}" for i in range(PATTERN)}
     assert met == [PATTERN]
+
+
+def test_items_kept_by_the_walk_are_dealt_once(spark, monkeypatch):
+    monkeypatch.setattr(walk, "_BLOCK", 10)
+    dealt = []
+    pack = type(spark.range(0)).mapInArrow
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", lambda df, *a, **k: dealt.append(df.count()) or pack(df, *a, **k))
+    # made-up headlines without anything in common
+    rows = [(f"n{i:02}", chr(0x4E00 + i) * 3, START + timedelta(minutes=i)) for i in range(60)]
+    items = walk.in_order(spark.createDataFrame(rows, "news_id string, title string, at timestamp"), "title", [F.col("at")], vectors=False)
+    assert walk.first_come(items, Settings()).count() == 0
+    assert sum(dealt) <= 2 * len(rows)
