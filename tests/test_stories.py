@@ -137,3 +137,12 @@ def test_items_kept_by_the_walk_are_dealt_once(spark, monkeypatch):
     items = walk.in_order(spark.createDataFrame(rows, "news_id string, title string, at timestamp"), "title", [F.col("at")], vectors=False)
     assert walk.first_come(items, Settings()).count() == 0
     assert sum(dealt) <= 2 * len(rows)
+
+
+def test_items_told_by_many_are_settled_by_a_part_of_them(pattern, monkeypatch):
+    met = []
+    search = audits.first_alike
+    monkeypatch.setattr(audits, "first_alike", lambda items, others, *a, **k: met.append((items.count(), others.count())) or search(items, others, *a, **k))
+    items = pattern.withColumn("created_at", F.col("at")).withColumn("headline_original", F.col("title"))
+    assert audits._told_elsewhere(items, items, Settings()).count() == PATTERN
+    assert met[0][1] < PATTERN / 2 and met[1] == (0, PATTERN)
